@@ -191,11 +191,23 @@ def typed_requests(log: DataFrame, kind: str) -> DataFrame:
                  "principal": F.trim(field("principal")).try_cast("boolean")}
     elif kind == "primary_choice":
         typed = {"choice_kind": field("tipo"), "target_id": int_from_text(field("id"))}
-    else:  # pragma: no cover - every body kind is listed above
-        raise ValueError(kind)
+    else:
+        raise ValueError(f"no body fields declared for {kind}")
+    if "op" in typed:
+        typed["op"] = F.when(ok, j["op"]).otherwise(op_from_raw_body(F.col("body")))
     return df.withColumns(typed).drop("j")
 
 
+def op_from_raw_body(body: Column) -> Column:
+    """The ``op`` of a change request read from raw text, for bodies that do not parse.
+
+    A truncated or mistyped body still says what it meant to do; a request is
+    classified by that op and then reported as malformed.
+    """
+    found = F.regexp_extract(body, r'"op"\s*[:=]\s*"([A-Za-z_]+)"', 1)
+    return F.when(found != "", found)
+
+
 def parse_api_requests(log: DataFrame) -> DataFrame:
     """One row per distinct ``seq``: seq, ts, kind, customer_id, parsed.
 
