@@ -274,3 +274,96 @@ def update_customers(customers: DataFrame, changes: DataFrame):
                                    for c in ("first_name", "last_name", "email")})
                      .select(*customers.columns))
     return outcomes, new_customers
+
+
+def catalog_change_batch(products: DataFrame, changes: DataFrame):
+    """Inserts, updates and activation changes to the catalog, in arrival order.
+
+    Inserts compete for SKUs and EANs; an update or activation applies when
+    its id exists at that moment (stored, or inserted by an earlier request).
+    Returns ``(outcomes, new_products)``; outcomes are seq, op, accepted,
+    reason (``malformed``, ``duplicate``, ``not_found`` or ``unknown_op``).
+    """
+    inserts = product_inserts(changes)
+    decided = settle_unique_inserts(inserts, products, {"s:": "sku", "e:": "ean"})
+    accepted = inserts.join(decided.where(F.col("accepted")).select("seq"), "seq")
+    born = with_new_ids(accepted, [F.col("seq")], max_id(products)).withColumn(
+        "active", F.lit(True))
+    rows = (products.withColumn("born", F.lit(-1).cast("bigint"))
+            .unionByName(born.select(*PRODUCT_COLUMNS, F.col("seq").alias("born"))))
+    edits = (changes.where(F.col("parsed")
+                           & F.col("op").isin("update", "activate", "deactivate"))
+             .join(rows.select(F.col("id").alias("target_id"), "born"), "target_id", "left")
+             .withColumn("matched", F.coalesce(F.col("seq") > F.col("born"), F.lit(False))))
+    hits = edits.where(F.col("matched"))
+    last_update = (hits.where(F.col("op") == "update").groupBy("target_id")
+                   .agg(F.max_by(F.struct(*PRODUCT_UPDATE_COLUMNS), "seq").alias("u")))
+    last_flag = (hits.where(F.col("op") != "update").groupBy("target_id")
+                 .agg((F.max_by("op", "seq") == "activate").alias("_active")))
+    new_products = (rows.join(last_update.withColumnRenamed("target_id", "id"), "id", "left")
+                    .join(last_flag.withColumnRenamed("target_id", "id"), "id", "left")
+                    .select(*[F.when(F.col("u").isNotNull(), F.col(f"u.{c}"))
+                              .otherwise(F.col(c)).alias(c) if c in PRODUCT_UPDATE_COLUMNS
+                              else F.coalesce("_active", "active").alias("active")
+                              if c == "active" else F.col(c) for c in PRODUCT_COLUMNS]))
+    edit_outcome = edits.select("seq", "op", F.col("matched").alias("accepted"),
+                                F.when(~F.col("matched"), F.lit("not_found")).alias("reason"))
+    insert_outcome = inserts.select("seq", "op").join(decided, "seq")
+    is_edit = F.coalesce(F.col("parsed") & F.col("op").isin("update", "activate",
+                                                             "deactivate"), F.lit(False))
+    is_insert = F.coalesce(F.col("op") == "insert", F.lit(False))
+    other = changes.where(~is_edit & ~is_insert)
+    other_outcome = other.select("seq", "op", F.lit(False).alias("accepted"),
+                                 F.when(~F.col("parsed"), F.lit("malformed"))
+                                 .otherwise(F.lit("unknown_op")).alias("reason"))
+    outcomes = edit_outcome.unionByName(insert_outcome).unionByName(other_outcome)
+    return outcomes, new_products
+
+
+def customer_account_batch(customers: DataFrame, changes: DataFrame):
+    """Sign-ups, profile updates and activation changes, in arrival order.
+
+    Sign-ups and updates compete for emails (and sign-ups for CPFs) through
+    :func:`settle_customer_identities`; activation changes apply to existing
+    customers, the latest winning.  Returns ``(outcomes, new_customers)``;
+    outcomes are seq, op, accepted, reason.
+    """
+    known = customers.select(F.col("id").alias("target_id"), F.lit(True).alias("_known"))
+    tagged = changes.join(known, "target_id", "left")
+    inserts = tagged.where(F.col("parsed") & (F.col("op") == "insert"))
+    updates = tagged.where(F.col("parsed") & (F.col("op") == "update") & F.col("_known"))
+    contenders = inserts.select("seq", F.lit(True).alias("is_insert"),
+                                F.lit(None).cast("bigint").alias("who"), "email", "cpf") \
+        .unionByName(updates.select("seq", F.lit(False).alias("is_insert"),
+                                    F.col("target_id").alias("who"), "email",
+                                    F.lit(None).cast("string").alias("cpf")))
+    decided = settle_customer_identities(customers, contenders)
+    activations = tagged.where(F.col("parsed") & F.col("op").isin("activate", "deactivate"))
+    reason = (F.when(~F.col("parsed"), F.lit("malformed"))
+              .when(F.col("op").isNull(), F.lit("unknown_op"))
+              .when(F.col("op") == "insert",
+                    F.when(~F.col("accepted"), F.lit("duplicate")))
+              .when(F.col("op").isin("update", "activate", "deactivate")
+                    & F.col("_known").isNull(), F.lit("not_found"))
+              .when(F.col("op") == "update", F.when(~F.col("accepted"), F.lit("email_taken")))
+              .when(~F.col("op").isin("activate", "deactivate"), F.lit("unknown_op")))
+    outcomes = (tagged.join(decided, "seq", "left")
+                .select("seq", "op", reason.isNull().alias("accepted"), reason.alias("reason")))
+    won_updates = (updates.join(decided.where(F.col("accepted")), "seq")
+                   .groupBy("target_id").agg(F.max_by(
+                       F.struct("first_name", "last_name", "email"), "seq").alias("u")))
+    flags = (activations.where(F.col("_known")).groupBy("target_id")
+             .agg((F.max_by("op", "seq") == "activate").alias("_active")))
+    updated = (customers.join(won_updates.withColumnRenamed("target_id", "id"), "id", "left")
+               .join(flags.withColumnRenamed("target_id", "id"), "id", "left")
+               .select("id", *[F.when(F.col("u").isNotNull(), F.col(f"u.{c}"))
+                               .otherwise(F.col(c)).alias(c)
+                               for c in ("first_name", "last_name")],
+                       "cpf", F.when(F.col("u").isNotNull(), F.col("u.email"))
+                       .otherwise(F.col("email")).alias("email"),
+                       F.coalesce("_active", "active").alias("active"), "created_at"))
+    signups = inserts.join(decided.where(F.col("accepted")).select("seq"), "seq")
+    fresh = with_new_ids(signups, [F.col("seq")], max_id(customers)).select(
+        "id", "first_name", "last_name", "cpf", "email", F.lit(True).alias("active"),
+        F.col("ts").alias("created_at"))
+    return outcomes, updated.unionByName(fresh)
