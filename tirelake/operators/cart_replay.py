@@ -6,8 +6,8 @@ the line as the previous requests left it, so the rule is a fold.  The fold
 is local to one (customer, product) line: a clear or a view of a customer is
 copied to each of that customer's products, and a set or removal goes to the
 product of the stored line it names.  Spark shuffles the events by (customer,
-product) and ``applyInPandas`` folds each small group in ``seq`` order; no
-group holds more than one customer's requests for one product.
+product), sorts each partition by pair and ``seq``, and ``mapInPandas`` folds
+the sorted events in one pass, holding the state of a single pair at a time.
 """
 
 from __future__ import annotations
@@ -33,10 +33,6 @@ FOLD_SCHEMA = ("row_type string, seq bigint, kind string, accepted boolean, reas
                "line_id bigint, customer_id bigint, product_id bigint, quantity bigint, "
                "unit_price decimal(12,2), expires_at timestamp, created_seq bigint")
 
-# Order of kinds sharing one seq: a stored line exists before any request.
-_KIND_ORDER = {"stored": 0}
-
-
 def _true(value) -> bool:
     """A nullable flag read as false when missing."""
     return not pd.isna(value) and bool(value)
@@ -47,42 +43,42 @@ def _int(value):
     return None if pd.isna(value) else int(value)
 
 
-def _fold(events: pd.DataFrame) -> pd.DataFrame:
-    """Fold one (customer, product) group's events in seq order."""
-    events = events.assign(_k=events["kind"].map(_KIND_ORDER).fillna(1),
-                           _p=events["pos"].fillna(0)).sort_values(["_k", "seq", "_p"],
-                                                                  kind="stable")
-    customer = _int(events["customer_id"].iloc[0])
-    product = _int(events["product_id"].iloc[0])
-    lines: dict = {}     # key -> [line_id, quantity, unit_price, expires_at, created_seq]
-    out = []
+class _PairFold:
+    """The cart line state of one (customer, product) while its events stream past."""
+
+    def __init__(self, customer, product):
+        self.customer = customer
+        self.product = product
+        self.lines: dict = {}   # key -> [line_id, quantity, unit_price, expires_at, created_seq]
+        self.out: list = []
 
-    def current():
+    def current(self):
         """The line adds and merges grow: the lowest stored id, else the new line."""
-        stored = [k for k in lines if k[0] == "s"]
+        stored = [k for k in self.lines if k[0] == "s"]
         if stored:
             return min(stored, key=lambda k: k[1])
-        return next(iter(lines), None)
+        return next(iter(self.lines), None)
 
-    def note(e, accepted, reason=None):
-        out.append(("outcome", _int(e.seq), e.kind, bool(accepted), reason))
+    def note(self, e, accepted, reason=None):
+        self.out.append({"row_type": "outcome", "seq": _int(e.seq), "kind": e.kind,
+                         "accepted": bool(accepted), "reason": reason})
 
-    for e in events.itertuples(index=False):
+    def feed(self, e) -> None:
+        lines = self.lines
         if e.kind == "stored":
             lines[("s", _int(e.line_id))] = [_int(e.line_id), _int(e.qty), e.price,
                                               e.expires_at, None]
-            continue
-        if e.kind == "cart_add":
+        elif e.kind == "cart_add":
             q = 1 if pd.isna(e.qty) else int(e.qty)
             stock = 0 if pd.isna(e.stock) else int(e.stock)
-            key = current()
-            held = 0 if key is None or pd.isna(lines[key][1]) else int(lines[key][1])
+            key = self.current()
+            held = 0 if key is None or lines[key][1] is None else int(lines[key][1])
             if q < 1:
-                note(e, False, "bad_quantity")
+                self.note(e, False, "bad_quantity")
             elif not _true(e.active):
-                note(e, False, "unavailable")
+                self.note(e, False, "unavailable")
             elif stock < q or stock < held + q:
-                note(e, False, "insufficient_stock")
+                self.note(e, False, "insufficient_stock")
             else:
                 if key is None:
                     lines[("n", _int(e.seq))] = [None, q, e.current_price, e.ts + _TTL,
@@ -90,59 +86,91 @@ def _fold(events: pd.DataFrame) -> pd.DataFrame:
                 else:
                     lines[key][1] = held + q
                     lines[key][3] = e.ts + _TTL
-                note(e, True)
+                self.note(e, True)
         elif e.kind == "cart_set":
             key = ("s", _int(e.line_id))
             stock = 0 if pd.isna(e.stock) else int(e.stock)
             if pd.isna(e.qty) or int(e.qty) < 1:
-                note(e, False, "bad_quantity")
+                self.note(e, False, "bad_quantity")
             elif key not in lines:
-                note(e, False, "not_found")
+                self.note(e, False, "not_found")
             elif not _true(e.known) or stock < int(e.qty):
-                note(e, False, "insufficient_stock")
+                self.note(e, False, "insufficient_stock")
             else:
                 lines[key][1] = int(e.qty)
                 lines[key][3] = e.ts + _TTL
-                note(e, True)
+                self.note(e, True)
         elif e.kind == "cart_remove":
             key = ("s", _int(e.line_id))
             if key in lines:
                 del lines[key]
-                note(e, True)
+                self.note(e, True)
             else:
-                note(e, False, "not_found")
+                self.note(e, False, "not_found")
         elif e.kind == "cart_clear":
             lines.clear()
         elif e.kind == "cart_view":
-            for key in [k for k, v in lines.items()
-                        if not pd.isna(v[3]) and v[3] < e.ts]:
+            for key in [k for k, v in lines.items() if not pd.isna(v[3]) and v[3] < e.ts]:
                 del lines[key]
         elif e.kind == "guest_merge":
             if not _true(e.known) or pd.isna(e.qty) or pd.isna(e.price):
-                continue
-            key = current()
+                return
+            key = self.current()
             if key is None:
-                lines[("n", _int(e.seq))] = [None, int(e.qty), e.price, e.ts + _TTL, _int(e.seq)]
+                lines[("n", _int(e.seq))] = [None, int(e.qty), e.price, e.ts + _TTL,
+                                             _int(e.seq)]
             else:
-                held = 0 if pd.isna(lines[key][1]) else int(lines[key][1])
+                held = 0 if lines[key][1] is None else int(lines[key][1])
                 lines[key][1] = held + int(e.qty)
                 lines[key][3] = e.ts + _TTL
-    rows = [{"row_type": r[0], "seq": r[1], "kind": r[2], "accepted": r[3], "reason": r[4]}
-            for r in out]
-    for line_id, qty, price, expires, created in lines.values():
-        rows.append({"row_type": "line", "line_id": line_id, "customer_id": customer,
-                     "product_id": product, "quantity": qty, "unit_price": price,
-                     "expires_at": expires, "created_seq": created})
-    frame = pd.DataFrame(rows, columns=[f.split()[0] for f in FOLD_SCHEMA.split(", ")])
-    nullable = ("row_type", "seq", "kind", "accepted", "reason", "line_id", "customer_id",
-                "product_id", "quantity", "unit_price", "created_seq")
-    for col in nullable:
-        frame[col] = pd.Series([None if pd.isna(v) else v for v in frame[col]],
-                               index=frame.index, dtype=object)
+
+    def finish(self) -> list:
+        rows = self.out
+        for line_id, qty, price, expires, created in self.lines.values():
+            rows.append({"row_type": "line", "line_id": line_id, "customer_id": self.customer,
+                         "product_id": self.product, "quantity": qty, "unit_price": price,
+                         "expires_at": expires, "created_seq": created})
+        return rows
+
+
+_FOLD_COLUMNS = [f.split()[0] for f in FOLD_SCHEMA.split(", ")]
+
+
+def _frame(rows: list) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=_FOLD_COLUMNS)
+    for col in _FOLD_COLUMNS:
+        if col != "expires_at":
+            frame[col] = pd.Series([None if pd.isna(v) else v for v in frame[col]],
+                                   index=frame.index, dtype=object)
     frame["expires_at"] = pd.to_datetime(frame["expires_at"])
     return frame
 
 
+def fold_sorted_events(batches):
+    """Fold a partition's events, sorted by (customer, product, order, seq, pos).
+
+    Pairs never straddle partitions, so the state is one pair at a time and
+    memory stays flat however many events a pair has.
+    """
+    state = None
+    rows: list = []
+    for batch in batches:
+        for e in batch.itertuples(index=False):
+            pair = (_int(e.customer_id), _int(e.product_id))
+            if state is None or (state.customer, state.product) != pair:
+                if state is not None:
+                    rows.extend(state.finish())
+                state = _PairFold(*pair)
+            state.feed(e)
+        if len(rows) >= 10_000:
+            yield _frame(rows)
+            rows = []
+    if state is not None:
+        rows.extend(state.finish())
+    if rows:
+        yield _frame(rows)
+
+
 def _events(cart_items: DataFrame, products: DataFrame, requests: dict[str, DataFrame]):
     """All cart events keyed by (customer, product), plus requests that name no line."""
     prod = products.select(F.col("id").alias("product_id"), "active", "stock",
@@ -201,8 +229,12 @@ def replay_cart_requests(cart_items: DataFrame, products: DataFrame,
     request (clears, views and merges are always accepted).
     """
     events, unmatched, whole_cart = _events(cart_items, products, requests)
-    folded = events.groupBy("customer_id", "product_id").applyInPandas(_fold, FOLD_SCHEMA)
-    folded = folded.checkpoint()
+    order = F.when(F.col("kind") == "stored", F.lit(0)).otherwise(F.lit(1))
+    folded = (events.repartition("customer_id", "product_id")
+              .sortWithinPartitions("customer_id", "product_id", order, "seq",
+                                    F.coalesce("pos", F.lit(0)))
+              .mapInPandas(fold_sorted_events, FOLD_SCHEMA)
+              .checkpoint())
     outcomes = (folded.where(F.col("row_type") == "outcome")
                 .select("seq", "kind", "accepted", "reason")
                 .unionByName(unmatched.select("seq", "kind", F.lit(False).alias("accepted"),

@@ -192,3 +192,75 @@ def cart_discount_preview(cart_items: DataFrame, products: DataFrame,
                     discount.alias("discount"),
                     F.greatest(F.lit(0), F.col("subtotal") - discount).cast(MONEY_SUM)
                     .alias("total")))
+
+
+# Reference SQL (DuckDB) for the cart queries at the default instant 2025-12-01 00:00 UTC.
+_AS_OF = "TIMESTAMPTZ '2025-12-01 00:00:00+00'"
+
+CART_CONTENTS_SQL = f"""
+SELECT c.id AS line_id, c.customer_id,
+       CAST(row_number() OVER (PARTITION BY c.customer_id ORDER BY c.id) AS INTEGER)
+         AS position,
+       c.product_id, p.brand, p.model, p.width, p.profile, p.rim, p.image_url, p.stock,
+       c.quantity, c.unit_price, CAST(c.quantity * c.unit_price AS DECIMAL(18,2)) AS line_total
+FROM cart_items c JOIN products p ON p.id = c.product_id
+WHERE c.expires_at >= {_AS_OF}
+"""
+
+CART_TOTALS_SQL = f"""
+WITH live AS (SELECT c.customer_id, c.quantity, c.unit_price
+              FROM cart_items c JOIN products p ON p.id = c.product_id
+              WHERE c.expires_at >= {_AS_OF})
+SELECT k.id AS customer_id, CAST(count(l.customer_id) AS BIGINT) AS lines,
+       CAST(COALESCE(sum(COALESCE(l.quantity * l.unit_price, 0)), 0) AS DECIMAL(18,2)) AS total
+FROM customers k LEFT JOIN live l ON l.customer_id = k.id
+GROUP BY k.id
+"""
+
+PURGE_EXPIRED_CARTS_SQL = f"""
+SELECT id AS line_id, customer_id, product_id, quantity, unit_price, expires_at
+FROM cart_items WHERE NOT COALESCE(expires_at < {_AS_OF}, false)
+"""
+
+CART_TIME_LEFT_SQL = f"""
+WITH first AS (SELECT customer_id, arg_min(expires_at, id) AS expires_at
+               FROM cart_items WHERE expires_at >= {_AS_OF} GROUP BY customer_id),
+s AS (SELECT customer_id,
+             CAST(greatest(floor((epoch_us(expires_at) - epoch_us({_AS_OF})) / 1000000), 0)
+                  AS BIGINT) AS seconds_left
+      FROM first)
+SELECT customer_id, seconds_left,
+       printf('%02d:%02d', seconds_left // 60, seconds_left % 60) AS clock
+FROM s
+"""
+
+GUEST_CART_QUOTES_SQL = """
+WITH r AS (SELECT DISTINCT seq, guest_id, product_id, COALESCE(quantity, 1) AS quantity
+           FROM api_requests WHERE kind = 'cart_add' AND customer_id IS NULL),
+j AS (SELECT r.*, p.active, p.stock, p.price, p.id AS pid
+      FROM r LEFT JOIN products p ON p.id = r.product_id),
+k AS (SELECT *, CASE WHEN quantity < 1 THEN 'bad_quantity'
+                     WHEN pid IS NULL THEN 'not_found'
+                     WHEN NOT active THEN 'inactive'
+                     WHEN stock IS NULL OR stock < quantity THEN 'insufficient_stock' END
+                  AS reason FROM j)
+SELECT seq, guest_id, product_id, CAST(quantity AS INTEGER) AS quantity,
+       reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN price END AS unit_price
+FROM k
+"""
+
+BUILD_GUEST_CARTS_SQL = """
+WITH r AS (SELECT DISTINCT seq, guest_id, product_id, COALESCE(quantity, 1) AS q
+           FROM api_requests
+           WHERE kind = 'cart_add' AND customer_id IS NULL AND guest_id IS NOT NULL),
+k AS (SELECT r.*, p.price FROM r JOIN products p ON p.id = r.product_id WHERE q >= 1),
+g AS (SELECT guest_id, product_id, CAST(sum(q) AS BIGINT) AS quantity, min(seq) AS first_seq,
+             max(price) AS unit_price
+      FROM k GROUP BY guest_id, product_id)
+SELECT guest_id, product_id,
+       CAST(row_number() OVER (PARTITION BY guest_id ORDER BY first_seq) AS INTEGER)
+         AS position,
+       quantity, unit_price
+FROM g
+"""

@@ -112,3 +112,43 @@ def low_stock(products: DataFrame, threshold: int = 5) -> DataFrame:
     return (products.where(F.col("active") & F.col("stock").isNotNull()
                            & (F.col("stock") <= F.lit(threshold)))
             .select(F.col("id").alias("product_id"), "sku", "brand", "model", "stock"))
+
+
+# Reference SQL (DuckDB) for the catalog queries with default parameters.
+CATALOG_SEARCH_ALL_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY brand ASC NULLS LAST, model ASC NULLS LAST, id)
+            AS INTEGER) AS position,
+       id AS product_id, brand, model, width, profile, rim, price, stock, active
+FROM products
+"""
+
+OFFER_PRICING_SQL = """
+SELECT id AS product_id, price,
+       COALESCE(price < cost * 1.3, false) AS on_offer,
+       CASE WHEN COALESCE(price < cost * 1.3, false) THEN CAST(cost * 1.5 AS DECIMAL(12,2))
+       END AS was_price,
+       CAST(round(price * 0.1, 2) AS DECIMAL(12,2)) AS installment
+FROM products
+"""
+
+FEATURED_PRODUCTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY brand ASC NULLS LAST, model ASC NULLS LAST, id)
+            AS INTEGER) AS position, id AS product_id, brand, model, price
+FROM products WHERE active
+ORDER BY brand ASC NULLS LAST, model ASC NULLS LAST, id
+LIMIT 4
+"""
+
+LOW_STOCK_SQL = """
+SELECT id AS product_id, sku, brand, model, stock
+FROM products WHERE active AND stock IS NOT NULL AND stock <= 5
+"""
+
+LOOKUP_BY_KEY_SQL = """
+WITH views AS (SELECT DISTINCT seq, product_id FROM api_requests
+               WHERE kind = 'product_view' AND product_id IS NOT NULL)
+SELECT p.id AS product_id, p.brand, p.model, p.price, p.stock, p.active,
+       CAST(count(*) AS BIGINT) AS views
+FROM views v JOIN products p ON p.id = v.product_id
+GROUP BY ALL
+"""

@@ -126,3 +126,103 @@ def signup_screening(signups: DataFrame) -> DataFrame:
     return signups.select("seq", reason.isNull().alias("accepted"), reason.alias("reason"),
                           first.alias("first_name"), last.alias("last_name"),
                           email.alias("email"), cpf_mask(F.col("cpf")).alias("cpf_masked"))
+
+
+# Reference SQL (DuckDB) for the customer queries with default parameters.
+CUSTOMER_DIRECTORY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY first_name ASC NULLS LAST, id) AS INTEGER) AS position,
+       id AS customer_id,
+       COALESCE(first_name, '') || ' ' || COALESCE(last_name, '') AS full_name, email,
+       CASE WHEN active THEN 'Ativo' ELSE 'Inativo' END AS status_label
+FROM customers
+"""
+
+CUSTOMER_SEARCH_SILVA_SQL = """
+SELECT id AS customer_id, first_name, last_name, email, active
+FROM customers
+WHERE contains(lower(COALESCE(first_name, '') || ' ' || COALESCE(last_name, '')), 'silva')
+   OR COALESCE(contains(lower(email), 'silva'), false)
+"""
+
+CUSTOMER_ADDRESSES_SQL = """
+SELECT customer_id, id AS address_id,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY id) AS INTEGER) AS position,
+       recipient, kind, street, number, complement, district, city, state, postal_code
+FROM addresses
+"""
+
+CUSTOMER_CARDS_SQL = """
+SELECT customer_id, id AS card_id,
+       CAST(row_number() OVER (PARTITION BY customer_id
+            ORDER BY is_primary DESC NULLS LAST, created_at ASC NULLS LAST, id) AS INTEGER)
+         AS position,
+       network, holder, last4, is_primary, created_at
+FROM cards
+"""
+
+CUSTOMER_VEHICLES_SQL = """
+SELECT customer_id, id AS vehicle_id,
+       CAST(row_number() OVER (PARTITION BY customer_id
+            ORDER BY is_primary DESC NULLS LAST, created_at ASC NULLS LAST, id) AS INTEGER)
+         AS position,
+       make, model, year, version, is_primary
+FROM vehicles
+"""
+
+_CPF_DIGITS = "regexp_replace(COALESCE(cpf, ''), '[^0-9]', '', 'g')"
+
+CPF_AUDIT_SQL = f"""
+WITH d AS (SELECT id, {_CPF_DIGITS} AS digits FROM customers),
+w AS (
+  SELECT id, digits,
+         CASE WHEN length(digits) = 11 THEN
+           (10 * (CAST(digits[1] AS INT) * 10 + CAST(digits[2] AS INT) * 9
+                  + CAST(digits[3] AS INT) * 8 + CAST(digits[4] AS INT) * 7
+                  + CAST(digits[5] AS INT) * 6 + CAST(digits[6] AS INT) * 5
+                  + CAST(digits[7] AS INT) * 4 + CAST(digits[8] AS INT) * 3
+                  + CAST(digits[9] AS INT) * 2)) % 11 END AS c1,
+         CASE WHEN length(digits) = 11 THEN
+           (10 * (CAST(digits[1] AS INT) * 11 + CAST(digits[2] AS INT) * 10
+                  + CAST(digits[3] AS INT) * 9 + CAST(digits[4] AS INT) * 8
+                  + CAST(digits[5] AS INT) * 7 + CAST(digits[6] AS INT) * 6
+                  + CAST(digits[7] AS INT) * 5 + CAST(digits[8] AS INT) * 4
+                  + CAST(digits[9] AS INT) * 3 + CAST(digits[10] AS INT) * 2)) % 11 END AS c2
+  FROM d)
+SELECT id AS customer_id, digits,
+       CASE WHEN length(digits) <> 11 THEN 'wrong_length'
+            WHEN digits = repeat(digits[1], 11) THEN 'repeated_digit'
+            WHEN CAST(digits[10] AS INT) <> (CASE WHEN c1 = 10 THEN 0 ELSE c1 END)
+              OR CAST(digits[11] AS INT) <> (CASE WHEN c2 = 10 THEN 0 ELSE c2 END)
+              THEN 'bad_check_digit'
+            ELSE 'valid' END AS status
+FROM w
+"""
+
+CPF_STANDARDIZE_SQL = f"""
+WITH d AS (SELECT id, cpf, substr({_CPF_DIGITS}, 1, 11) AS x FROM customers)
+SELECT id AS customer_id, cpf,
+       CASE WHEN cpf IS NULL THEN NULL
+            WHEN length(x) <= 3 THEN x
+            WHEN length(x) <= 6 THEN substr(x, 1, 3) || '.' || substr(x, 4)
+            WHEN length(x) <= 9 THEN substr(x, 1, 3) || '.' || substr(x, 4, 3) || '.'
+                                     || substr(x, 7)
+            ELSE substr(x, 1, 3) || '.' || substr(x, 4, 3) || '.' || substr(x, 7, 3) || '-'
+                 || substr(x, 10) END AS masked
+FROM d
+"""
+
+ACCOUNT_STATUS_CHECK_SQL = """
+WITH r AS (SELECT DISTINCT seq, body FROM api_requests WHERE kind = 'account_check'),
+v AS (SELECT seq, CASE WHEN json_valid(body) THEN body END AS vb FROM r),
+o AS (SELECT seq, CASE WHEN json_type(vb) = 'OBJECT' THEN vb END AS jb FROM v),
+p AS (SELECT seq, jb ->> 'email' AS email, jb IS NOT NULL AS ok FROM o),
+m AS (SELECT email, arg_min(id, id) AS id, arg_min(active, id) AS active
+      FROM customers WHERE email IS NOT NULL GROUP BY email)
+SELECT p.seq,
+       CASE WHEN NOT COALESCE(p.ok, false) OR p.email IS NULL OR p.email = '' THEN 'missing'
+            WHEN m.id IS NULL THEN 'unknown'
+            WHEN NOT COALESCE(m.active, false) THEN 'inactive'
+            ELSE 'active' END AS outcome,
+       CASE WHEN COALESCE(p.ok, false) AND p.email <> '' THEN m.id END AS customer_id
+FROM p LEFT JOIN m ON m.email = p.email
+"""

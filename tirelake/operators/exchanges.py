@@ -190,3 +190,13 @@ def record_exchanges(decisions: DataFrame, won_items: DataFrame, exchanges: Data
     exchange_rows = rows.select("id", "order_id", "product_id", "quantity", "coupon_id",
                                 F.lit(EXCHANGE_STATUS).alias("status"))
     return exchanges.unionByName(exchange_rows), coupons.unionByName(coupon_rows)
+
+
+# Reference SQL (DuckDB).
+EXCHANGEABLE_LINES_SQL = """
+SELECT i.id AS line_id, i.order_id, i.product_id, i.unit_price, i.quantity AS max_quantity
+FROM order_items i
+WHERE i.quantity >= 1
+  AND NOT EXISTS (SELECT 1 FROM exchanges x
+                  WHERE x.order_id = i.order_id AND x.product_id = i.product_id)
+"""

@@ -191,3 +191,66 @@ def order_invoices(documents: DataFrame) -> DataFrame:
                                                      F.lit(0))).cast("decimal(18,2)"))
         .alias("goods_total"),
         "freight", "total", text.alias("invoice_text"))
+
+
+# Reference SQL (DuckDB) for the order queries, over the tables as views.
+ORDER_HISTORY_SQL = """
+WITH joined AS (
+  SELECT o.customer_id, o.id AS order_id, o.status, o.freight, o.total, o.created_at,
+         a.street, a.number, a.district, a.city, a.state, count(i.id) AS line_count
+  FROM shop_orders o
+  LEFT JOIN addresses a ON a.id = o.address_id
+  LEFT JOIN order_items i ON i.order_id = o.id
+  GROUP BY ALL)
+SELECT customer_id, order_id,
+       CAST(row_number() OVER (PARTITION BY customer_id
+                               ORDER BY created_at DESC NULLS FIRST, order_id DESC) AS INTEGER)
+         AS position,
+       status, freight, total, created_at, street, number, district, city, state,
+       CAST(line_count AS BIGINT) AS line_count
+FROM joined
+"""
+
+ORDER_HEADERS_SQL = """
+SELECT o.id AS order_id, o.customer_id, o.status, o.freight, o.total, o.coupon_id, o.created_at,
+       a.recipient, a.street, a.number, a.complement, a.district, a.city, a.state, a.postal_code
+FROM shop_orders o LEFT JOIN addresses a ON a.id = o.address_id
+"""
+
+ORDER_LINES_SQL = """
+SELECT i.id AS line_id, i.order_id, i.product_id, i.quantity, i.unit_price,
+       CAST(i.quantity * i.unit_price AS DECIMAL(18,2)) AS line_total,
+       p.brand, p.model, p.width, p.profile, p.rim, p.image_url
+FROM order_items i JOIN products p ON p.id = i.product_id
+"""
+
+ORDER_PAYMENTS_SQL = """
+SELECT y.id AS payment_id, y.order_id, y.amount, y.status, c.network, c.last4
+FROM payments y JOIN cards c ON c.id = y.card_id
+"""
+
+ORDER_EXCHANGES_SQL = """
+SELECT x.id AS exchange_id, x.order_id, x.product_id, x.quantity, x.status,
+       c.code AS voucher_code
+FROM exchanges x LEFT JOIN coupons c ON c.id = x.coupon_id
+"""
+
+_STEP_CASE = """CASE status WHEN 'AGUARDANDO_PAGAMENTO' THEN 0 WHEN 'PAGAMENTO_APROVADO' THEN 1
+  WHEN 'EM_PROCESSAMENTO' THEN 2 WHEN 'ENVIADO' THEN 3 WHEN 'SAIU_PARA_ENTREGA' THEN 4
+  WHEN 'ENTREGUE' THEN 5 ELSE 0 END"""
+
+ORDER_PROGRESS_SQL = f"""
+SELECT id AS order_id, status, CAST({_STEP_CASE} AS INTEGER) AS step,
+       CAST(20 * {_STEP_CASE} AS INTEGER) AS percent
+FROM shop_orders
+"""
+
+ORDER_TIMELINE_SQL = f"""
+SELECT o.id AS order_id, CAST(s.step AS INTEGER) AS step,
+       ['AGUARDANDO_PAGAMENTO', 'PAGAMENTO_APROVADO', 'EM_PROCESSAMENTO', 'ENVIADO',
+        'SAIU_PARA_ENTREGA', 'ENTREGUE'][s.step + 1] AS label,
+       o.created_at AS at
+FROM shop_orders o,
+     LATERAL (SELECT unnest(generate_series(0, {_STEP_CASE.replace('status', 'o.status')}))
+              AS step) s
+"""

@@ -88,3 +88,45 @@ def payment_reconciliation_audit(orders: DataFrame, payments: DataFrame) -> Data
                    | (F.abs(F.col("paid") - F.col("total")) > F.lit("0.01").cast("decimal(3,2)")))
             .select("order_id", "total", "paid",
                     F.coalesce(F.col("payments"), F.lit(0)).cast("bigint").alias("payments")))
+
+
+# Reference SQL (DuckDB) for the reports with default parameters.
+REVENUE_BY_DAY_SQL = """
+SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, CAST(count(*) AS BIGINT) AS orders,
+       CAST(sum(total) AS DECIMAL(18,2)) AS revenue
+FROM shop_orders GROUP BY 1
+"""
+
+SALES_MONTH_OVER_MONTH_SQL = """
+WITH m AS (SELECT CAST(date_trunc('month', timezone('UTC', created_at)) AS DATE) AS month,
+                  CAST(sum(total) AS DECIMAL(18,2)) AS sales
+           FROM shop_orders GROUP BY 1)
+SELECT m.month, m.sales, p.sales AS prev_sales,
+       CASE WHEN p.sales IS NULL OR p.sales = 0 THEN NULL
+            ELSE CAST(round(CAST((m.sales - p.sales) * 100 AS DECIMAL(38,10)) / p.sales, 2)
+                      AS DECIMAL(10,2)) END AS pct_change
+FROM m LEFT JOIN m p ON p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+PENDING_EXCHANGES_SQL = """
+SELECT 'PENDENTE' AS status, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS orders
+FROM exchanges WHERE status = 'PENDENTE'
+"""
+
+FREE_FREIGHT_AUDIT_SQL = """
+WITH s AS (SELECT order_id, sum(COALESCE(quantity * unit_price, 0)) AS subtotal
+           FROM order_items GROUP BY order_id)
+SELECT o.id AS order_id, o.customer_id, CAST(s.subtotal AS DECIMAL(18,2)) AS subtotal, o.freight
+FROM shop_orders o JOIN s ON s.order_id = o.id
+WHERE s.subtotal > 900.00 AND o.freight > 0
+"""
+
+PAYMENT_RECONCILIATION_AUDIT_SQL = """
+WITH p AS (SELECT order_id, CAST(sum(COALESCE(amount, 0)) AS DECIMAL(18,2)) AS paid,
+                  CAST(count(*) AS BIGINT) AS payments
+           FROM payments GROUP BY order_id)
+SELECT o.id AS order_id, o.total, p.paid, CAST(COALESCE(p.payments, 0) AS BIGINT) AS payments
+FROM shop_orders o LEFT JOIN p ON p.order_id = o.id
+WHERE p.paid IS NULL OR abs(p.paid - o.total) > 0.01
+"""

@@ -51,3 +51,25 @@ def restocked_products(products: DataFrame, movements: DataFrame) -> DataFrame:
             .withColumn("stock", F.when(F.col("change").isNull(), F.col("stock")).otherwise(
                 (F.coalesce(F.col("stock"), F.lit(0)) + F.col("change")).cast("int")))
             .select(*products.columns))
+
+
+# Reference SQL (DuckDB).
+_MOVES = """(SELECT DISTINCT seq, product_id, quantity FROM api_requests
+              WHERE kind = 'stock_move')"""
+
+STOCK_LEDGER_SQL = f"""
+SELECT m.seq, m.product_id, m.quantity AS delta,
+       CAST(COALESCE(p.stock, 0) + sum(COALESCE(m.quantity, 0)) OVER (
+            PARTITION BY m.product_id ORDER BY m.seq
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS stock_after
+FROM {_MOVES} m JOIN products p ON p.id = m.product_id
+"""
+
+ADJUST_STOCK_SQL = f"""
+WITH c AS (SELECT product_id, sum(COALESCE(quantity, 0)) AS change, count(*) AS moves
+           FROM {_MOVES} m GROUP BY product_id)
+SELECT p.id AS product_id, p.stock AS old_stock,
+       CAST(COALESCE(p.stock, 0) + COALESCE(c.change, 0) AS BIGINT) AS stock,
+       CAST(COALESCE(c.moves, 0) AS BIGINT) AS moves
+FROM products p LEFT JOIN c ON c.product_id = p.id
+"""
