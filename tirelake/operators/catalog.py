@@ -35,8 +35,8 @@ def catalog_search(products: DataFrame, width: int | None = None, profile: int |
         if _given(value):
             df = df.where(F.col(column) == F.lit(int(value)))
     if _given(brand):
-        pattern = F.concat(F.lit("%"), F.lower(F.lit(brand)), F.lit("%"))
-        df = df.where(F.coalesce(F.lower(F.col("brand")).like(pattern), F.lit(False)))
+        df = df.where(F.coalesce(F.lower(F.col("brand")).like(f"%{brand.lower()}%"),
+                                 F.lit(False)))
     if active is not None:
         df = df.where(F.col("active") == F.lit(bool(active)))
     df = global_position(df, catalog_order())
