@@ -216,7 +216,7 @@ def _events(cart_items: DataFrame, products: DataFrame, requests: dict[str, Data
     events = (keyed.unionByName(fanned)
               .drop("active", "stock", "current_price", "known")
               .join(prod, "product_id", "left"))
-    return events, unmatched.select("seq", "kind"), whole_cart
+    return events, unmatched.select("seq", "kind", "quantity"), whole_cart
 
 
 def replay_cart_requests(cart_items: DataFrame, products: DataFrame,
@@ -237,8 +237,12 @@ def replay_cart_requests(cart_items: DataFrame, products: DataFrame,
               .checkpoint())
     outcomes = (folded.where(F.col("row_type") == "outcome")
                 .select("seq", "kind", "accepted", "reason")
-                .unionByName(unmatched.select("seq", "kind", F.lit(False).alias("accepted"),
-                                              F.lit("not_found").alias("reason")))
+                .unionByName(unmatched.select(
+                    "seq", "kind", F.lit(False).alias("accepted"),
+                    F.when((F.col("kind") == "cart_set")
+                           & (F.col("quantity").isNull() | (F.col("quantity") < 1)),
+                           F.lit("bad_quantity")).otherwise(F.lit("not_found"))
+                    .alias("reason")))
                 .unionByName(whole_cart.select("seq", "kind", F.lit(True).alias("accepted"),
                                                F.lit(None).cast("string").alias("reason")))
                 .unionByName(requests["guest_merge"].where(F.col("customer_id").isNotNull())
