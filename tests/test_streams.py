@@ -85,3 +85,33 @@ def test_cart_runs_stream_equals_batch_sessions(spark, small_dir, scratch):
                .where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()))
     want = sorted(tuple(r) for r in cart_expiry.cart_runs(touches).collect())
     assert got == want
+
+
+def test_cart_state_stream_equals_batch_replay(spark, small_dir, scratch):
+    from tirelake.operators.cart_replay import replay_cart_requests
+    from tirelake.plans.batch_jobs import CART_KINDS
+    from tirelake.sources.requests import typed_requests
+    from tirelake.streaming import cart_state
+    paths = _split_log(spark, small_dir, scratch)
+    live = os.path.join(scratch, "live")
+    os.makedirs(live)
+    t = ShopTables(spark, small_dir)
+    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+    source = os.path.join(live, "*", "*.parquet")
+    _stage(paths, live, 2)
+    cart_state.start_cart_state_stream(spark, source, t.cart_items, t.products, sink, ckpt, 1,
+                                       live)
+    _stage(paths, live, 4)
+    cart_state.start_cart_state_stream(spark, source, t.cart_items, t.products, sink, ckpt, 1,
+                                       live)
+    got = sorted((r.customer_id, r.product_id, r.quantity, r.unit_price, r.expires_at)
+                 for r in cart_state.live_carts(spark, t.cart_items, sink).collect())
+    log = request_log(spark, small_dir)
+    outcomes, new_cart = replay_cart_requests(t.cart_items, t.products,
+                                              {k: typed_requests(log, k) for k in CART_KINDS})
+    want = sorted((r.customer_id, r.product_id, r.quantity, r.unit_price, r.expires_at)
+                  for r in new_cart.collect())
+    assert got == want
+    streamed = {r.seq: r.reason for r in cart_state.stream_outcomes(spark, sink).collect()}
+    replayed = {r.seq: r.reason for r in outcomes.collect()}
+    assert streamed == {k: v for k, v in replayed.items() if k in streamed}

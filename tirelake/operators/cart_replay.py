@@ -38,6 +38,14 @@ def _true(value) -> bool:
     return not pd.isna(value) and bool(value)
 
 
+def naive_utc(value):
+    """An instant as a naive UTC pandas Timestamp (NaT when missing)."""
+    if value is None or pd.isna(value):
+        return pd.NaT
+    stamp = pd.Timestamp(value)
+    return stamp.tz_convert("UTC").tz_localize(None) if stamp.tzinfo is not None else stamp
+
+
 def _int(value):
     """A nullable number as a Python int (pandas hands NULL-able columns over as floats)."""
     return None if pd.isna(value) else int(value)
@@ -67,7 +75,7 @@ class _PairFold:
         lines = self.lines
         if e.kind == "stored":
             lines[("s", _int(e.line_id))] = [_int(e.line_id), _int(e.qty), e.price,
-                                              e.expires_at, None]
+                                              naive_utc(e.expires_at), None]
         elif e.kind == "cart_add":
             q = 1 if pd.isna(e.qty) else int(e.qty)
             stock = 0 if pd.isna(e.stock) else int(e.stock)
@@ -81,11 +89,11 @@ class _PairFold:
                 self.note(e, False, "insufficient_stock")
             else:
                 if key is None:
-                    lines[("n", _int(e.seq))] = [None, q, e.current_price, e.ts + _TTL,
+                    lines[("n", _int(e.seq))] = [None, q, e.current_price, naive_utc(e.ts) + _TTL,
                                                  _int(e.seq)]
                 else:
                     lines[key][1] = held + q
-                    lines[key][3] = e.ts + _TTL
+                    lines[key][3] = naive_utc(e.ts) + _TTL
                 self.note(e, True)
         elif e.kind == "cart_set":
             key = ("s", _int(e.line_id))
@@ -98,7 +106,7 @@ class _PairFold:
                 self.note(e, False, "insufficient_stock")
             else:
                 lines[key][1] = int(e.qty)
-                lines[key][3] = e.ts + _TTL
+                lines[key][3] = naive_utc(e.ts) + _TTL
                 self.note(e, True)
         elif e.kind == "cart_remove":
             key = ("s", _int(e.line_id))
@@ -110,19 +118,20 @@ class _PairFold:
         elif e.kind == "cart_clear":
             lines.clear()
         elif e.kind == "cart_view":
-            for key in [k for k, v in lines.items() if not pd.isna(v[3]) and v[3] < e.ts]:
+            now = naive_utc(e.ts)
+            for key in [k for k, v in lines.items() if not pd.isna(v[3]) and v[3] < now]:
                 del lines[key]
         elif e.kind == "guest_merge":
             if not _true(e.known) or pd.isna(e.qty) or pd.isna(e.price):
                 return
             key = self.current()
             if key is None:
-                lines[("n", _int(e.seq))] = [None, int(e.qty), e.price, e.ts + _TTL,
+                lines[("n", _int(e.seq))] = [None, int(e.qty), e.price, naive_utc(e.ts) + _TTL,
                                              _int(e.seq)]
             else:
                 held = 0 if lines[key][1] is None else int(lines[key][1])
                 lines[key][1] = held + int(e.qty)
-                lines[key][3] = e.ts + _TTL
+                lines[key][3] = naive_utc(e.ts) + _TTL
 
     def finish(self) -> list:
         rows = self.out

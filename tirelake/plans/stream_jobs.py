@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tirelake.session import scratch_path
 from tirelake.sources.tables import ShopTables, write_tables
-from tirelake.streaming import cart_expiry, stock, status
+from tirelake.streaming import cart_expiry, cart_state, stock, status
 
 
 def _log_source(data_dir: str) -> str:
@@ -54,3 +54,18 @@ def cart_expiry_stream(spark: SparkSession, data_dir: str, work_dir: str | None
                                          f"{work}/checkpoint", allowed_delay,
                                          max_files_per_trigger, data_dir)
     return cart_expiry.runs_from_sink(spark, f"{work}/sink")
+
+
+def cart_state_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every customer's live cart lines after streaming all cart requests.
+
+    ``line_id`` is NULL for lines the stream created (they get ids when a
+    batch job writes them as a table).
+    """
+    work = work_dir or scratch_path(spark, "cart-state-stream")
+    t = ShopTables(spark, data_dir)
+    cart_state.start_cart_state_stream(spark, _log_source(data_dir), t.cart_items, t.products,
+                                       f"{work}/sink", f"{work}/checkpoint",
+                                       max_files_per_trigger, data_dir)
+    return cart_state.live_carts(spark, t.cart_items, f"{work}/sink")

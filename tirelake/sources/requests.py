@@ -101,13 +101,14 @@ def _blank_to_null(c: Column) -> Column:
     return F.when(F.trim(c) == "", F.lit(None).cast("string")).otherwise(c)
 
 
-def typed_requests(log: DataFrame, kind: str) -> DataFrame:
+def typed_requests(log: DataFrame, kind: str, dedupe: bool = True) -> DataFrame:
     """Distinct requests of one kind, with the body's fields typed.
 
     The result keeps the log's columns and adds ``parsed`` plus typed fields
-    with English names.  Fields of malformed requests are NULL.
+    with English names.  Fields of malformed requests are NULL.  A stream
+    that already dropped re-deliveries passes ``dedupe=False``.
     """
-    df = distinct_requests(log, [kind])
+    df = distinct_requests(log, [kind]) if dedupe else log.where(F.col("kind") == kind)
     if kind not in BODY_FIELDS:
         return df.withColumn("parsed", F.lit(True))
     df = parse_body(df, kind)

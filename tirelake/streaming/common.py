@@ -37,8 +37,10 @@ def drop_redeliveries(stream: DataFrame,
     ``seq`` is arrival order, so the watermark runs on an arrival clock
     derived from it, not on ``ts``: a request whose ``ts`` is hours old is
     still counted, while remembered seqs expire once the stream has moved
-    ``horizon`` seq numbers past them.
+    ``horizon`` seq numbers past them.  A batch frame is simply de-duplicated.
     """
+    if not stream.isStreaming:
+        return stream.dropDuplicates(["seq"])
     return (stream.withColumn("_arrival", F.timestamp_seconds(F.col("seq")))
             .withWatermark("_arrival", f"{int(horizon)} seconds")
             .dropDuplicatesWithinWatermark(["seq"]))
