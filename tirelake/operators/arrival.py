@@ -25,13 +25,16 @@ folder to keep the plan short and to survive lost executors.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tirelake.functions.scan import DEFAULT_BUCKET_WIDTH, prefix_sums
-from tirelake.session import checkpoint_root
+from tirelake.session import checkpoint_root, materialize
 
 UNDECIDED, ACCEPTED, REFUSED = "U", "A", "R"
+log = logging.getLogger(__name__)
 
 
 def _combine(claims: DataFrame) -> DataFrame:
@@ -52,12 +55,14 @@ def settle_in_arrival_order(claims: DataFrame, requests: DataFrame | None = None
     """
     spark = claims.sparkSession
     checkpoint_root(spark)
-    claims = _combine(claims).checkpoint()
+    claims = materialize(_combine(claims), "claims")
     seqs = claims.select("seq").distinct()
     if requests is not None:
         seqs = seqs.unionByName(requests.select("seq")).distinct()
-    status = seqs.withColumn("state", F.lit(UNDECIDED)).checkpoint()
+    status = materialize(seqs.withColumn("state", F.lit(UNDECIDED)), "decisions")
+    rounds = 0
     while True:
+        rounds += 1
         open_claims = claims.join(status.where(F.col("state") != REFUSED), "seq", "inner")
         state = F.col("state")
         running = prefix_sums(open_claims, ["resource"], "seq", {
@@ -74,10 +79,11 @@ def settle_in_arrival_order(claims: DataFrame, requests: DataFrame | None = None
                      .when(F.coalesce(F.col("surely_fails"), F.lit(False)), F.lit(REFUSED))
                      .when(F.coalesce(F.col("surely_fits"), F.lit(True)), F.lit(ACCEPTED))
                      .otherwise(F.lit(UNDECIDED)))
-        status = (status.join(verdicts, "seq", "left")
-                  .select("seq", new_state.alias("state")).checkpoint())
+        status = materialize(status.join(verdicts, "seq", "left")
+                             .select("seq", new_state.alias("state")), "decisions")
         if status.where(F.col("state") == UNDECIDED).isEmpty():
             break
+    log.info("settled competing requests in %d rounds", rounds)
     return status.select("seq", (F.col("state") == ACCEPTED).alias("accepted"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tirelake.operators.arrival import consumed_before, settle_in_arrival_order
 from tirelake.operators.carts import renewed_expiry
 from tirelake.operators.changes import max_id, with_new_ids
+from tirelake.session import materialize
 
 CART_COLUMNS = ["id", "customer_id", "product_id", "quantity", "unit_price", "expires_at"]
 
@@ -42,7 +43,7 @@ def add_to_carts(cart_items: DataFrame, products: DataFrame, cart_adds: DataFram
              .when(~F.coalesce(F.col("active"), F.lit(False)), F.lit("unavailable"))
              .when(F.coalesce(F.col("stock"), F.lit(0)) < F.col("qty"),
                    F.lit("insufficient_stock")))
-    base = base.withColumn("fixed_reason", fixed)
+    base = materialize(base.withColumn("fixed_reason", fixed), "cart-adds")
     claims = base.select(
         "seq", F.concat_ws(":", F.col("customer_id").cast("string"),
                            F.col("product_id").cast("string")).alias("resource"),

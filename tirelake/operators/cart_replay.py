@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tirelake.operators.cart_changes import CART_COLUMNS
 from tirelake.operators.changes import max_id, with_new_ids
+from tirelake.session import materialize
 
 _TTL = timedelta(minutes=30)
 
@@ -242,8 +243,8 @@ def replay_cart_requests(cart_items: DataFrame, products: DataFrame,
     folded = (events.repartition("customer_id", "product_id")
               .sortWithinPartitions("customer_id", "product_id", order, "seq",
                                     F.coalesce("pos", F.lit(0)))
-              .mapInPandas(fold_sorted_events, FOLD_SCHEMA)
-              .checkpoint())
+              .mapInPandas(fold_sorted_events, FOLD_SCHEMA))
+    folded = materialize(folded, "cart-replay")
     outcomes = (folded.where(F.col("row_type") == "outcome")
                 .select("seq", "kind", "accepted", "reason")
                 .unionByName(unmatched.select(

@@ -9,12 +9,16 @@ Customer updates may both take and free an email, which
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tirelake.functions.ordering import global_position
 from tirelake.operators.arrival import settle_in_arrival_order
-from tirelake.session import checkpoint_root
+from tirelake.session import checkpoint_root, materialize
+
+log = logging.getLogger(__name__)
 
 PRODUCT_UPDATE_COLUMNS = ["brand", "model", "width", "profile", "rim", "load_index",
                           "speed_index", "tread", "cost", "price", "stock", "fuel_grade",
@@ -192,19 +196,40 @@ def settle_customer_identities(customers: DataFrame, requests: DataFrame) -> Dat
     reqs = requests.select(
         "seq", "is_insert", "email", "cpf",
         F.when(F.col("is_insert"), F.concat(F.lit("n"), F.col("seq").cast("string")))
-        .otherwise(F.col("who").cast("string")).alias("who")).checkpoint()
+        .otherwise(F.col("who").cast("string")).alias("who"))
+    reqs = materialize(reqs, "identity-requests")
     stored = customers.select(F.col("id").cast("string").alias("who"), "email", "cpf",
                               F.lit(-1).cast("bigint").alias("since"))
-    state = reqs.select("seq", F.lit("U").alias("state")).checkpoint()
-    while True:
+    # A request whose email and CPF nobody else ever holds or asks for cannot be
+    # refused or delayed: settle it before the rounds.
+    email_users = (stored.select("who", "email").unionByName(reqs.select("who", "email"))
+                   .where(F.col("email").isNotNull()).groupBy("email")
+                   .agg(F.count_distinct("who").alias("_email_users")))
+    cpf_users = (stored.select("who", "cpf")
+                 .unionByName(reqs.where(F.col("is_insert")).select("who", "cpf"))
+                 .where(F.col("cpf").isNotNull()).groupBy("cpf")
+                 .agg(F.count_distinct("who").alias("_cpf_users")))
+    alone = (F.coalesce(F.col("_email_users"), F.lit(0)) <= 1) & (
+        ~F.col("is_insert") | (F.coalesce(F.col("_cpf_users"), F.lit(0)) <= 1))
+    state = materialize(
+        reqs.join(email_users, "email", "left").join(cpf_users, "cpf", "left")
+        .select("seq", F.when(alone, F.lit("A")).otherwise(F.lit("U")).alias("state")),
+        "identity-decisions")
+    rounds = 0
+    while not state.where(F.col("state") == "U").isEmpty():
+        rounds += 1
         cur = reqs.join(state, "seq")
         accepted = cur.where(F.col("state") == "A")
         undecided = cur.where(F.col("state") == "U")
+        wanted_emails = undecided.select("email").where(F.col("email").isNotNull()).distinct()
+        wanted_cpfs = (undecided.where(F.col("is_insert")).select("cpf")
+                       .where(F.col("cpf").isNotNull()).distinct())
         events = stored.unionByName(accepted.select("who", "email", "cpf",
                                                     F.col("seq").alias("since")))
-        holdings = events.withColumn("until", F.lead("since").over(
+        holdings = (events.withColumn("until", F.lead("since").over(
             Window.partitionBy("who").orderBy("since")))
-        cpf_held = (events.where(F.col("cpf").isNotNull())
+            .join(wanted_emails, "email", "left_semi"))
+        cpf_held = (events.where(F.col("cpf").isNotNull()).join(wanted_cpfs, "cpf", "left_semi")
                     .groupBy("cpf").agg(F.min("since").alias("cpf_since")))
         first_open_email = undecided.where(F.col("email").isNotNull()).groupBy("email").agg(
             F.min("seq").alias("email_open"))
@@ -239,10 +264,10 @@ def settle_customer_identities(customers: DataFrame, requests: DataFrame) -> Dat
                                                      F.lit(False))))
         decided = verdict.select("seq", F.when(blocked, F.lit("U")).when(taken, F.lit("R"))
                                  .otherwise(F.lit("A")).alias("_new"))
-        state = (state.join(decided, "seq", "left")
-                 .select("seq", F.coalesce("_new", "state").alias("state")).checkpoint())
-        if state.where(F.col("state") == "U").isEmpty():
-            break
+        state = materialize(state.join(decided, "seq", "left")
+                            .select("seq", F.coalesce("_new", "state").alias("state")),
+                            "identity-decisions")
+    log.info("settled email changes in %d rounds", rounds)
     return state.select("seq", (F.col("state") == "A").alias("accepted"))
 
 

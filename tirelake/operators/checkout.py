@@ -19,6 +19,7 @@ from tirelake.functions.ordering import global_position
 from tirelake.functions.status import CHECKOUT_STATUS
 from tirelake.operators.arrival import consumed_before, fits, settle_in_arrival_order
 from tirelake.operators.pricing import checkout_pricing, payment_reason, sellable_lines
+from tirelake.session import materialize
 
 # Need given to a line of unknown quantity: it never fails a stock check.
 _NEVER_SHORT = -(1 << 62)
@@ -85,6 +86,9 @@ def checkout_decisions(checkouts: DataFrame, cart_items: DataFrame, products: Da
     :func:`checkout_apply`, the facts each accepted request was decided on.
     """
     facts, lines, claims = checkout_facts(checkouts, cart_items, products, coupons)
+    # Both are read several times below: materialize them once in the checkpoint folder.
+    facts = materialize(facts, "checkout-facts")
+    claims = materialize(claims, "checkout-claims")
     fixed_ok = (F.col("pre_reason").isNull() & ~F.col("cart_empty")
                 & F.coalesce(F.col("coupons_ok"), F.lit(False))
                 & (F.coalesce(F.size("cards"), F.lit(0)) <= 2) & F.col("pay_reason").isNull())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tirelake.functions.money import MONEY_SUM
 from tirelake.operators.arrival import settle_in_arrival_order
 from tirelake.operators.changes import max_id, with_new_ids
-from tirelake.session import checkpoint_root
+from tirelake.session import checkpoint_root, materialize
 
 
 def exchangeable_lines(order_items: DataFrame, exchanges: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def assign_voucher_codes(vouchers: DataFrame, coupons: DataFrame, secret: str) -
     state = vouchers.withColumn("attempt", F.lit(0)).withColumn(
         "code", _voucher_code(secret, F.col("id"), F.col("attempt")))
     while True:
-        state = state.checkpoint()
+        state = materialize(state, "voucher-codes")
         clash_stored = state.join(taken, F.col("code") == F.col("_code"), "left_semi") \
             .select("id", F.lit(True).alias("_clash"))
         clash_new = (state.withColumn("_rank", F.row_number().over(
@@ -131,6 +131,7 @@ def process_exchanges(exchange_requests: DataFrame, orders: DataFrame, order_ite
              .select("seq", "order_id", "pos", F.col("item.product_id").alias("product_id"),
                      F.col("item.quantity").alias("quantity"))
              .join(paid_prices(order_items), ["order_id", "product_id"], "left"))
+    items = materialize(items, "exchange-items")
     item_ok = (F.col("line_id").isNotNull() & F.col("quantity").isNotNull()
                & (F.col("quantity") >= 1) & (F.col("quantity") <= F.col("bought")))
     per_req = items.groupBy("seq").agg(
@@ -154,7 +155,7 @@ def process_exchanges(exchange_requests: DataFrame, orders: DataFrame, order_ite
              .when(n_items == 0, F.lit("no_items"))
              .when(F.col("repeated"), F.lit("repeated_item"))
              .when(~F.coalesce(F.col("quantities_ok"), F.lit(False)), F.lit("bad_quantity")))
-    base = base.withColumn("fixed_reason", fixed)
+    base = materialize(base.withColumn("fixed_reason", fixed), "exchange-requests")
     candidates = base.where(F.col("fixed_reason").isNull()).select("seq")
     decided = settle_in_arrival_order(claims.join(candidates, "seq", "left_semi"), candidates)
     accepted = F.coalesce(F.col("accepted"), F.lit(False)) & F.col("fixed_reason").isNull()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tirelake.operators import changes, checkout, profiles
 from tirelake.operators.cart_replay import replay_cart_requests
+from tirelake.session import materialize
 from tirelake.sources.requests import request_log, typed_requests
 from tirelake.sources.tables import ShopTables, write_tables
 
@@ -104,8 +105,8 @@ def checkout_batch(spark: SparkSession, data_dir: str, day: date | None = None,
     requests = typed_requests(request_log(spark, data_dir), "checkout")
     if day is not None:
         requests = requests.where(F.to_date("ts") == F.lit(day))
-    decisions = checkout.checkout_decisions(requests, t.cart_items, t.products,
-                                            t.coupons).checkpoint()
+    decisions = materialize(checkout.checkout_decisions(requests, t.cart_items, t.products,
+                                                        t.coupons), "checkout-decisions")
     tables = checkout.checkout_apply(spark, decisions, t.cart_items, t.products, t.coupons,
                                      t.shop_orders, t.order_items, t.payments)
     if out_dir is not None:

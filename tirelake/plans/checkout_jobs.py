@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tirelake.operators import checkout as ops
 from tirelake.sources.requests import request_log, typed_requests
+from tirelake.session import materialize
 from tirelake.sources.tables import ShopTables, write_tables
 
 
@@ -24,7 +25,7 @@ def checkout_apply(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Receipts of accepted checkouts; with ``out_dir``, writes every changed table
     there together (orders, lines, payments, products, coupons, carts), or none."""
     t = ShopTables(spark, data_dir)
-    decisions = _decide(spark, data_dir).checkpoint()
+    decisions = materialize(_decide(spark, data_dir), "checkout-decisions")
     tables = ops.checkout_apply(spark, decisions, t.cart_items, t.products, t.coupons,
                                 t.shop_orders, t.order_items, t.payments)
     if out_dir is not None:

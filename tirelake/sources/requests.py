@@ -61,13 +61,16 @@ def request_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_requests(log: DataFrame, kinds: Iterable[str] | None = None) -> DataFrame:
-    """One row per ``seq`` (copies are identical), optionally of some kinds only.
+    """One row per ``seq``, optionally of some kinds only.
 
-    The kind filter sits below the de-duplication so it reaches the scan.
+    Copies of a request are identical rows, so whole-row ``distinct`` removes
+    them with a hash aggregate (``dropDuplicates`` on ``seq`` alone would keep
+    the other columns through a sort-based ``first`` aggregate).  The kind
+    filter sits below it so it reaches the scan.
     """
     if kinds is not None:
         log = log.where(F.col("kind").isin(list(kinds)))
-    return log.dropDuplicates(["seq"])
+    return log.distinct()
 
 
 def _body_schema(kind: str) -> StructType:

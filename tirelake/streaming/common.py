@@ -40,7 +40,7 @@ def drop_redeliveries(stream: DataFrame,
     ``horizon`` seq numbers past them.  A batch frame is simply de-duplicated.
     """
     if not stream.isStreaming:
-        return stream.dropDuplicates(["seq"])
+        return stream.distinct()
     return (stream.withColumn("_arrival", F.timestamp_seconds(F.col("seq")))
             .withWatermark("_arrival", f"{int(horizon)} seconds")
             .dropDuplicatesWithinWatermark(["seq"]))
