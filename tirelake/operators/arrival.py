@@ -79,6 +79,10 @@ def settle_in_arrival_order(claims: DataFrame, requests: DataFrame | None = None
                      .when(F.coalesce(F.col("surely_fails"), F.lit(False)), F.lit(REFUSED))
                      .when(F.coalesce(F.col("surely_fits"), F.lit(True)), F.lit(ACCEPTED))
                      .otherwise(F.lit(UNDECIDED)))
+        if verdicts.where(F.coalesce(F.col("surely_fails"), F.lit(False))
+                          | F.coalesce(F.col("surely_fits"), F.lit(True))).isEmpty():
+            raise RuntimeError("arrival-order settlement made no progress; the earliest "
+                               "undecided request should always be decidable")
         status = materialize(status.join(verdicts, "seq", "left")
                              .select("seq", new_state.alias("state")), "decisions")
         if status.where(F.col("state") == UNDECIDED).isEmpty():

@@ -2,12 +2,13 @@
 
 Adds, quantity sets, line removals, whole-cart clears, cart views (which
 purge expired lines) and guest-cart merges interleave, and each depends on
-the line as the previous requests left it, so the rule is a fold.  The fold
-is local to one (customer, product) line: a clear or a view of a customer is
-copied to each of that customer's products, and a set or removal goes to the
-product of the stored line it names.  Spark shuffles the events by (customer,
-product), sorts each partition by pair and ``seq``, and ``mapInPandas`` folds
-the sorted events in one pass, holding the state of a single pair at a time.
+the line as the previous requests left it, so the rule is a fold over each
+customer's requests.  Spark shuffles the events by customer, sorts each
+partition by customer and ``seq``, and ``mapInPandas`` folds the sorted events
+in one pass, holding one customer's cart (at most one line per product) at a
+time.  A clear or a view touches the customer's whole cart in place, so no
+request is copied per product, and a very busy customer streams through one
+task in constant memory.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ _TTL = timedelta(minutes=30)
 EVENT_TYPES = {"customer_id": "bigint", "product_id": "bigint", "seq": "bigint", "pos": "int",
                "ts": "timestamp", "kind": "string", "qty": "bigint", "price": "decimal(12,2)",
                "line_id": "bigint", "active": "boolean", "stock": "int",
-               "current_price": "decimal(12,2)", "known": "boolean", "expires_at": "timestamp"}
+               "current_price": "decimal(12,2)", "known": "boolean", "expires_at": "timestamp",
+               "parsed": "boolean"}
 EVENT_COLUMNS = list(EVENT_TYPES)
 
 FOLD_SCHEMA = ("row_type string, seq bigint, kind string, accepted boolean, reason string, "
@@ -143,6 +145,55 @@ class _PairFold:
         return rows
 
 
+class CustomerCart:
+    """One customer's cart: a line state per product, fed events in seq order."""
+
+    def __init__(self, customer):
+        self.customer = customer
+        self.folds: dict = {}
+        self.out: list = []
+        self.noted: set = set()
+
+    def fold(self, product) -> _PairFold:
+        if product not in self.folds:
+            self.folds[product] = _PairFold(self.customer, product)
+        return self.folds[product]
+
+    def _once(self, e, accepted: bool, reason=None) -> None:
+        if e.seq not in self.noted:
+            self.noted.add(e.seq)
+            self.out.append({"row_type": "outcome", "seq": _int(e.seq), "kind": e.kind,
+                             "accepted": accepted, "reason": reason})
+
+    def feed(self, e) -> None:
+        kind = e.kind
+        product = None if pd.isna(e.product_id) else int(e.product_id)
+        if kind in ("cart_clear", "cart_view"):
+            for fold in self.folds.values():
+                fold.feed(e)
+            self._once(e, True)
+        elif kind in ("cart_set", "cart_remove") and product is None:
+            bad = kind == "cart_set" and (pd.isna(e.qty) or int(e.qty) < 1)
+            self._once(e, False, "bad_quantity" if bad else "not_found")
+        elif kind == "guest_merge":
+            if not _true(e.parsed):
+                self._once(e, False, "malformed")
+                return
+            self._once(e, True)
+            if product is not None:
+                self.fold(product).feed(e)
+        else:
+            self.fold(product).feed(e)
+
+    def finish(self) -> list:
+        rows = self.out
+        for fold in self.folds.values():
+            rows.extend(fold.finish())
+            fold.out = []
+        self.out = []
+        return rows
+
+
 _FOLD_COLUMNS = [f.split()[0] for f in FOLD_SCHEMA.split(", ")]
 
 
@@ -157,38 +208,38 @@ def _frame(rows: list) -> pd.DataFrame:
 
 
 def fold_sorted_events(batches):
-    """Fold a partition's events, sorted by (customer, product, order, seq, pos).
+    """Fold a partition's events, sorted by (customer, stored first, seq, pos).
 
-    Pairs never straddle partitions, so the state is one pair at a time and
-    memory stays flat however many events a pair has.
+    A customer never straddles partitions, so the state is one cart at a time.
     """
-    state = None
+    cart = None
     rows: list = []
     for batch in batches:
         for e in batch.itertuples(index=False):
-            pair = (_int(e.customer_id), _int(e.product_id))
-            if state is None or (state.customer, state.product) != pair:
-                if state is not None:
-                    rows.extend(state.finish())
-                state = _PairFold(*pair)
-            state.feed(e)
+            customer = _int(e.customer_id)
+            if cart is None or cart.customer != customer:
+                if cart is not None:
+                    rows.extend(cart.finish())
+                cart = CustomerCart(customer)
+            cart.feed(e)
         if len(rows) >= 10_000:
             yield _frame(rows)
             rows = []
-    if state is not None:
-        rows.extend(state.finish())
+    if cart is not None:
+        rows.extend(cart.finish())
     if rows:
         yield _frame(rows)
 
 
 def _events(cart_items: DataFrame, products: DataFrame, requests: dict[str, DataFrame]):
-    """All cart events keyed by (customer, product), plus requests that name no line."""
+    """All logged-in cart requests and stored lines as events keyed by customer."""
     prod = products.select(F.col("id").alias("product_id"), "active", "stock",
                            F.col("price").alias("current_price"),
                            F.lit(True).alias("known"))
     line_owner = cart_items.select(F.col("id").alias("cart_item_id"),
                                    F.col("customer_id").alias("_owner"),
                                    F.col("product_id").alias("_line_product"))
+
     def shape(df: DataFrame, **cols) -> DataFrame:
         base = {c: F.lit(None) for c in EVENT_COLUMNS}
         base.update(cols)
@@ -204,29 +255,25 @@ def _events(cart_items: DataFrame, products: DataFrame, requests: dict[str, Data
     by_line = (requests["cart_set"].unionByName(requests["cart_remove"])
                .where(F.col("customer_id").isNotNull())
                .join(line_owner, "cart_item_id", "left"))
-    named = by_line.where(F.col("_owner") == F.col("customer_id"))
-    unmatched = by_line.where(F.col("_owner").isNull()
-                              | (F.col("_owner") != F.col("customer_id")))
-    line_events = shape(named, customer_id="customer_id", product_id="_line_product",
+    line_events = shape(by_line, customer_id="customer_id",
+                        product_id=F.when(F.col("_owner") == F.col("customer_id"),
+                                          F.col("_line_product")),
                         seq="seq", ts="ts", kind="kind", qty="quantity", line_id="cart_item_id")
-    merges = (requests["guest_merge"].where(F.col("parsed") & F.col("customer_id").isNotNull())
-              .select("seq", "ts", "customer_id",
-                      F.posexplode(F.coalesce("items", F.array())).alias("pos", "i")))
+    whole_cart = shape(requests["cart_clear"].unionByName(requests["cart_view"])
+                       .where(F.col("customer_id").isNotNull()),
+                       customer_id="customer_id", seq="seq", ts="ts", kind="kind")
+    merges = (requests["guest_merge"].where(F.col("customer_id").isNotNull())
+              .select("seq", "ts", "customer_id", "parsed",
+                      F.posexplode_outer("items").alias("pos", "i")))
     merge_events = shape(merges, customer_id="customer_id", product_id=F.col("i.product_id"),
                          seq="seq", pos="pos", ts="ts", kind=F.lit("guest_merge"),
-                         qty=F.col("i.quantity"), price=F.col("i.unit_price"))
-    keyed = stored.unionByName(adds).unionByName(line_events).unionByName(merge_events)
-    pairs = keyed.select("customer_id", "product_id").where(
-        F.col("product_id").isNotNull()).distinct()
-    whole_cart = (requests["cart_clear"].unionByName(requests["cart_view"])
-                  .where(F.col("customer_id").isNotNull()).select("seq", "ts", "customer_id",
-                                                                  "kind"))
-    fanned = shape(whole_cart.join(pairs, "customer_id", "inner"), customer_id="customer_id",
-                   product_id="product_id", seq="seq", ts="ts", kind="kind")
-    events = (keyed.unionByName(fanned)
+                         qty=F.col("i.quantity"), price=F.col("i.unit_price"),
+                         parsed="parsed")
+    events = (stored.unionByName(adds).unionByName(line_events).unionByName(whole_cart)
+              .unionByName(merge_events)
               .drop("active", "stock", "current_price", "known")
               .join(prod, "product_id", "left"))
-    return events, unmatched.select("seq", "kind", "quantity"), whole_cart
+    return events
 
 
 def replay_cart_requests(cart_items: DataFrame, products: DataFrame,
@@ -238,27 +285,14 @@ def replay_cart_requests(cart_items: DataFrame, products: DataFrame,
     new_cart_items)``; outcomes hold seq, kind, accepted, reason for every
     request (clears, views and merges are always accepted).
     """
-    events, unmatched, whole_cart = _events(cart_items, products, requests)
+    events = _events(cart_items, products, requests)
     order = F.when(F.col("kind") == "stored", F.lit(0)).otherwise(F.lit(1))
-    folded = (events.repartition("customer_id", "product_id")
-              .sortWithinPartitions("customer_id", "product_id", order, "seq",
-                                    F.coalesce("pos", F.lit(0)))
+    folded = (events.repartition("customer_id")
+              .sortWithinPartitions("customer_id", order, "seq", F.coalesce("pos", F.lit(0)))
               .mapInPandas(fold_sorted_events, FOLD_SCHEMA))
     folded = materialize(folded, "cart-replay")
     outcomes = (folded.where(F.col("row_type") == "outcome")
-                .select("seq", "kind", "accepted", "reason")
-                .unionByName(unmatched.select(
-                    "seq", "kind", F.lit(False).alias("accepted"),
-                    F.when((F.col("kind") == "cart_set")
-                           & (F.col("quantity").isNull() | (F.col("quantity") < 1)),
-                           F.lit("bad_quantity")).otherwise(F.lit("not_found"))
-                    .alias("reason")))
-                .unionByName(whole_cart.select("seq", "kind", F.lit(True).alias("accepted"),
-                                               F.lit(None).cast("string").alias("reason")))
-                .unionByName(requests["guest_merge"].where(F.col("customer_id").isNotNull())
-                             .select("seq", "kind", F.col("parsed").alias("accepted"),
-                                     F.when(~F.col("parsed"), F.lit("malformed"))
-                                     .alias("reason"))))
+                .select("seq", "kind", "accepted", "reason"))
     lines = folded.where(F.col("row_type") == "line")
     kept = lines.where(F.col("line_id").isNotNull()).select(
         F.col("line_id").alias("id"), "customer_id", "product_id",

@@ -264,6 +264,9 @@ def settle_customer_identities(customers: DataFrame, requests: DataFrame) -> Dat
                                                      F.lit(False))))
         decided = verdict.select("seq", F.when(blocked, F.lit("U")).when(taken, F.lit("R"))
                                  .otherwise(F.lit("A")).alias("_new"))
+        if decided.where(F.col("_new") != "U").isEmpty():
+            raise RuntimeError("email settlement made no progress; the earliest undecided "
+                               "request should always be decidable")
         state = materialize(state.join(decided, "seq", "left")
                             .select("seq", F.coalesce("_new", "state").alias("state")),
                             "identity-decisions")

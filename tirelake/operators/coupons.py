@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def strip_blanks(c: Column) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+from tirelake.functions.text import strip_blanks
 
 
 def qualifying(claims: DataFrame, coupons: DataFrame, code_col: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tirelake.functions.cpf import cpf_digits, cpf_mask, cpf_status
 from tirelake.functions.ordering import global_position, partition_position
+from tirelake.functions.text import strip_blanks
 
 
 def full_name(first: Column, last: Column) -> Column:
@@ -112,15 +113,15 @@ def signup_screening(signups: DataFrame) -> DataFrame:
     is checked.  ``signups`` is the typed ``customer_change`` table restricted
     to inserts (malformed ones included).
     """
-    first = F.trim(F.col("first_name"))
-    last = F.trim(F.col("last_name"))
-    email = F.trim(F.col("email"))
+    first = strip_blanks(F.col("first_name"))
+    last = strip_blanks(F.col("last_name"))
+    email = strip_blanks(F.col("email"))
 
     def empty(c: Column) -> Column:
         return c.isNull() | (c == "")
 
     reason = (F.when(~F.col("parsed"), F.lit("malformed"))
-              .when(empty(first) | empty(last) | empty(F.trim(F.col("cpf"))) | empty(email),
+              .when(empty(first) | empty(last) | empty(strip_blanks(F.col("cpf"))) | empty(email),
                     F.lit("missing_field"))
               .when(cpf_status(cpf_digits(F.col("cpf"))) != "valid", F.lit("invalid_cpf")))
     return signups.select("seq", reason.isNull().alias("accepted"), reason.alias("reason"),

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tirelake.operators.cart_replay import FOLD_SCHEMA, _frame, _PairFold, naive_utc
+from tirelake.operators.cart_replay import (FOLD_SCHEMA, CustomerCart, _frame, _PairFold,
+                                             naive_utc)
 from tirelake.sources.requests import parse_body
 from tirelake.streaming.common import (DEFAULT_REDELIVERY_HORIZON, drop_redeliveries,
                                        folder_sink, read_sink, request_stream, run_available)
@@ -98,43 +99,22 @@ def fold_customer(key, batches, state):
     events = pd.concat(list(batches), ignore_index=True)
     events = events.assign(_p=events["pos"].fillna(0)).sort_values(["seq", "_p"],
                                                                   kind="stable")
+    cart = CustomerCart(customer)
     if state.exists:
-        folds = _load(state.get[0], customer)
+        cart.folds = _load(state.get[0], customer)
     else:
-        folds = {}
         seeds = events["stored_lines"].iloc[0]
         for line in (seeds if seeds is not None else []):
             line = line.asDict() if hasattr(line, "asDict") else dict(line)
-            fold = folds.setdefault(int(line["product_id"]),
-                                    _PairFold(customer, int(line["product_id"])))
-            fold.feed(SimpleNamespace(kind="stored", line_id=line["id"], qty=line["quantity"],
-                                      price=line["unit_price"],
-                                      expires_at=naive_utc(line["expires_at"])))
-    rows = []
-    done = set()
+            cart.fold(int(line["product_id"])).feed(SimpleNamespace(
+                kind="stored", line_id=line["id"], qty=line["quantity"],
+                price=line["unit_price"], expires_at=naive_utc(line["expires_at"])))
     for e in events.itertuples(index=False):
-        if e.kind in ("cart_clear", "cart_view"):
-            for fold in folds.values():
-                fold.feed(e)
-        elif e.kind in ("cart_set", "cart_remove") and pd.isna(e.product_id):
-            bad = e.kind == "cart_set" and (pd.isna(e.qty) or int(e.qty) < 1)
-            rows.append({"row_type": "outcome", "seq": int(e.seq), "kind": e.kind,
-                         "accepted": False, "reason": "bad_quantity" if bad else "not_found"})
-            continue
-        elif not pd.isna(e.product_id):
-            product = int(e.product_id)
-            folds.setdefault(product, _PairFold(customer, product)).feed(e)
-        if e.kind in ("cart_clear", "cart_view", "guest_merge") and e.seq not in done:
-            done.add(e.seq)
-            ok = e.kind != "guest_merge" or bool(e.parsed)
-            rows.append({"row_type": "outcome", "seq": int(e.seq), "kind": e.kind,
-                         "accepted": ok, "reason": None if ok else "malformed"})
-    for fold in folds.values():
-        rows.extend(fold.finish())
-        fold.out = []
+        cart.feed(e)
+    rows = cart.finish()
     rows.append({"row_type": "cart", "customer_id": customer})
     # An emptied cart keeps a (small) state so the stored lines are never seeded again.
-    state.update((_dump({p: f for p, f in folds.items() if f.lines}),))
+    state.update((_dump({p: f for p, f in cart.folds.items() if f.lines}),))
     yield _frame(rows)
 
 
