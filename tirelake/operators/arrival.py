@@ -61,7 +61,8 @@ def settle_in_arrival_order(claims: DataFrame, requests: DataFrame | None = None
         seqs = seqs.unionByName(requests.select("seq")).distinct()
     status = materialize(seqs.withColumn("state", F.lit(UNDECIDED)), "decisions")
     rounds = 0
-    while True:
+    remaining = status.where(F.col("state") == UNDECIDED).count()
+    while remaining:
         rounds += 1
         open_claims = claims.join(status.where(F.col("state") != REFUSED), "seq", "inner")
         state = F.col("state")
@@ -79,14 +80,13 @@ def settle_in_arrival_order(claims: DataFrame, requests: DataFrame | None = None
                      .when(F.coalesce(F.col("surely_fails"), F.lit(False)), F.lit(REFUSED))
                      .when(F.coalesce(F.col("surely_fits"), F.lit(True)), F.lit(ACCEPTED))
                      .otherwise(F.lit(UNDECIDED)))
-        if verdicts.where(F.coalesce(F.col("surely_fails"), F.lit(False))
-                          | F.coalesce(F.col("surely_fits"), F.lit(True))).isEmpty():
-            raise RuntimeError("arrival-order settlement made no progress; the earliest "
-                               "undecided request should always be decidable")
         status = materialize(status.join(verdicts, "seq", "left")
                              .select("seq", new_state.alias("state")), "decisions")
-        if status.where(F.col("state") == UNDECIDED).isEmpty():
-            break
+        left = status.where(F.col("state") == UNDECIDED).count()
+        if left >= remaining:
+            raise RuntimeError("arrival-order settlement made no progress; the earliest "
+                               "undecided request should always be decidable")
+        remaining = left
     log.info("settled competing requests in %d rounds", rounds)
     return status.select("seq", (F.col("state") == ACCEPTED).alias("accepted"))
 

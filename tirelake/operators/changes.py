@@ -216,7 +216,8 @@ def settle_customer_identities(customers: DataFrame, requests: DataFrame) -> Dat
         .select("seq", F.when(alone, F.lit("A")).otherwise(F.lit("U")).alias("state")),
         "identity-decisions")
     rounds = 0
-    while not state.where(F.col("state") == "U").isEmpty():
+    remaining = state.where(F.col("state") == "U").count()
+    while remaining:
         rounds += 1
         cur = reqs.join(state, "seq")
         accepted = cur.where(F.col("state") == "A")
@@ -264,12 +265,14 @@ def settle_customer_identities(customers: DataFrame, requests: DataFrame) -> Dat
                                                      F.lit(False))))
         decided = verdict.select("seq", F.when(blocked, F.lit("U")).when(taken, F.lit("R"))
                                  .otherwise(F.lit("A")).alias("_new"))
-        if decided.where(F.col("_new") != "U").isEmpty():
-            raise RuntimeError("email settlement made no progress; the earliest undecided "
-                               "request should always be decidable")
         state = materialize(state.join(decided, "seq", "left")
                             .select("seq", F.coalesce("_new", "state").alias("state")),
                             "identity-decisions")
+        left = state.where(F.col("state") == "U").count()
+        if left >= remaining:
+            raise RuntimeError("email settlement made no progress; the earliest undecided "
+                               "request should always be decidable")
+        remaining = left
     log.info("settled email changes in %d rounds", rounds)
     return state.select("seq", (F.col("state") == "A").alias("accepted"))
 
