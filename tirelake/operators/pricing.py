@@ -111,7 +111,8 @@ def payment_validation(checkouts: DataFrame, pricing: DataFrame) -> DataFrame:
     reqs = checkouts.where(F.col("parsed") & F.col("customer_id").isNotNull())
     joined = reqs.select("seq", "cards").join(pricing.select("seq", "total"), "seq", "inner")
     reason = payment_reason(F.col("cards"), F.col("total"))
-    card_sum = F.when(~F.exists(F.col("cards"), lambda c: c["amount"].isNull()),
+    card_sum = F.when(~F.coalesce(F.exists(F.col("cards"), lambda c: c["amount"].isNull()),
+                                  F.lit(False)),
                       F.aggregate(F.coalesce(F.col("cards"), F.array()),
                                   F.lit(0).cast(MONEY_SUM),
                                   lambda acc, c: (acc + c["amount"]).cast(MONEY_SUM)))
