@@ -44,6 +44,7 @@ CASES = {
     "payment_reconciliation_audit": (report_jobs.payment_reconciliation_audit,
                                      reports.PAYMENT_RECONCILIATION_AUDIT_SQL),
     "exchangeable_lines": (report_jobs.exchangeable_lines, exchanges.EXCHANGEABLE_LINES_SQL),
+    "best_sellers": (report_jobs.best_sellers, reports.BEST_SELLERS_SQL),
     "stock_ledger": (catalog_jobs.stock_ledger, stock.STOCK_LEDGER_SQL),
     "adjust_stock": (catalog_jobs.adjust_stock, stock.ADJUST_STOCK_SQL),
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tirelake.functions.money import MONEY_SUM
@@ -130,3 +130,35 @@ SELECT o.id AS order_id, o.total, p.paid, CAST(COALESCE(p.payments, 0) AS BIGINT
 FROM shop_orders o LEFT JOIN p ON p.order_id = o.id
 WHERE p.paid IS NULL OR abs(p.paid - o.total) > 0.01
 """
+
+
+def best_sellers(order_items: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products with the most units sold (a top-k report by design).
+
+    Units and revenue are summed per product with map-side partial aggregation
+    before the small top-k is taken; ties go to the lower product id.
+    """
+    sold = order_items.groupBy("product_id").agg(
+        F.sum(F.coalesce(F.col("quantity"), F.lit(0))).cast("bigint").alias("units"),
+        F.sum(line_value(F.col("quantity"), F.col("unit_price"))).cast(MONEY_SUM)
+        .alias("revenue"),
+        F.count_distinct("order_id").alias("orders"))
+    top = (sold.join(products.select(F.col("id").alias("product_id"), "brand", "model"),
+                     "product_id", "left")
+           .orderBy(F.col("units").desc(), F.col("product_id")).limit(k))
+    rank = Window.orderBy(F.col("units").desc(), F.col("product_id"))
+    return top.select(F.row_number().over(rank).alias("position"), "product_id", "brand",
+                      "model", "units", "revenue", "orders")
+
+
+BEST_SELLERS_SQL = """
+WITH s AS (SELECT product_id, CAST(sum(COALESCE(quantity, 0)) AS BIGINT) AS units,
+                  CAST(sum(COALESCE(quantity * unit_price, 0)) AS DECIMAL(18,2)) AS revenue,
+                  CAST(count(DISTINCT order_id) AS BIGINT) AS orders
+           FROM order_items GROUP BY product_id)
+SELECT CAST(row_number() OVER (ORDER BY s.units DESC, s.product_id) AS INTEGER) AS position,
+       s.product_id, p.brand, p.model, s.units, s.revenue, s.orders
+FROM s LEFT JOIN products p ON p.id = s.product_id
+ORDER BY s.units DESC, s.product_id
+LIMIT 10
+"""

@@ -53,3 +53,9 @@ def exchange_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exchange_values(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs = typed_requests(request_log(spark, data_dir), "exchange")
     return exch.exchange_values(reqs, ShopTables(spark, data_dir).order_items)
+
+
+def best_sellers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Top-k products by units sold, with revenue and number of orders."""
+    t = ShopTables(spark, data_dir)
+    return ops.best_sellers(t.order_items, t.products, k)
