@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from tests import serial_model as model
+from tirelake.operators import changes
 from tirelake.operators.cart_replay import replay_cart_requests
 from tirelake.plans import batch_jobs, change_jobs
 from tirelake.sources.requests import request_log, typed_requests
@@ -18,7 +19,10 @@ def test_add_to_carts_matches_serial_model(spark, medium_dir):
 
 
 def test_sign_ups_and_updates_match_serial_model(spark, medium_dir):
-    out = batch_jobs.customer_account_batch(spark, medium_dir).collect()
+    outcomes, _ = changes.customer_account_batch(
+        ShopTables(spark, medium_dir).customers,
+        typed_requests(request_log(spark, medium_dir), "customer_change"))
+    out = outcomes.collect()
     got = {r.seq: ("accepted" if r.accepted and r.op == "insert" else
                    "updated" if r.accepted else r.reason)
            for r in out if r.op in ("insert", "update") or r.reason == "malformed"}

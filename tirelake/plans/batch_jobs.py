@@ -22,26 +22,34 @@ CART_KINDS = ("cart_add", "cart_set", "cart_remove", "cart_clear", "cart_view",
 
 def catalog_change_batch(spark: SparkSession, data_dir: str,
                          out_dir: str | None = None) -> DataFrame:
-    """Product inserts, updates and activations in arrival order; writes the new catalog."""
+    """The catalog after product inserts, updates and activations in arrival order.
+
+    With ``out_dir``, writes the new products table and the per-request
+    outcomes (seq, op, accepted, reason) there together.
+    """
     outcomes, new_products = changes.catalog_change_batch(
         ShopTables(spark, data_dir).products,
         typed_requests(request_log(spark, data_dir), "product_change"))
     if out_dir is not None:
         write_tables(spark, {"products": new_products, "product_change_outcomes": outcomes},
                      out_dir)
-    return outcomes
+    return new_products
 
 
 def customer_account_batch(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
-    """Sign-ups, profile updates and activations in arrival order; writes new customers."""
+    """The customers table after sign-ups, profile updates and activations in arrival order.
+
+    With ``out_dir``, writes the new customers table and the per-request
+    outcomes (seq, op, accepted, reason) there together.
+    """
     outcomes, new_customers = changes.customer_account_batch(
         ShopTables(spark, data_dir).customers,
         typed_requests(request_log(spark, data_dir), "customer_change"))
     if out_dir is not None:
         write_tables(spark, {"customers": new_customers, "customer_change_outcomes": outcomes},
                      out_dir)
-    return outcomes
+    return new_customers
 
 
 def customer_profile_batch(spark: SparkSession, data_dir: str,
