@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tirelake.functions.ordering import global_position
+from tirelake.functions.scan import prefix_sums
 from tirelake.operators.arrival import settle_in_arrival_order
 from tirelake.session import checkpoint_root, materialize
 
@@ -177,6 +178,70 @@ def import_customers(customers: DataFrame, changes: DataFrame):
     return outcomes, customers.unionByName(new_rows)
 
 
+def _holders_at(probe: DataFrame, events: DataFrame, emails: DataFrame,
+                who_open: DataFrame) -> DataFrame:
+    """Per probe (seq, who, email): is the email held by another customer at that
+    moment (``held``), and does such a holder have an earlier undecided update
+    that might free it (``holder_open``)?
+
+    Instead of pairing a probe with every holder of its email, holding
+    intervals are turned into +1/-1 marks and summed in arrival order per email
+    (a sweep line over skew-safe running sums); the probe's own holding, read
+    from its customer's timeline, is then subtracted.
+    """
+    timeline = Window.partitionBy("who").orderBy("since")
+    spans = (events.withColumn("until", F.lead("since").over(timeline))
+             .where(F.col("email").isNotNull()).join(emails, "email", "left_semi")
+             .join(who_open, "who", "left"))
+    blocks = F.col("who_open").isNotNull() & (
+        F.col("until").isNull() | (F.col("who_open") < F.col("until")))
+    ended = F.col("until").isNotNull()
+
+    def mark(df: DataFrame, t: Column, d_all: int, d_blk: int) -> DataFrame:
+        return df.select("email", t.cast("bigint").alias("t"),
+                         F.lit(d_all).cast("bigint").alias("d_all"),
+                         F.lit(d_blk).cast("bigint").alias("d_blk"),
+                         F.lit(None).cast("bigint").alias("probe_seq"))
+
+    # Times are doubled so a blocking mark can start just after the holder's own
+    # undecided request (2 * seq + 1) and never tie with a probe (2 * seq).
+    marks = (mark(spans, F.col("since") * 2, 1, 0)
+             .unionByName(mark(spans.where(ended), F.col("until") * 2, -1, 0))
+             .unionByName(mark(spans.where(blocks),
+                               F.greatest("since", "who_open") * 2 + 1, 0, 1))
+             .unionByName(mark(spans.where(blocks & ended), F.col("until") * 2, 0, -1))
+             .unionByName(probe.select("email", (F.col("seq") * 2).cast("bigint").alias("t"),
+                                       F.lit(0).cast("bigint").alias("d_all"),
+                                       F.lit(0).cast("bigint").alias("d_blk"),
+                                       F.col("seq").cast("bigint").alias("probe_seq"))))
+    swept = prefix_sums(marks, ["email"], "t", {"n_all": F.col("d_all"),
+                                                 "n_blk": F.col("d_blk")}, inclusive=False)
+    counts = swept.where(F.col("probe_seq").isNotNull()).select(
+        F.col("probe_seq").alias("seq"), "n_all", "n_blk")
+    own_marks = (events.select("who", F.col("since").cast("bigint").alias("t"), "email",
+                               F.lit(True).alias("is_event"),
+                               F.lit(None).cast("bigint").alias("probe_seq"))
+                 .unionByName(probe.select("who", F.col("seq").cast("bigint").alias("t"),
+                                           F.lit(None).cast("string").alias("email"),
+                                           F.lit(False).alias("is_event"),
+                                           F.col("seq").cast("bigint").alias("probe_seq"))))
+    before = Window.partitionBy("who").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    own = (own_marks.withColumn("_cur", F.last(F.when(F.col("is_event"), F.struct("email")),
+                                               True).over(before))
+           .where(~F.col("is_event"))
+           .select(F.col("probe_seq").alias("seq"), F.col("_cur.email").alias("own_email")))
+    joined = (probe.join(counts, "seq", "left").join(own, "seq", "left")
+              .join(who_open, "who", "left")
+              .withColumn("_own", F.coalesce(F.col("own_email") == F.col("email"),
+                                             F.lit(False))))
+    own_blocks = F.col("_own") & F.coalesce(F.col("who_open") < F.col("seq"), F.lit(False))
+    return joined.select(
+        "seq",
+        (F.coalesce(F.col("n_all"), F.lit(0)) - F.col("_own").cast("bigint") > 0).alias("held"),
+        (F.coalesce(F.col("n_blk"), F.lit(0)) - own_blocks.cast("bigint") > 0)
+        .alias("holder_open"))
+
+
 def settle_customer_identities(customers: DataFrame, requests: DataFrame) -> DataFrame:
     """Decide sign-ups and profile updates that compete for emails (and CPFs).
 
@@ -227,31 +292,16 @@ def settle_customer_identities(customers: DataFrame, requests: DataFrame) -> Dat
                        .where(F.col("cpf").isNotNull()).distinct())
         events = stored.unionByName(accepted.select("who", "email", "cpf",
                                                     F.col("seq").alias("since")))
-        holdings = (events.withColumn("until", F.lead("since").over(
-            Window.partitionBy("who").orderBy("since")))
-            .join(wanted_emails, "email", "left_semi"))
+        probe = undecided.select("seq", "who", "email", "cpf", "is_insert")
+        holders = _holders_at(probe.where(F.col("email").isNotNull()), events, wanted_emails,
+                              undecided.where(~F.col("is_insert")).groupBy("who").agg(
+                                  F.min("seq").alias("who_open")))
         cpf_held = (events.where(F.col("cpf").isNotNull()).join(wanted_cpfs, "cpf", "left_semi")
                     .groupBy("cpf").agg(F.min("since").alias("cpf_since")))
         first_open_email = undecided.where(F.col("email").isNotNull()).groupBy("email").agg(
             F.min("seq").alias("email_open"))
         first_open_cpf = undecided.where(F.col("is_insert") & F.col("cpf").isNotNull()) \
             .groupBy("cpf").agg(F.min("seq").alias("cpf_open"))
-        first_open_who = undecided.where(~F.col("is_insert")).groupBy("who").agg(
-            F.min("seq").alias("who_open"))
-        probe = undecided.select("seq", "who", "email", "cpf", "is_insert")
-        holders = (probe.where(F.col("email").isNotNull()).alias("r")
-                   .join(holdings.alias("h"),
-                         (F.col("r.email") == F.col("h.email"))
-                         & (F.col("r.who") != F.col("h.who"))
-                         & (F.col("h.since") < F.col("r.seq"))
-                         & (F.col("h.until").isNull() | (F.col("h.until") > F.col("r.seq"))),
-                         "inner")
-                   .select(F.col("r.seq").alias("seq"), F.col("h.who").alias("holder"))
-                   .join(first_open_who.withColumnRenamed("who", "holder"), "holder", "left")
-                   .groupBy("seq").agg(
-                       F.lit(True).alias("held"),
-                       F.bool_or(F.coalesce(F.col("who_open") < F.col("seq"), F.lit(False)))
-                       .alias("holder_open")))
         verdict = (probe.join(holders, "seq", "left")
                    .join(first_open_email, "email", "left")
                    .join(first_open_cpf, "cpf", "left")
