@@ -166,7 +166,8 @@ def process_exchanges(data_dir: str) -> dict:
                     or q > line["quantity"]:
                 bad = True
                 break
-            value += q * line["unit_price"]
+            if line["unit_price"] is not None:
+                value += q * line["unit_price"]
         if bad:
             out[r["seq"]] = ("bad_quantity", None)
             continue

@@ -132,12 +132,15 @@ def process_exchanges(exchange_requests: DataFrame, orders: DataFrame, order_ite
                      F.col("item.quantity").alias("quantity"))
              .join(paid_prices(order_items), ["order_id", "product_id"], "left"))
     items = materialize(items, "exchange-items")
-    item_ok = (F.col("line_id").isNotNull() & F.col("quantity").isNotNull()
-               & (F.col("quantity") >= 1) & (F.col("quantity") <= F.col("bought")))
+    # A bought quantity that is unknown cannot be checked, so the item is refused.
+    item_ok = F.coalesce(F.col("line_id").isNotNull() & F.col("quantity").isNotNull()
+                         & (F.col("quantity") >= 1) & (F.col("quantity") <= F.col("bought")),
+                         F.lit(False))
     per_req = items.groupBy("seq").agg(
         (F.count("product_id") > F.count_distinct("product_id")).alias("repeated"),
         F.bool_and(item_ok).alias("quantities_ok"),
-        F.sum(F.col("quantity") * F.col("unit_price")).cast(MONEY_SUM).alias("value"))
+        F.coalesce(F.sum(F.col("quantity") * F.col("unit_price")), F.lit(0))
+        .cast(MONEY_SUM).alias("value"))
     stored = exchanges.select("order_id", "product_id").distinct().withColumn(
         "_stored", F.lit(True))
     claims = (items.join(stored, ["order_id", "product_id"], "left")
