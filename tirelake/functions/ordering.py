@@ -7,31 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tirelake.session import materialize
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position over the whole frame in the given total order.
 
-    A window without ``partitionBy`` would pull every row into one task.  Here
-    the frame is range-partitioned and sorted in parallel; each row's index
-    inside its sorted partition comes from ``monotonically_increasing_id``, and
-    a per-partition row count (one row per partition, so a proven small side)
-    gives every partition its starting offset.  The order must be total
-    (break ties by a unique id) so both uses of the sorted plan agree; Spark
-    reuses the same exchange for them.
+    A window without ``partitionBy`` would pull every row into one task. Here the
+    frame is sorted in parallel and written once, with the partition and the place
+    within it of each row. One count per partition then gives every partition its
+    offset. The order must be total (break ties by a unique id), so that a task that
+    runs again numbers its rows alike.
     """
-    ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_local", F.monotonically_increasing_id()
-        - F.shiftleft(F.spark_partition_id().cast("bigint"), _LOCAL_BITS))
+    ordered = materialize(df.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()), "ordered")
+    ordered = ordered.withColumn("_pid", F.shiftright("_row", _LOCAL_BITS))
     offsets = (ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset", F.coalesce(F.sum("_n").over(
                    Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
                .select("_pid", "_offset"))
+    local = F.col("_row") - F.shiftleft("_pid", _LOCAL_BITS)
     return (ordered.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
-            .drop("_pid", "_local", "_offset"))
+            .withColumn(name, F.col("_offset") + local + 1)
+            .drop("_pid", "_row", "_offset"))
 
 
 def partition_position(partition: Sequence[str], order: Sequence[Column]) -> Column:

@@ -39,7 +39,7 @@ def catalog_search(products: DataFrame, width: int | None = None, profile: int |
                                  F.lit(False)))
     if active is not None:
         df = df.where(F.col("active") == F.lit(bool(active)))
-    df = global_position(df, catalog_order())
+    df = global_position(df, catalog_order()).withColumn("position", F.col("position").cast("int"))
     return df.select("position", F.col("id").alias("product_id"), "brand", "model", "width",
                      "profile", "rim", "price", "stock", "active")
 

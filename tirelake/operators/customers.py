@@ -17,7 +17,8 @@ def full_name(first: Column, last: Column) -> Column:
 
 def customer_directory(customers: DataFrame) -> DataFrame:
     """All customers with full name and status label, ordered by first name."""
-    df = global_position(customers, [F.col("first_name").asc_nulls_last(), F.col("id")])
+    df = global_position(customers, [F.col("first_name").asc_nulls_last(), F.col("id")]).withColumn(
+        "position", F.col("position").cast("int"))
     return df.select(
         "position", F.col("id").alias("customer_id"),
         full_name(F.col("first_name"), F.col("last_name")).alias("full_name"), "email",

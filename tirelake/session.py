@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders that ``materialize`` has written in this process.
+_written: set[str] = set()
+
 # Settings every job relies on: UTC instants, adaptive execution (runtime
 # re-planning, skew-join splitting, partition coalescing) and ANSI casts.
 DEFAULT_CONF = {
@@ -63,4 +67,19 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    _written.add(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the files behind a frame that ``materialize`` returned in this run.
+
+    Frames that read anything else are left alone.
+    """
+    files = df.inputFiles()
+    path = next((p for p in _written if files and all(f"/{os.path.basename(p)}/" in f for f in files)), None)
+    if path:
+        _written.remove(path)
+        jvm = df.sparkSession._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
