@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tirelake.llm import (chat_format, decontamination, line_dedup, mixing, near_duplicates, quality, top_products, toxicity,
-                          url_filter)
+from tirelake.llm import (chat_format, decontamination, likelihood, line_dedup, mixing, near_duplicates, quality,
+                          top_products, toxicity, url_filter)
 from tirelake.llm.text import fold
 
 # Hosts and folders that a page's URL may lie below; the longest one that fits decides.
@@ -94,3 +94,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = _table(spark, data_dir, "embeddings").filter(finite).select("vec_id", F.transform(
         "embedding", lambda x: F.floor(x.cast("double") * VECTOR_SCALE)).alias("vector"))
     return top_products.top_products(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a byte model finds every document, learnt from nine tenths of them."""
+    return likelihood.text_likelihood(_table(spark, data_dir, "documents"), _held_out(10, 0))
