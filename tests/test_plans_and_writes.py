@@ -6,9 +6,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from tirelake.operators.catalog import matching_products
 from tirelake.plans import (cart_jobs, catalog_jobs, checkout_jobs, customer_jobs, order_jobs,
                             report_jobs, source_jobs)
-from tirelake.sources.tables import read_committed
+from tirelake.sources.tables import ShopTables, read_committed
 
 
 def _plan(df) -> str:
@@ -27,7 +28,7 @@ def test_plans_have_no_cartesian_products_or_row_udfs(spark, small_dir):
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
-    plan = _plan(catalog_jobs.catalog_search(spark, small_dir, width=205, rim=16))
+    plan = _plan(matching_products(ShopTables(spark, small_dir).products, width=205, rim=16))
     assert "PushedFilters: [IsNotNull(width), IsNotNull(rim), EqualTo(width,205)" in plan \
         or ("EqualTo(width,205)" in plan and "EqualTo(rim,16)" in plan)
     plan = _plan(report_jobs.revenue_by_day(spark, small_dir))

@@ -38,3 +38,20 @@ def test_global_position_is_dense_and_ordered(spark):
         "seq", F.row_number().over(Window.orderBy(*order)).alias("rn")).collect()}
     assert got == want
     assert sorted(got.values()) == list(range(1, 2501))
+
+
+def test_global_position_keeps_every_row_over_many_partitions(spark):
+    held = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        df = spark.range(60_000).select("id", F.pmod(F.xxhash64("id"), F.lit(500)).alias("k"),
+                                        F.repeat(F.lit("wide "), 30).alias("text"))
+        placed = global_position(df, [F.col("k"), F.col("id")])
+        order = F.row_number().over(Window.orderBy("k", "id")).alias("want")
+        both = placed.join(df.select("id", order), "id")
+        assert both.count() == 60_000
+        assert both.where("position <> want").count() == 0
+    finally:
+        for key, value in held.items():
+            spark.conf.set(key, value)

@@ -77,9 +77,9 @@ def test_cart_runs_stream_equals_batch_sessions(spark, small_dir, scratch):
     sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
     source = os.path.join(live, "*", "*.parquet")
     _stage(paths, live, 2)
-    cart_expiry.start_cart_expiry_stream(spark, source, sink, ckpt, "2 days", 1, live)
+    cart_expiry.start_cart_expiry_stream(spark, source, sink, ckpt, 1, live)
     _stage(paths, live, 4)
-    cart_expiry.start_cart_expiry_stream(spark, source, sink, ckpt, "2 days", 1, live)
+    cart_expiry.start_cart_expiry_stream(spark, source, sink, ckpt, 1, live)
     got = sorted(tuple(r) for r in cart_expiry.runs_from_sink(spark, sink).collect())
     touches = (distinct_requests(request_log(spark, small_dir), ["cart_add"])
                .where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()))
@@ -115,3 +115,22 @@ def test_cart_state_stream_equals_batch_replay(spark, small_dir, scratch):
     streamed = {r.seq: r.reason for r in cart_state.stream_outcomes(spark, sink).collect()}
     replayed = {r.seq: r.reason for r in outcomes.collect()}
     assert streamed == {k: v for k, v in replayed.items() if k in streamed}
+
+
+def test_streams_count_requests_whose_files_arrive_newest_first(spark, small_dir, scratch):
+    paths = _split_log(spark, small_dir, scratch)[::-1]
+    live = os.path.join(scratch, "live")
+    os.makedirs(live)
+    tables = ShopTables(spark, small_dir)
+    source = os.path.join(live, "*", "*.parquet")
+    for upto in range(1, 5):
+        _stage(paths, live, upto)
+        stock.start_stock_level_stream(spark, source, tables.products, f"{scratch}/stock", f"{scratch}/c1", 1, live)
+        cart_expiry.start_cart_expiry_stream(spark, source, f"{scratch}/runs", f"{scratch}/c2", 1, live)
+    log = request_log(spark, small_dir)
+    want = stock_ops.adjust_stock(tables.products, distinct_requests(log, ["stock_move"]))
+    assert ({r.product_id: r.stock for r in stock.current_stock(spark, tables.products, f"{scratch}/stock").collect()}
+            == {r.product_id: r.stock for r in want.collect()})
+    touches = distinct_requests(log, ["cart_add"]).where("customer_id is not null and product_id is not null")
+    assert (sorted(map(tuple, cart_expiry.runs_from_sink(spark, f"{scratch}/runs").collect()))
+            == sorted(map(tuple, cart_expiry.cart_runs(touches).collect())))

@@ -16,8 +16,9 @@ def money_from_text(text: Column, target: str = MONEY) -> Column:
 
 
 def int_from_text(text: Column, target: str = "bigint") -> Column:
-    """Integer text to an integer type; anything else (including ``2.5``) gives NULL."""
-    return F.trim(text).try_cast(target)
+    """Text of a whole number (``2`` or ``2.0``) to an integer type; anything else gives NULL."""
+    wide = F.trim(text).try_cast("decimal(38,12)")
+    return F.when(wide == F.floor(wide), wide.try_cast(target))
 
 
 def brl(amount: Column) -> Column:

@@ -64,7 +64,7 @@ def add_to_carts(cart_items: DataFrame, products: DataFrame, cart_adds: DataFram
                           "customer_id", "product_id", "ts", "qty", "current_price", "line")
 
     won = outcomes.where(F.col("accepted")).groupBy("customer_id", "product_id").agg(
-        F.sum("qty").alias("added"), F.max("ts").alias("last_ts"),
+        F.sum("qty").alias("added"), F.max_by("ts", "seq").alias("last_ts"),
         F.first("current_price").alias("current_price"),
         F.first("line").alias("line"))
     touched_old = won.where(F.col("line").isNotNull()).select(

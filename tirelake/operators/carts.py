@@ -115,7 +115,7 @@ def effective_carts(cart_items: DataFrame, products: DataFrame, guest_merges: Da
              .select("customer_id", F.lit("guest").alias("source"),
                      (F.col("pos") + 1).cast("int").alias("position"),
                      F.col("i.product_id").alias("product_id"),
-                     F.col("i.quantity").cast("int").alias("quantity"),
+                     F.col("i.quantity").try_cast("int").alias("quantity"),
                      F.col("i.unit_price").alias("unit_price"),
                      _display_name(F.col("i.brand"), F.col("i.model"), F.col("i.product_id"))
                      .alias("name")))

@@ -21,10 +21,10 @@ def _given(value) -> bool:
     return value is not None and value != ""
 
 
-def catalog_search(products: DataFrame, width: int | None = None, profile: int | None = None,
-                   rim: int | None = None, brand: str | None = None,
-                   active: bool | None = None) -> DataFrame:
-    """Products matching every given filter, positioned by brand and model.
+def matching_products(products: DataFrame, width: int | None = None, profile: int | None = None,
+                      rim: int | None = None, brand: str | None = None,
+                      active: bool | None = None) -> DataFrame:
+    """Products matching every given filter.
 
     Sizes and the active flag are equalities; ``brand`` is a case-insensitive
     SQL ``LIKE '%text%'`` (so ``%`` and ``_`` are wildcards).  Missing or
@@ -39,6 +39,15 @@ def catalog_search(products: DataFrame, width: int | None = None, profile: int |
                                  F.lit(False)))
     if active is not None:
         df = df.where(F.col("active") == F.lit(bool(active)))
+    return df
+
+
+def catalog_search(products: DataFrame, width: int | None = None, profile: int | None = None,
+                   rim: int | None = None, brand: str | None = None,
+                   active: bool | None = None) -> DataFrame:
+    """The matching products, positioned by brand and model."""
+    df = matching_products(products, width, profile, rim, brand, active).select(
+        "id", "brand", "model", "width", "profile", "rim", "price", "stock", "active")
     df = global_position(df, catalog_order()).withColumn("position", F.col("position").cast("int"))
     return df.select("position", F.col("id").alias("product_id"), "brand", "model", "width",
                      "profile", "rim", "price", "stock", "active")

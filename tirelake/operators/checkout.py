@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tirelake.functions.money import MONEY, MONEY_SUM
-from tirelake.functions.ordering import global_position
 from tirelake.functions.status import CHECKOUT_STATUS
 from tirelake.operators.arrival import consumed_before, fits, settle_in_arrival_order
+from tirelake.operators.changes import max_id, with_new_ids
 from tirelake.operators.pricing import checkout_pricing, payment_reason, sellable_lines
 from tirelake.session import materialize
 
@@ -118,18 +118,6 @@ def flag(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(False))
 
 
-def _max_id(df: DataFrame) -> int:
-    """Largest stored id (0 for an empty table); one scalar crosses to the driver."""
-    value = df.agg(F.max("id")).first()[0]
-    return int(value) if value is not None else 0
-
-
-def _new_ids(df: DataFrame, order: list[Column], base: int) -> DataFrame:
-    """Dense new ids after ``base`` in a total order: identical on every rerun."""
-    return global_position(df, order, "_pos").withColumn(
-        "id", (F.lit(base) + F.col("_pos")).cast("bigint")).drop("_pos")
-
-
 def checkout_apply(spark: SparkSession, decisions: DataFrame, cart_items: DataFrame,
                    products: DataFrame, coupons: DataFrame, orders: DataFrame,
                    order_items: DataFrame, payments: DataFrame) -> dict[str, DataFrame]:
@@ -141,10 +129,10 @@ def checkout_apply(spark: SparkSession, decisions: DataFrame, cart_items: DataFr
     Refused requests change nothing.
     """
     won = decisions.where(F.col("accepted"))
-    new_orders = _new_ids(
+    new_orders = with_new_ids(
         won.select("seq", "customer_id", "address_id", "ts", "freight", "total",
                    F.coalesce("coupon_1", "coupon_2").alias("coupon_id")),
-        [F.col("seq")], _max_id(orders))
+        [F.col("seq")], max_id(orders))
     order_rows = new_orders.select(
         "id", "customer_id", "address_id", F.lit(CHECKOUT_STATUS).alias("status"),
         F.col("freight").cast(MONEY), F.col("total").cast(MONEY), "coupon_id",
@@ -153,11 +141,11 @@ def checkout_apply(spark: SparkSession, decisions: DataFrame, cart_items: DataFr
 
     sold = (sellable_lines(won.select("seq", "ts", "customer_id"), cart_items, products)
             .join(order_of, "seq"))
-    line_rows = _new_ids(sold, [F.col("seq"), F.col("line_id")], _max_id(order_items)).select(
+    line_rows = with_new_ids(sold, [F.col("seq"), F.col("line_id")], max_id(order_items)).select(
         "id", "order_id", "product_id", "quantity", "unit_price")
     paid = (won.select("seq", F.posexplode("cards").alias("pos", "card"))
             .join(order_of, "seq"))
-    payment_rows = _new_ids(paid, [F.col("seq"), F.col("pos")], _max_id(payments)).select(
+    payment_rows = with_new_ids(paid, [F.col("seq"), F.col("pos")], max_id(payments)).select(
         "id", "order_id", F.col("card.card_id").alias("card_id"),
         F.col("card.amount").cast(MONEY).alias("amount"),
         F.lit(PAYMENT_STATUS).alias("status"))

@@ -51,7 +51,7 @@ def checkout_claims(checkouts: DataFrame) -> DataFrame:
                     F.struct(F.lit(2).alias("slot"),
                              F.col("exchange_coupon_code").alias("code")))
     same = (F.coalesce(F.col("coupon_code"), F.lit("")) != "") & (
-        F.col("coupon_code") == F.col("exchange_coupon_code"))
+        F.col("coupon_code").eqNullSafe(F.col("exchange_coupon_code")))
     return (checkouts.where(F.col("parsed"))
             .select("seq", "ts", "customer_id", same.alias("same_code"),
                     F.explode(slots).alias("s"))

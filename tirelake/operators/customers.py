@@ -55,17 +55,21 @@ def _primary_first() -> list[Column]:
             F.col("id")]
 
 
-def customer_cards(cards: DataFrame) -> DataFrame:
-    """Saved cards, primary first then oldest; the token is never selected."""
-    return cards.select(
+def _owned(rows: DataFrame, customer_id: int | None) -> DataFrame:
+    return rows if customer_id is None else rows.where(F.col("customer_id") == customer_id)
+
+
+def customer_cards(cards: DataFrame, customer_id: int | None = None) -> DataFrame:
+    """Saved cards of one or all customers, primary first then oldest; the token is never selected."""
+    return _owned(cards, customer_id).select(
         "customer_id", F.col("id").alias("card_id"),
         partition_position(["customer_id"], _primary_first()).alias("position"),
         "network", "holder", "last4", "is_primary", "created_at")
 
 
-def customer_vehicles(vehicles: DataFrame) -> DataFrame:
-    """Vehicles, primary first then oldest."""
-    return vehicles.select(
+def customer_vehicles(vehicles: DataFrame, customer_id: int | None = None) -> DataFrame:
+    """Vehicles of one or all customers, primary first then oldest."""
+    return _owned(vehicles, customer_id).select(
         "customer_id", F.col("id").alias("vehicle_id"),
         partition_position(["customer_id"], _primary_first()).alias("position"),
         "make", "model", "year", "version", "is_primary")

@@ -167,7 +167,7 @@ def process_exchanges(exchange_requests: DataFrame, orders: DataFrame, order_ite
     decisions = base.join(decided, "seq", "left").select(
         "seq", accepted.alias("accepted"), reason.alias("reason"),
         F.when(accepted, F.col("value")).alias("value"),
-        (accepted & (F.col("action") == VOUCHER_ACTION)).alias("voucher"),
+        (accepted & F.col("action").eqNullSafe(F.lit(VOUCHER_ACTION))).alias("voucher"),
         "customer_id", "ts")
     won_items = items.join(decisions.where(F.col("accepted")).select("seq", "voucher"), "seq")
     return decisions, won_items

@@ -23,12 +23,12 @@ def customer_addresses(spark: SparkSession, data_dir: str,
     return ops.customer_addresses(ShopTables(spark, data_dir).addresses, customer_id)
 
 
-def customer_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.customer_cards(ShopTables(spark, data_dir).cards)
+def customer_cards(spark: SparkSession, data_dir: str, customer_id: int | None = None) -> DataFrame:
+    return ops.customer_cards(ShopTables(spark, data_dir).cards, customer_id)
 
 
-def customer_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.customer_vehicles(ShopTables(spark, data_dir).vehicles)
+def customer_vehicles(spark: SparkSession, data_dir: str, customer_id: int | None = None) -> DataFrame:
+    return ops.customer_vehicles(ShopTables(spark, data_dir).vehicles, customer_id)
 
 
 def account_status_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,15 +87,15 @@ def _body_schema(kind: str) -> StructType:
 
 def body_is_object(body: Column, parsed: Column) -> Column:
     """True when the body parsed as exactly one JSON object."""
-    trimmed = F.trim(body)
     return (body.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull()
-            & trimmed.startswith("{") & trimmed.endswith("}"))
+            & F.regexp_like(body, F.lit(r"(?s)^\s*\{.*\}\s*$")))
 
 
 def parse_body(df: DataFrame, kind: str) -> DataFrame:
     """Add ``j`` (the body as a struct of texts) and ``parsed`` for one kind."""
     j = F.from_json(F.col("body"), _body_schema(kind),
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+                     "allowSingleQuotes": "false"})
     return (df.withColumn("j", j)
             .withColumn("parsed", body_is_object(F.col("body"), F.col("j"))))
 
@@ -107,10 +107,12 @@ def _blank_to_null(c: Column) -> Column:
 def typed_requests(log: DataFrame, kind: str, dedupe: bool = True) -> DataFrame:
     """Distinct requests of one kind, with the body's fields typed.
 
-    The result keeps the log's columns and adds ``parsed`` plus typed fields
+    The result keeps the log's columns (``body`` only where it has fields) and adds ``parsed`` plus typed fields
     with English names.  Fields of malformed requests are NULL.  A stream
     that already dropped re-deliveries passes ``dedupe=False``.
     """
+    if kind not in BODY_FIELDS:
+        log = log.drop("body")  # the widest column is then never read nor shuffled
     df = distinct_requests(log, [kind]) if dedupe else log.where(F.col("kind") == kind)
     if kind not in BODY_FIELDS:
         return df.withColumn("parsed", F.lit(True))

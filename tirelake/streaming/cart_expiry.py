@@ -1,10 +1,9 @@
 """Runs of cart activity per (customer, product) and when each run's line expires.
 
 A touch (a logged-in add) renews the line for 30 minutes, so touches less
-than or exactly 30 minutes apart form one run.  The stream de-duplicates
-touches under an event-time watermark (late touches within the allowed
-delay are kept; later ones are dropped) and appends them exactly once to a
-touch log; runs are the session windows of that log.  Sessionizing the log
+than or exactly 30 minutes apart form one run.  The stream appends all touches
+to a touch log, however late they come; runs are the session windows of that
+log without its repeated requests.  Sessionizing the log
 when it is read, rather than in the stream, lets the last, still-open runs
 appear in the result as soon as the stream has been read.
 """
@@ -17,24 +16,18 @@ from pyspark.sql import functions as F
 from tirelake.operators.carts import CART_TTL_MINUTES
 from tirelake.streaming.common import folder_sink, read_sink, request_stream, run_available
 
-DEFAULT_ALLOWED_DELAY = "2 days"
-
-
-def touch_stream(stream: DataFrame, allowed_delay: str = DEFAULT_ALLOWED_DELAY) -> DataFrame:
-    """Distinct logged-in add touches, late ones kept within ``allowed_delay``."""
+def touch_stream(stream: DataFrame) -> DataFrame:
+    """Logged-in add touches, re-deliveries included."""
     return (stream.where((F.col("kind") == "cart_add") & F.col("customer_id").isNotNull()
                          & F.col("product_id").isNotNull())
-            .select("seq", "ts", "customer_id", "product_id")
-            .withWatermark("ts", allowed_delay)
-            .dropDuplicatesWithinWatermark(["seq"]))
+            .select("seq", "ts", "customer_id", "product_id"))
 
 
 def start_cart_expiry_stream(spark: SparkSession, source: str, sink_dir: str, checkpoint: str,
-                             allowed_delay: str = DEFAULT_ALLOWED_DELAY,
                              max_files_per_trigger: int | None = None,
                              base_path: str | None = None) -> None:
     """Append all available touches to the touch log at ``sink_dir``."""
-    touches = touch_stream(request_stream(spark, source, max_files_per_trigger, base_path), allowed_delay)
+    touches = touch_stream(request_stream(spark, source, max_files_per_trigger, base_path))
     run_available(touches.writeStream.outputMode("append").foreachBatch(folder_sink(sink_dir)),
                   checkpoint)
 

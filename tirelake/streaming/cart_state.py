@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tirelake.operators.cart_replay import (FOLD_SCHEMA, CustomerCart, _frame, _PairFold,
                                              naive_utc)
 from tirelake.sources.requests import parse_body
-from tirelake.streaming.common import (DEFAULT_REDELIVERY_HORIZON, drop_redeliveries,
+from tirelake.streaming.common import (drop_redeliveries,
                                        folder_sink, read_sink, request_stream, run_available)
 
 CART_KINDS = ("cart_add", "cart_set", "cart_remove", "cart_clear", "cart_view", "guest_merge")
@@ -33,11 +33,10 @@ LINE_STRUCT = ("array<struct<id:bigint,product_id:bigint,quantity:int,"
                "unit_price:decimal(12,2),expires_at:timestamp>>")
 
 
-def cart_events(stream: DataFrame, cart_items: DataFrame, products: DataFrame,
-                horizon: int = DEFAULT_REDELIVERY_HORIZON) -> DataFrame:
+def cart_events(stream: DataFrame, cart_items: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct logged-in cart requests as events, with product facts and stored lines."""
     reqs = drop_redeliveries(stream.where(F.col("kind").isin(list(CART_KINDS))
-                                          & F.col("customer_id").isNotNull()), horizon)
+                                          & F.col("customer_id").isNotNull()))
     reqs = parse_body(reqs, "guest_merge")
     items = F.when((F.col("kind") == "guest_merge") & F.col("parsed"), F.col("j.itens"))
     exploded = reqs.select("*", F.posexplode_outer(items).alias("pos", "item"))

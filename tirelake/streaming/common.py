@@ -11,9 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tirelake.sources.schemas import schema_of
 
-# How far apart (in seq units) two deliveries of one request may arrive.
-DEFAULT_REDELIVERY_HORIZON = 10_000_000
-
 
 def request_stream(spark: SparkSession, source: str,
                    max_files_per_trigger: int | None = None,
@@ -30,20 +27,14 @@ def request_stream(spark: SparkSession, source: str,
     return reader.parquet(source)
 
 
-def drop_redeliveries(stream: DataFrame,
-                      horizon: int = DEFAULT_REDELIVERY_HORIZON) -> DataFrame:
-    """Keep one copy per ``seq`` with state bounded by the redelivery horizon.
+def drop_redeliveries(stream: DataFrame) -> DataFrame:
+    """Keep one copy per ``seq``, whatever the order in which files arrive.
 
-    ``seq`` is arrival order, so the watermark runs on an arrival clock
-    derived from it, not on ``ts``: a request whose ``ts`` is hours old is
-    still counted, while remembered seqs expire once the stream has moved
-    ``horizon`` seq numbers past them.  A batch frame is simply de-duplicated.
+    A backlog may be read newest first, so no watermark can tell that a ``seq`` won't
+    come again: the state remembers every ``seq``. Use the RocksDB state store, which
+    keeps it on disk. A batch frame is simply de-duplicated.
     """
-    if not stream.isStreaming:
-        return stream.distinct()
-    return (stream.withColumn("_arrival", F.timestamp_seconds(F.col("seq")))
-            .withWatermark("_arrival", f"{int(horizon)} seconds")
-            .dropDuplicatesWithinWatermark(["seq"]))
+    return stream.dropDuplicates(["seq"]) if stream.isStreaming else stream.distinct()
 
 
 def folder_sink(sink_dir: str) -> Callable[[DataFrame, int], None]:

@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tirelake.streaming.common import (DEFAULT_REDELIVERY_HORIZON, drop_redeliveries,
+from tirelake.streaming.common import (drop_redeliveries,
                                        folder_sink, read_sink, request_stream, run_available)
 
 
-def status_change_stream(stream: DataFrame, orders: DataFrame,
-                         horizon: int = DEFAULT_REDELIVERY_HORIZON) -> DataFrame:
+def status_change_stream(stream: DataFrame, orders: DataFrame) -> DataFrame:
     """Per known order: the status of its highest-seq change and the change count.
 
     The highest ``seq`` wins even when its ``ts`` is older; text is kept as
     sent, NULL included.
     """
-    changes = drop_redeliveries(stream.where(F.col("kind") == "order_status"), horizon)
+    changes = drop_redeliveries(stream.where(F.col("kind") == "order_status"))
     known = orders.select(F.col("id").alias("order_id"))
     return (changes.join(known, "order_id", "inner").groupBy("order_id")
             .agg(F.max_by("status", "seq").alias("status"), F.max("seq").alias("last_seq"),

@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tirelake.streaming.common import (DEFAULT_REDELIVERY_HORIZON, drop_redeliveries,
+from tirelake.streaming.common import (drop_redeliveries,
                                        folder_sink, read_sink, request_stream, run_available)
 
 
-def stock_change_stream(stream: DataFrame, products: DataFrame,
-                        horizon: int = DEFAULT_REDELIVERY_HORIZON) -> DataFrame:
+def stock_change_stream(stream: DataFrame, products: DataFrame) -> DataFrame:
     """Running summed change per known product (update-mode aggregation).
 
     Movements are joined to the static catalog, so unknown products drop
     out; the partial sums are combined map-side before the shuffle.
     """
-    moves = drop_redeliveries(stream.where(F.col("kind") == "stock_move"), horizon)
+    moves = drop_redeliveries(stream.where(F.col("kind") == "stock_move"))
     known = products.select(F.col("id").alias("product_id"))
     return (moves.join(known, "product_id", "inner")
             .groupBy("product_id")
