@@ -8,7 +8,8 @@ the full sets of the rest decide. Links then become groups.
 Candidates of a band are first compared with the smallest of them, and those still apart
 with a random one. That joins a group of copies in a number of comparisons that grows with
 its members, not their pairs. Only what is apart even then is compared with all others of
-its band, so no link between groups is lost.
+its band, so no link between groups is lost. That happens within tasks on blocks of bounded
+size, and only pairs with similar signatures leave them.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tirelake.llm.components import connected_components
@@ -31,6 +32,8 @@ MIN_SIMILARITY_PERCENT = 80
 BANDS, BAND_ROWS = 60, 8
 _HASHES = BANDS * BAND_ROWS
 _CHUNK = 1 << 15
+# Members of a band that are compared with each other in one task.
+BLOCK_MEMBERS = 10_000
 # One byte of each value estimates a similarity of 0.8 with a standard error of 0.018;
 # one estimate in a million lies five times that below.
 _SKETCH_MARGIN = 0.09
@@ -79,9 +82,8 @@ def signatures(starts: np.ndarray, shingles: np.ndarray) -> np.ndarray:
 
 
 def _prints(docs: DataFrame, words: int) -> DataFrame:
-    """Size, identity, band keys and sketch of each document's set."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()),
-                        ("bands", pa.list_(pa.int64())), ("sketch", pa.binary())])
+    """Size, identity and sketch of each document's set; the sketch holds a byte of every signature value."""
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()), ("sketch", pa.binary())])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -89,20 +91,22 @@ def _prints(docs: DataFrame, words: int) -> DataFrame:
             sizes = np.diff(starts)
             full = np.flatnonzero(sizes)
             least = signatures(np.append(starts[:-1][full], starts[-1]), shingles) if len(full) else np.zeros((0, _HASHES), np.uint32)
-            keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(full), 1))
-            for k in range(BAND_ROWS):
-                keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + least[:, k::BAND_ROWS])
-            bands, sketches, ids = [None] * len(sizes), [None] * len(sizes), [None] * len(sizes)
+            sketches, ids = [None] * len(sizes), [None] * len(sizes)
             short = np.ascontiguousarray(least >> np.uint32(8)).astype(np.uint8)
             for at, row in enumerate(full.tolist()):
-                bands[row] = keys[at].view(np.int64)
                 sketches[row] = short[at].tobytes()
                 ids[row] = xxhash.xxh3_128_digest(shingles[starts[row]:starts[row + 1]].tobytes())
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), pa.array(sizes), pa.array(ids, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())], schema=schema)
+                [piece.column("doc_id"), pa.array(sizes), pa.array(ids, pa.binary()), pa.array(sketches, pa.binary())],
+                schema=schema)
 
-    return docs.mapInArrow(extract, "doc_id long, n_shingles long, set_id binary, bands array<long>, sketch binary")
+    return docs.mapInArrow(extract, "doc_id long, n_shingles long, set_id binary, sketch binary")
+
+
+def _band_keys(sketch: str) -> Column:
+    """A hash of each band's bytes in a sketch."""
+    return F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda band: F.xxhash64(
+        F.substring(sketch, band * BAND_ROWS + 1, F.lit(BAND_ROWS)), band))
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -143,35 +147,58 @@ def _pairs(members: DataFrame, partner: str) -> DataFrame:
     return members.select(F.greatest("doc_id", partner).alias("u"), F.least("doc_id", partner).alias("v")).distinct()
 
 
-def _grouped(shared: DataFrame, groups: DataFrame) -> DataFrame:
+def _grouped(shared: DataFrame, links: DataFrame) -> DataFrame:
     """Members of the bands that hold several groups, with their group and a member picked at random.
 
     The band's key is itself random, so the smallest id after an exclusive or with it
     belongs to any member.
     """
+    groups = connected_components(links)
     group_of = lambda node, name: groups.select(F.col("node").alias(node), F.col("component").alias(name))
     placed = materialize(shared.join(group_of("doc_id", "group"), "doc_id", "left")
                          .withColumn("group", F.coalesce("group", "doc_id")), "placed")
     split = (placed.groupBy("band").agg(F.min(F.col("doc_id").bitwiseXOR(F.col("band"))).alias("picked"),
-                                        F.min("group").alias("low"), F.max("group").alias("high"))
-             .filter("low < high").select("band", F.col("picked").bitwiseXOR(F.col("band")).alias("any"))
+                                        F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("members"))
+             .filter("low < high").select("band", "members", F.col("picked").bitwiseXOR(F.col("band")).alias("any"))
              .join(group_of("any", "any_group"), "any", "left").withColumn("any_group", F.coalesce("any_group", "any")))
     return placed.join(split, "band")
 
 
-def _any_member(placed: DataFrame) -> DataFrame:
-    """Pair everything with the picked member of its band, if that is in another group."""
-    return _pairs(placed.filter("group <> any_group"), "any")
-
+def _alike_in_block(table: pa.Table, percent: int) -> pa.Table:
+    """Pairs of one block, or between two, that lie in different groups and have similar signatures.
 
-def _every_member(placed: DataFrame) -> DataFrame:
-    """Pair what is apart from the picked member with all of its band that is in other groups."""
-    apart = placed.filter("group <> any_group").select("band", F.col("doc_id").alias("apart"), F.col("group").alias("own"))
-    return _pairs(placed.join(apart, "band").filter("group <> own"), "apart")
+    Two documents may meet in several bands; the first band that they share reports them.
+    """
+    doc, group, block = (table.column(c).to_numpy() for c in ("doc_id", "group", "block"))
+    sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, _HASHES)
+    band, within = table.column("place")[0].as_py(), table.column("low")[0] == table.column("high")[0]
+    ends = [np.zeros((0, 2), np.int64)]
+    for at in range(len(doc) - 1):
+        others = at + 1 + np.flatnonzero((group[at + 1:] != group[at]) & (within | (block[at + 1:] != block[at])))
+        same = sketches[others] == sketches[at]
+        likely = same.mean(1) >= percent / 100 - _SKETCH_MARGIN
+        others, same = others[likely], same[likely]
+        others = others[same.reshape(-1, BANDS, BAND_ROWS).all(2).argmax(1) == band]
+        ends.append(np.column_stack((np.maximum(doc[others], doc[at]), np.minimum(doc[others], doc[at]))))
+    u, v = np.concatenate(ends).T
+    return pa.table({"u": u, "v": v})
+
+
+def _alike_members(placed: DataFrame, sketches: DataFrame, percent: int, block_members: int) -> DataFrame:
+    """Pairs ``u, v`` of different groups that share a band and have similar signatures.
+
+    Large bands are cut into blocks, and each pair of blocks is a task's work of its own.
+    """
+    blocks = F.ceil(F.col("members") / block_members)
+    dealt = (placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+             .select("doc_id", "group", "band", "place", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    return (dealt.join(sketches, "doc_id").groupBy("band", "low", "high")
+            .applyInArrow(lambda table: _alike_in_block(table, percent), "u long, v long").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS,
-                          min_similarity_percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
+                          min_similarity_percent: int = MIN_SIMILARITY_PERCENT, block_members: int = BLOCK_MEMBERS) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
 
     ``component_id`` is the smallest ``doc_id`` that links reach, itself included. Two
@@ -183,17 +210,25 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS,
     prints = materialize(_prints(texts, words), "prints")
     classes = (prints.filter("n_shingles > 0 and doc_id is not null").groupBy("set_id")
                .agg(F.min("doc_id").alias("doc_id")))
-    heads = materialize(prints.join(classes, ["set_id", "doc_id"]).select("doc_id", "bands", "sketch"), "heads")
-    keys = heads.select("doc_id", F.explode("bands").alias("band"))
-    busy = keys.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("other"))
-    shared = materialize(keys.join(busy.filter("pivot < other").drop("other"), "band"), "bands")
-    tested = materialize(_likely(_pairs(shared.filter("doc_id > pivot"), "pivot"), heads, min_similarity_percent), "pairs")
+    heads = materialize(prints.join(classes, ["set_id", "doc_id"]).select("doc_id", "sketch"), "heads")
+    keys = heads.select("doc_id", F.posexplode(_band_keys("sketch")).alias("place", "band"))
+    busy = keys.groupBy("band").count().filter("count > 1").select("band")
+    shared = materialize(keys.join(busy, "band"), "bands")
+    # Only these can be linked, so nothing else is read or moved from here on.
+    members = materialize(shared.select("doc_id").distinct(), "members")
+    texts = materialize(texts.join(members, "doc_id"), "candidates")
+    sketches = materialize(heads.join(members, "doc_id"), "sketches")
+
+    first = shared.join(shared.groupBy("band").agg(F.min("doc_id").alias("first")), "band").filter("doc_id > first")
+    tested = materialize(_likely(_pairs(first, "first"), sketches, min_similarity_percent), "pairs")
     links = materialize(_confirmed(tested, texts, words, min_similarity_percent), "similar")
-    for partner in (_any_member, _every_member):
-        pairs = partner(_grouped(shared.drop("pivot"), connected_components(links)))
-        pairs = materialize(_likely(pairs, heads, min_similarity_percent).join(tested, ["u", "v"], "left_anti"), "pairs")
-        tested = tested.unionAll(pairs)
-        links = links.unionAll(materialize(_confirmed(pairs, texts, words, min_similarity_percent), "similar"))
+    apart = _pairs(_grouped(shared, links).filter("group <> any_group"), "any")
+    pairs = materialize(_likely(apart, sketches, min_similarity_percent).join(tested, ["u", "v"], "left_anti"), "pairs")
+    links = links.unionAll(materialize(_confirmed(pairs, texts, words, min_similarity_percent), "similar"))
+    tested = tested.unionAll(pairs)
+    alike = _alike_members(_grouped(shared, links), sketches, min_similarity_percent, block_members)
+    pairs = materialize(alike.join(tested, ["u", "v"], "left_anti"), "pairs")
+    links = links.unionAll(materialize(_confirmed(pairs, texts, words, min_similarity_percent), "similar"))
 
     copies = prints.join(classes.withColumnRenamed("doc_id", "head"), "set_id").filter("doc_id > head")
     groups = connected_components(links.unionAll(copies.select(F.col("doc_id").alias("u"), F.col("head").alias("v"))))
