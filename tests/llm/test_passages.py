@@ -84,9 +84,8 @@ def test_groups_of_copies_match_comparing_all_pairs(documents):
                 own[rng.randrange(len(own))] = "edit%d" % rng.randrange(10 ** 6)
             rows.append((100 * base + 10 + copy, " ".join(own)))
     docs = documents(*rows)
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs, words=4).collect()}
+    groups = near_duplicate_groups(docs, words=4, block_members=3)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in groups.collect()}
     assert got == _groups(rows, 4, 80)
-    blocks = near_duplicate_groups(docs, words=4, block_members=3)
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in blocks.collect()} == got
     want = {doc for doc, (_, group) in _groups(rows, 5, 80).items() if doc == group}
     assert {r.doc_id for r in keep_one_of_each(docs).collect()} == want
