@@ -86,8 +86,13 @@ def _body_schema(kind: str) -> StructType:
 
 
 def body_is_object(body: Column, parsed: Column) -> Column:
-    """True when the body parsed as exactly one JSON object."""
-    return (body.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull()
+    """True when the body parsed as exactly one JSON object.
+
+    ``from_json`` ignores what follows the object, so the body must also be a single
+    element when it stands in an array before another one.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))).eqNullSafe(2)
+    return (body.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull() & alone
             & F.regexp_like(body, F.lit(r"(?s)^\s*\{.*\}\s*$")))
 
 
@@ -222,7 +227,8 @@ def parse_api_requests(log: DataFrame) -> DataFrame:
     """
     df = distinct_requests(log)
     probe = F.from_json(F.col("body"), StructType([StructField(CORRUPT, StringType())]),
-                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+                         "allowSingleQuotes": "false"})
     needs_body = F.col("kind").isin(list(BODY_KINDS))
     parsed = F.when(needs_body, body_is_object(F.col("body"), probe)).otherwise(F.lit(True))
     return df.select("seq", "ts", "kind", "customer_id", parsed.alias("parsed"))
