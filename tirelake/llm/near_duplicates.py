@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tirelake.llm.components import connected_components
 from tirelake.llm.text import mixed, pieces, word_codes, word_hashes
-from tirelake.session import materialize
+from tirelake.session import discard, materialize
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 80
@@ -121,7 +121,7 @@ def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs ``u, v`` whose full shingle sets are similar enough."""
+    """Pairs ``u, v`` whose full shingle sets are similar enough, written to the shared folder."""
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             starts, shingles = shingle_sets(piece.column("text"), words)
@@ -140,7 +140,10 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
     ends = pairs.select(F.col("u").alias("doc_id")).unionAll(pairs.select("v")).distinct()
     sets = materialize(docs.join(ends, "doc_id").mapInArrow(extract, "doc_id long, set binary"), "shingle-sets")
     of = lambda end, name: sets.select(F.col("doc_id").alias(end), F.col("set").alias(name))
-    return pairs.join(of("u", "a"), "u").join(of("v", "b"), "v").select("u", "v", "a", "b").mapInArrow(compare, "u long, v long")
+    similar = materialize(pairs.join(of("u", "a"), "u").join(of("v", "b"), "v").select("u", "v", "a", "b")
+                          .mapInArrow(compare, "u long, v long"), "similar")
+    discard(sets)
+    return similar
 
 
 def _pairs(members: DataFrame, partner: str) -> DataFrame:
@@ -150,6 +153,8 @@ def _pairs(members: DataFrame, partner: str) -> DataFrame:
 def _grouped(shared: DataFrame, links: DataFrame) -> DataFrame:
     """Members of the bands that hold several groups, with their group and a member picked at random.
 
+    They are written to the shared folder, for few bands are left.
+
     The band's key is itself random, so the smallest id after an exclusive or with it
     belongs to any member.
     """
@@ -161,7 +166,9 @@ def _grouped(shared: DataFrame, links: DataFrame) -> DataFrame:
                                         F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("members"))
              .filter("low < high").select("band", "members", F.col("picked").bitwiseXOR(F.col("band")).alias("any"))
              .join(group_of("any", "any_group"), "any", "left").withColumn("any_group", F.coalesce("any_group", "any")))
-    return placed.join(split, "band")
+    open_bands = materialize(placed.join(split, "band"), "open-bands")
+    discard(placed)
+    return open_bands
 
 
 def _alike_in_block(table: pa.Table, percent: int) -> pa.Table:
@@ -221,14 +228,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS,
 
     first = shared.join(shared.groupBy("band").agg(F.min("doc_id").alias("first")), "band").filter("doc_id > first")
     tested = materialize(_likely(_pairs(first, "first"), sketches, min_similarity_percent), "pairs")
-    links = materialize(_confirmed(tested, texts, words, min_similarity_percent), "similar")
-    apart = _pairs(_grouped(shared, links).filter("group <> any_group"), "any")
+    links = _confirmed(tested, texts, words, min_similarity_percent)
+    grouped = _grouped(shared, links)
+    apart = _pairs(grouped.filter("group <> any_group"), "any")
     pairs = materialize(_likely(apart, sketches, min_similarity_percent).join(tested, ["u", "v"], "left_anti"), "pairs")
-    links = links.unionAll(materialize(_confirmed(pairs, texts, words, min_similarity_percent), "similar"))
-    tested = tested.unionAll(pairs)
-    alike = _alike_members(_grouped(shared, links), sketches, min_similarity_percent, block_members)
-    pairs = materialize(alike.join(tested, ["u", "v"], "left_anti"), "pairs")
-    links = links.unionAll(materialize(_confirmed(pairs, texts, words, min_similarity_percent), "similar"))
+    links = links.unionAll(_confirmed(pairs, texts, words, min_similarity_percent))
+    # Merged groups only close bands, so the open ones hold all that is left to compare.
+    left = _grouped(grouped.select("doc_id", "place", "band"), links)
+    alike = _alike_members(left, sketches, min_similarity_percent, block_members)
+    pairs = materialize(alike.join(tested.unionAll(pairs), ["u", "v"], "left_anti"), "pairs")
+    links = links.unionAll(_confirmed(pairs, texts, words, min_similarity_percent))
+    for spent in (heads, shared, members, texts, sketches, grouped, left):
+        discard(spent)
 
     copies = prints.join(classes.withColumnRenamed("doc_id", "head"), "set_id").filter("doc_id > head")
     groups = connected_components(links.unionAll(copies.select(F.col("doc_id").alias("u"), F.col("head").alias("v"))))
