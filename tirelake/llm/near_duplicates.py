@@ -31,7 +31,7 @@ MIN_SIMILARITY_PERCENT = 80
 # At a similarity of 0.8 two sets share no band once in 100,000 pairs.
 BANDS, BAND_ROWS = 60, 8
 _HASHES = BANDS * BAND_ROWS
-_CHUNK = 1 << 15
+_CHUNK = 1 << 16
 # Members of a band that are compared with each other in one task.
 BLOCK_MEMBERS = 10_000
 # One byte of each value estimates a similarity of 0.8 with a standard error of 0.018;
@@ -55,30 +55,38 @@ def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     for k in range(words):
         rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + hashes[k:k + len(rolled)]
     rolled = mixed(rolled)
-    sets = []
-    for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
+    sizes = np.diff(starts)
+    places = np.where(sizes >= words, sizes - words + 1, np.minimum(sizes, 1))
+    ends = np.cumsum(places)
+    begins = ends - places
+    out = np.empty(places.sum(), np.uint64)
+    for a, b, at, end in zip(starts[:-1].tolist(), starts[1:].tolist(), begins.tolist(), ends.tolist()):
         if b - a >= words:
-            sets.append(np.unique(rolled[a:b - words + 1]))
+            out[at:end] = rolled[a:b - words + 1]
+            out[at:end].sort()
         elif b > a:
-            sets.append(np.array([xxhash.xxh3_64_intdigest(hashes[a:b].tobytes())], np.uint64))
-        else:
-            sets.append(np.zeros(0, np.uint64))
-    return (np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int64),
-            np.concatenate(sets) if sets else rolled)
+            out[at] = xxhash.xxh3_64_intdigest(hashes[a:b].tobytes())
+    new = np.ones(len(out), bool)
+    new[1:] = out[1:] != out[:-1]
+    new[begins[places > 0]] = True
+    return np.concatenate(([0], np.cumsum(new)))[np.concatenate(([0], ends))], out[new]
 
 
 def signatures(starts: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each hash function over each set; no set may be empty."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
-    out = np.empty((len(starts) - 1, _HASHES), np.uint32)
+    out = np.empty((_HASHES, len(starts) - 1), np.uint32)
     row = 0
-    while row < len(out):
+    while row < len(starts) - 1:
         stop = max(row + 1, int(np.searchsorted(starts, starts[row] + _CHUNK, "right")) - 1)
         part, at = values[starts[row]:starts[stop]], starts[row:stop] - starts[row]
+        hashed = np.empty_like(part)
         for k in range(_HASHES):
-            out[row:stop, k] = np.minimum.reduceat(part * _FACTORS[k] + _SHIFTS[k], at)
+            np.multiply(part, _FACTORS[k], out=hashed)
+            np.add(hashed, _SHIFTS[k], out=hashed)
+            np.minimum.reduceat(hashed, at, out=out[k, row:stop])
         row = stop
-    return out
+    return out.T
 
 
 def _prints(docs: DataFrame, words: int) -> DataFrame:
