@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.reference import duck_rows, normalized, spark_rows
-from tirelake.operators import carts, catalog, customers, exchanges, orders, reports, stock
+from tirelake.operators import carts, catalog, customers, exchanges, orders, reports, stock, visits
 from tirelake.plans import (cart_jobs, catalog_jobs, customer_jobs, order_jobs, report_jobs)
 
 CASES = {
@@ -44,6 +44,8 @@ CASES = {
     "payment_reconciliation_audit": (report_jobs.payment_reconciliation_audit,
                                      reports.PAYMENT_RECONCILIATION_AUDIT_SQL),
     "exchangeable_lines": (report_jobs.exchangeable_lines, exchanges.EXCHANGEABLE_LINES_SQL),
+    "bought_together": (report_jobs.bought_together, reports.BOUGHT_TOGETHER_SQL),
+    "visit_funnel": (report_jobs.visit_funnel, visits.VISIT_FUNNEL_SQL),
     "best_sellers": (report_jobs.best_sellers, reports.BEST_SELLERS_SQL),
     "stock_ledger": (catalog_jobs.stock_ledger, stock.STOCK_LEDGER_SQL),
     "adjust_stock": (catalog_jobs.adjust_stock, stock.ADJUST_STOCK_SQL),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tirelake.functions.money import MONEY_SUM
+from tirelake.functions.ordering import partition_position
 from tirelake.operators.carts import line_value
 
 FREE_FREIGHT_THRESHOLD = "900.00"
@@ -162,3 +163,38 @@ FROM s LEFT JOIN products p ON p.id = s.product_id
 ORDER BY s.units DESC, s.product_id
 LIMIT 10
 """
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH sold AS (
+    SELECT DISTINCT order_id, product_id FROM order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+), sales AS (
+    SELECT product_id, count(*) AS n FROM sold GROUP BY product_id
+), pairs AS (
+    SELECT a.product_id, b.product_id AS other_id, count(*) AS orders
+    FROM sold a JOIN sold b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY orders DESC, other_id) AS position FROM pairs
+)
+SELECT product_id, CAST(position AS INT) AS position, other_id, orders,
+       CAST((20000 * orders + n) // (2 * n) AS DECIMAL(18, 0)) * 0.0001 AS share
+FROM ranked JOIN sales USING (product_id) WHERE position <= 5
+"""
+
+
+def bought_together(order_items: DataFrame, k: int = 5) -> DataFrame:
+    """For each product, the ``k`` others found in most of its orders (a top-k report by design).
+
+    Repeated lines count once. An order pairs its own products only, and each pair is
+    formed and counted once, then read in both directions.
+    """
+    sold = order_items.where("order_id is not null and product_id is not null").select("order_id", "product_id").distinct()
+    pairs = (sold.join(sold.withColumnRenamed("product_id", "other_id"), "order_id").where("product_id < other_id")
+             .groupBy("product_id", "other_id").agg(F.count("*").alias("orders")))
+    both = pairs.select(F.explode(F.array(F.struct("product_id", "other_id", "orders"), F.struct(
+        F.col("other_id").alias("product_id"), F.col("product_id").alias("other_id"), "orders"))).alias("p")).select("p.*")
+    best = both.withColumn("position", partition_position(["product_id"], [F.col("orders").desc(), F.col("other_id")])).where(
+        F.col("position") <= k)
+    sales = sold.groupBy("product_id").agg(F.count("*").alias("n"))
+    share = F.round(F.col("orders").cast("decimal(18,0)") / F.col("n").cast("decimal(18,0)"), 4)
+    return best.join(sales, "product_id").select("product_id", "position", "other_id", "orders", share.cast("decimal(5,4)").alias("share"))

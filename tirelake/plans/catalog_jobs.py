@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tirelake.operators import catalog as ops
+from tirelake.operators import price_history as history
 from tirelake.operators import stock
 from tirelake.sources.requests import request_log, typed_requests
 from tirelake.sources.tables import ShopTables, write_tables
@@ -53,3 +54,9 @@ def adjust_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     if out_dir is not None:
         write_tables(spark, {"products": stock.restocked_products(products, moves)}, out_dir)
     return stock.adjust_stock(products, moves)
+
+
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of a product's cost, price and availability, to look up past prices."""
+    changes = typed_requests(request_log(spark, data_dir), "product_change")
+    return history.price_history(ShopTables(spark, data_dir).products, changes)

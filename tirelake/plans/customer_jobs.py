@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tirelake.operators import accounts
 from tirelake.operators import customers as ops
+from tirelake.session import materialize
 from tirelake.sources.requests import request_log, typed_requests
 from tirelake.sources.tables import ShopTables, write_tables
 
@@ -55,3 +57,17 @@ def signup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signup_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.signup_screening(signup_requests(spark, data_dir))
+
+
+def customer_documents(spark: SparkSession, data_dir: str, customer_id: int | None = None) -> DataFrame:
+    """Everything stored about one or all customers, for the account page or a data request."""
+    return accounts.customer_documents(ShopTables(spark, data_dir), customer_id)
+
+
+def merge_duplicate_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The account to keep of each person; with ``out_dir``, also writes the merged tables."""
+    tables = ShopTables(spark, data_dir)
+    merged = materialize(accounts.duplicate_accounts(tables.customers), "accounts")
+    if out_dir is not None:
+        write_tables(spark, accounts.merged_tables(tables, merged), out_dir)
+    return merged

@@ -7,9 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tirelake.operators import exchanges as exch
+from tirelake.operators import references
 from tirelake.operators import reports as ops
+from tirelake.operators import visits
 from tirelake.sources.requests import request_log, typed_requests
-from tirelake.sources.tables import ShopTables
+from tirelake.sources.tables import ShopTables, write_tables
 
 
 def revenue_by_day(spark: SparkSession, data_dir: str, start: date | None = None,
@@ -59,3 +61,21 @@ def best_sellers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top-k products by units sold, with revenue and number of orders."""
     t = ShopTables(spark, data_dir)
     return ops.best_sellers(t.order_items, t.products, k)
+
+
+def bought_together(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Products to suggest on each product's page."""
+    return ops.bought_together(ShopTables(spark, data_dir).order_items, k)
+
+
+def visit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visits reach a product, the cart and the checkout per day."""
+    return visits.visit_funnel(request_log(spark, data_dir))
+
+
+def reference_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """State of every reference between tables; with ``out_dir``, also writes the rows at fault."""
+    tables = ShopTables(spark, data_dir)
+    if out_dir is not None:
+        write_tables(spark, {"reference_problems": references.reference_problems(tables)}, out_dir)
+    return references.reference_audit(tables)
