@@ -60,6 +60,35 @@ def test_later_copies_of_passages_go(spark, documents):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def _without_copies(rows, size):
+    """Words left of each text, by comparing every window with all earlier ones."""
+    seen, out = set(), {}
+    for doc, words in sorted(rows):
+        gone, own = set(), set()
+        for at in range(len(words) - size + 1):
+            window = tuple(words[at:at + size])
+            if window in seen or window in own:
+                gone |= set(range(at, at + size))
+            own.add(window)
+        seen |= own
+        out[doc] = [w for at, w in enumerate(words) if at not in gone]
+    return out
+
+
+def test_copies_go_wherever_they_start_and_end(documents):
+    rng = random.Random(4)
+    words = lambda n: ["w%d" % rng.randrange(10 ** 6) for _ in range(n)]
+    passages, rows = [words(70) for _ in range(6)], []
+    for doc in range(60):
+        own = words(rng.randrange(20))
+        for _ in range(rng.randrange(4)):
+            start = rng.randrange(40)
+            own += rng.choice(passages)[start:start + rng.randrange(25, 70)] + words(rng.randrange(9))
+        rows.append((doc, own))
+    got = {r.doc_id: r.text.split() for r in drop_repeated_lines(documents(*[(d, " ".join(w)) for d, w in rows])).collect()}
+    assert got == _without_copies(rows, 30)
+
+
 def _groups(rows, words, percent):
     sets = {}
     for doc, text in rows:

@@ -1,169 +1,209 @@
-"""Delete passages that an earlier document already holds, line by line.
-
-Crawled texts often lose their line breaks, so a line here ends at a line break or at
-the end of a sentence. Prefix doubling names the runs of lines that start at each line:
-the name of 2n lines comes from the names of their two halves, and any other length
-from two runs that overlap. Suffixes whose first lines share a name are an interval of
-the suffix array whose longest common prefix covers those lines. Only the intervals
-count, not their order, so they are formed by grouping names, and no common line has to
-be sorted in one place.
-
-The shortest runs of enough words, taken from every line forwards and backwards,
-together cover exactly the maximal repeated runs of at least that many words.
+"""Delete passages that an earlier document already holds, word by word.
+
+A passage counts as repeated if each window of ``min_words`` words in it occurs before.
+Comparing all windows would shuffle one row per word, so the text itself chooses anchors:
+each window picks the smallest hash among its runs of ``ANCHOR_WORDS`` words. Equal windows
+pick equal anchors wherever they stand, so only texts that share an anchor are compared.
+
+Neighbouring windows with one anchor form a block. Equal blocks are settled as a whole;
+where blocks of one anchor differ, as at the edges of a passage, one document for each
+different block lists its windows. Together they cover exactly the repeated passages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tirelake.llm.text import mixed, pieces, raw_texts
+from tirelake.session import materialize
 
-# A copied passage that starts within a sentence is found from its next line on, so
-# this lies well below the length of passages worth removing (about 50 words).
 MIN_WORDS = 30
-# A sentence of fewer words belongs to the line that follows it.
-SENTENCE_WORDS = 5
+# Shorter runs make fewer anchors, longer ones fewer that texts share by chance.
+ANCHOR_WORDS = 8
 _PIECE_BYTES = 2 << 20
 # Stands for a missing id, so that such documents come last.
 _LAST = (1 << 63) - 1
 
-_SPACE, _BREAK, _STOP = 1, 3, 4
-_KINDS = np.zeros(256, np.uint8)
-_KINDS[[32, 9, 11, 12, 13]] = _SPACE
-_KINDS[10] = _BREAK
-_KINDS[[33, 46, 63]] = _STOP
-
-
-@dataclass
-class Lines:
-    """The lines of several texts that hold words, in order, and their repeatable runs."""
-
-    text: np.ndarray    # number of the text that each line belongs to
-    begin: np.ndarray   # where its first word starts in the joined texts
-    first: np.ndarray   # runs: first line, line after the last, and name
-    end: np.ndarray
-    name: np.ndarray
-
-
-def _named_runs(lines: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Names of the runs ``[first, first + size)`` of line hashes, by prefix doubling."""
-    names = np.zeros(len(first), np.uint64)
-    level, width, odd = lines, 1, np.uint64(0x9E3779B97F4A7C15)
-    while len(first):
-        now = np.flatnonzero((size >= width) & (size < 2 * width))
-        names[now] = mixed(level[first[now]] * odd + level[first[now] + size[now] - width] + size[now].astype(np.uint64))
-        if not (size >= 2 * width).any():
-            break
-        level = mixed(level[:-width] * odd + level[width:] + np.uint64(width))
-        width *= 2
-    return names
-
-
-def split_lines(joined: bytes, ends: np.ndarray, min_words: int) -> Lines:
-    """Lines and runs of texts that were joined with a line break after each; ``ends`` tells where."""
-    kinds = _KINDS[np.frombuffer(joined, np.uint8)]
-    space = (kinds & _SPACE).astype(bool)
-    starts = ~space
-    starts[1:] &= space[:-1]
-    words = np.flatnonzero(starts)
-    breaks = np.flatnonzero((kinds == _BREAK) | ((kinds == _STOP) & np.append(space[1:], True)))
-    before = np.searchsorted(words, breaks)
-    sentence = np.diff(before, prepend=0)
-    breaks = (before[(kinds[breaks] == _BREAK) | (sentence >= SENTENCE_WORDS)])
-    total = np.unique(np.concatenate(([0], breaks)))  # words before each line, and in all
-    begin = words[total[:-1]]
-    text = np.searchsorted(ends, begin)
-    stops = np.append(begin[1:], len(joined))
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(joined[a:b].rstrip()) for a, b in zip(begin.tolist(), stops.tolist())),
-                         np.uint64, len(begin))
-    last = np.searchsorted(text, text, "right")
-    ahead = np.searchsorted(total, total[:-1] + min_words)
-    forwards = np.flatnonzero(ahead <= last)
-    behind = np.searchsorted(total, total[1:] - min_words, "right") - 1
-    backwards = np.flatnonzero((behind >= 0) & (behind >= np.searchsorted(text, text)))
-    number = len(begin) + 1
-    runs = np.unique(np.concatenate((forwards * number + ahead[forwards], behind[backwards] * number + backwards + 1)))
-    first, end = runs // number, runs % number
-    return Lines(text, begin, first, end, _named_runs(hashes, first, end - first).view(np.int64))
-
-
-def _joined(texts: list[bytes]) -> tuple[bytes, np.ndarray]:
-    return b"\n".join([*texts, b""]), np.cumsum([len(t) + 1 for t in texts]) - 1
-
-
-def run_names(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``owner, name`` of every shortest run of lines with at least ``min_words`` words."""
+_ODD = 0x9E3779B97F4A7C15
+_INVERSE = pow(_ODD, -1, 1 << 64)
+_SPACES = [9, 10, 11, 12, 13, 32]
+# A random number for each byte; white space adds nothing to a word.
+_BYTES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
+_BYTES[_SPACES] = 0
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    factors = np.full(count, base, np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors)
+
+
+class Passages:
+    """The words of several texts, and the blocks of windows that share an anchor."""
+
+    def __init__(self, texts: list[bytes], min_words: int) -> None:
+        self.min_words = min_words
+        self.joined = b"\n".join([*texts, b""])
+        self.ends = np.cumsum([len(t) + 1 for t in texts]) - 1
+        data = np.frombuffer(self.joined, np.uint8)
+        values = _BYTES[data]
+        starts = values != 0
+        starts[1:] &= values[:-1] == 0
+        self.begin = np.flatnonzero(starts)  # where each word starts in the joined texts
+        self.text = np.searchsorted(self.ends, self.begin)  # the text that each word belongs to
+        count = len(self.begin)
+        self._back = _powers(_INVERSE, len(data) + 1)
+        powers = _powers(_ODD, len(data))
+        words = np.add.reduceat(values * powers, self.begin) if count else np.zeros(0, np.uint64)
+        words = mixed(words * self._back[self.begin])
+        self._sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * powers[:count])))
+        self._find_blocks()
+
+    def names(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the words ``[first, end)``, equal for equal words wherever they stand."""
+        return mixed((self._sums[end] - self._sums[first]) * self._back[first])
+
+    def _find_blocks(self) -> None:
+        """``first`` and ``last`` window of each block, and its ``anchor``."""
+        size = min(ANCHOR_WORDS, self.min_words)
+        at = np.arange(max(len(self.begin) - size + 1, 0))
+        runs = self.names(at, at + size)
+        # The place stands in the low half, so that the first of equal runs is the smallest.
+        least = (runs & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
+        width, wanted = 1, self.min_words - size + 1
+        while width < wanted:
+            step = min(width, wanted - width)
+            least = np.minimum(least[:-step], least[step:])
+            width += step
+        chosen = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        whole = np.flatnonzero(self.text[:len(chosen)] == self.text[self.min_words - 1:])
+        chosen = chosen[whole]
+        edges = np.flatnonzero(np.diff(chosen, prepend=-1))
+        self.first = whole[edges]
+        self.last = whole[np.append(edges[1:], len(whole))[:len(edges)] - 1]
+        self.anchor = runs[chosen[edges]]
+        self.name = self.names(self.first, self.last + self.min_words)
+
+    def windows(self, blocks: np.ndarray) -> np.ndarray:
+        """First words of all windows of the chosen blocks, in order."""
+        sizes = (self.last - self.first + 1)[blocks]
+        return np.arange(sizes.sum()) + np.repeat(self.first[blocks] - np.cumsum(sizes) + sizes, sizes)
+
+
+def _keys(texts: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """One number for a name in one of the texts."""
+    return mixed(texts.astype(np.uint64) + np.uint64(1)) ^ names
+
+
+def _listed(column: pa.Array) -> np.ndarray:
+    """Keys of the names listed for each text."""
+    return _keys(pc.list_parent_indices(column).to_numpy(), pc.list_flatten(column).to_numpy().view(np.uint64))
+
+
+def _blocks(docs: DataFrame, min_words: int) -> DataFrame:
+    """``owner, anchor, name`` of every block."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, max_bytes=_PIECE_BYTES):
-            lines = split_lines(*_joined(raw_texts(piece.column("text"))), min_words)
+            found = Passages(raw_texts(piece.column("text")), min_words)
             yield pa.RecordBatch.from_arrays(
-                [piece.column("owner").take(pa.array(lines.text[lines.first])), pa.array(lines.name)],
-                names=["owner", "name"])
+                [piece.column("owner").take(pa.array(found.text[found.first])),
+                 pa.array(found.anchor.view(np.int64)), pa.array(found.name.view(np.int64))],
+                names=["owner", "anchor", "name"])
 
     return docs.select(_owner().alias("owner"), F.col("text").cast("string").alias("text")).mapInArrow(
-        extract, "owner long, name long")
+        extract, "owner long, anchor long, name long")
 
 
 def _owner() -> F.Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST))
 
 
-def _cut(texts: list[bytes], copied: list[set[int]], min_words: int) -> list[bytes | None]:
+def _later(runs: DataFrame) -> DataFrame:
+    """``owner, name`` of the runs that an earlier owner holds too."""
+    earliest = (runs.groupBy("name").agg(F.min("owner").alias("source"), F.max("owner").alias("latest"))
+                .filter("source < latest").drop("latest"))
+    return runs.join(earliest, "name").filter("owner > source").select("owner", "name")
+
+
+def _cut(texts: list[bytes], copied: pa.Array, min_words: int) -> list[bytes | None]:
     """Texts without copied runs and runs they repeat themselves; None where nothing goes."""
-    joined, ends = _joined(texts)
-    lines = split_lines(joined, ends, min_words)
-    gone = np.zeros(len(lines.text) + 1, np.int64)
-    seen: set[tuple[int, int]] = set()
-    owners = lines.text[lines.first].tolist()
-    for owner, first, end, name in zip(owners, lines.first.tolist(), lines.end.tolist(), lines.name.tolist()):
-        if name in copied[owner] or (owner, name) in seen:
-            gone[first] += 1
-            gone[end] -= 1
-        seen.add((owner, name))
+    found = Passages(texts, min_words)
+    gone = np.zeros(len(found.begin) + 1, np.int64)
+    listed, owners = _listed(copied), found.text[found.first]
+    whole = np.isin(_keys(owners, found.name), listed)
+    np.add.at(gone, found.first[whole], 1)
+    np.add.at(gone, found.last[whole] + min_words, -1)
+    # Other windows can only be copies in texts with listed names or with an anchor twice.
+    _, which, times = np.unique(_keys(owners, found.anchor), return_inverse=True, return_counts=True)
+    open_texts = np.zeros(len(texts), bool)
+    open_texts[pc.list_parent_indices(copied).to_numpy()] = True
+    first = found.windows(np.flatnonzero(open_texts[owners] | (times[which] > 1)))
+    keys = np.concatenate((listed, _keys(found.text[first], found.names(first, first + min_words))))
+    again = np.ones(len(keys), bool)
+    again[np.unique(keys, return_index=True)[1]] = False
+    first = first[again[len(listed):]]
+    np.add.at(gone, first, 1)
+    np.add.at(gone, first + min_words, -1)
     gone = np.cumsum(gone[:-1]) > 0
     out: list[bytes | None] = [None] * len(texts)
-    starts = ends - [len(t) for t in texts]
-    for text in np.unique(lines.text[gone]).tolist():
-        own = slice(*np.searchsorted(lines.text, [text, text + 1]))
-        edges = [*lines.begin[own].tolist(), int(ends[text])]
-        kept = [joined[starts[text]:edges[0]]]
-        kept += [joined[a:b] for a, b, drop in zip(edges, edges[1:], gone[own].tolist()) if not drop]
-        out[text] = b"".join(kept)
+    starts = found.ends - [len(t) for t in texts]
+    for text in np.unique(found.text[gone]).tolist():
+        own = slice(*np.searchsorted(found.text, [text, text + 1]))
+        turns = np.flatnonzero(np.diff(gone[own], prepend=False))
+        edges = [int(starts[text]), *found.begin[own][turns].tolist(), int(found.ends[text])]
+        out[text] = b"".join(found.joined[a:b] for a, b in zip(edges[::2], edges[1::2]))
     return out
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The documents without lines that are later copies of passages of ``min_words`` or more words.
-
-    The copy in the document of the smallest id stays, and within one document the first.
-    All rows and columns stay; a document that is wholly a copy keeps an empty text.
-    ``n_chars``, if there is one, follows the text. Short repeated lines stay, as do null
-    and empty texts. Rows that share an id count as one document and lose nothing to each
-    other; rows without an id come last and count as one document too.
+    """The documents without later copies of passages of ``min_words`` or more words.
+
+    Passages may start and end anywhere, also within lines and sentences; only the words
+    count, not the white space between them. The copy in the document of the smallest id
+    stays, and within one document the first. All rows and columns stay; a document that is
+    wholly a copy keeps an empty text. ``n_chars``, if there is one, follows the text.
+    Shorter repeated passages stay, as do null and empty texts. Rows that share an id count
+    as one document and lose nothing to each other; rows without an id come last and count
+    as one document too.
     """
-    runs = run_names(docs, min_words)
-    earliest = (runs.groupBy("name").agg(F.min("owner").alias("source"), F.max("owner").alias("latest"))
-                .filter("source < latest").drop("latest"))
-    copies = (runs.join(earliest, "name").filter("owner > source")
-              .groupBy("owner").agg(F.collect_set("name").alias("names")))
+    blocks = _blocks(docs, min_words)
+    shared = materialize(blocks.groupBy("anchor").agg(F.min("owner").alias("low"), F.max("owner").alias("high"))
+                         .filter("low < high").select("anchor"), "shared-anchors")
+    blocks = materialize(blocks.join(shared, "anchor"), "shared-blocks")
+    forks = (blocks.groupBy("anchor").agg(F.min("name").alias("low"), F.max("name").alias("high"))
+             .filter("low < high").select("anchor"))
+    differing = (blocks.groupBy("anchor", "name").agg(F.min("owner").alias("owner")).join(forks, "anchor")
+                 .groupBy("owner").agg(F.collect_list("name").alias("names")))
     names, schema = docs.columns, docs.schema
     extra = "copied_" + "_".join(names)
-    rows = docs.withColumn(extra + "_by", _owner()).join(
-        copies.select(F.col("owner").alias(extra + "_by"), F.col("names").alias(extra)), extra + "_by", "left")
+
+    def with_names(found: DataFrame, how: str) -> DataFrame:
+        rows = docs.withColumn(extra + "_by", _owner()).join(
+            found.select(F.col("owner").alias(extra + "_by"), F.col("names").alias(extra)), extra + "_by", how)
+        return rows.select(*[F.col(f"`{c}`") for c in names], extra + "_by", extra)
+
+    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, max_bytes=_PIECE_BYTES):
+            found = Passages(raw_texts(piece.column("text")), min_words)
+            wanted = np.isin(_keys(found.text[found.first], found.name), _listed(piece.column(extra)))
+            first = found.windows(np.flatnonzero(wanted))
+            yield pa.RecordBatch.from_arrays(
+                [piece.column(extra + "_by").take(pa.array(found.text[first])),
+                 pa.array(found.names(first, first + min_words).view(np.int64))], names=["owner", "name"])
+
+    windows = with_names(differing, "inner").mapInArrow(list_windows, "owner long, name long")
+    copies = _later(blocks.select("owner", "name")).unionAll(_later(windows))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, max_bytes=_PIECE_BYTES):
-            copied = [set(found or ()) for found in piece.column(extra).to_pylist()]
-            texts = _cut(raw_texts(piece.column("text")), copied, min_words)
+            texts = _cut(raw_texts(piece.column("text")), piece.column(extra), min_words)
             changed = pa.array([t is not None for t in texts])
             new = pa.array(texts, pa.binary()).cast(pa.string())
             columns = {name: piece.column(name) for name in names}
@@ -172,4 +212,4 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
                 columns["n_chars"] = pc.if_else(changed, pc.utf8_length(new).cast(columns["n_chars"].type), columns["n_chars"])
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
-    return rows.select(*[F.col(f"`{c}`") for c in names], extra).mapInArrow(clean, schema)
+    return with_names(copies.groupBy("owner").agg(F.collect_set("name").alias("names")), "left").mapInArrow(clean, schema)
