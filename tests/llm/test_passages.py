@@ -89,6 +89,14 @@ def test_copies_go_wherever_they_start_and_end(documents):
     assert got == _without_copies(rows, 30)
 
 
+def test_rows_without_an_id_lose_copies_to_each_other(documents):
+    words = " ".join("w%d" % n for n in range(40))
+    docs = documents((None, f"{words} a"), (None, f"{words} b"), (None, words), (None, words), (None, None))
+    texts = [r.text for r in drop_repeated_lines(docs).collect()]
+    assert len(texts) == 5 and None in texts
+    assert sum(words in (t or "") for t in texts) == 1
+
+
 def _groups(rows, words, percent):
     sets = {}
     for doc, text in rows:

@@ -27,8 +27,8 @@ MIN_WORDS = 30
 # Shorter runs make fewer anchors, longer ones fewer that texts share by chance.
 ANCHOR_WORDS = 8
 _PIECE_BYTES = 2 << 20
-# Stands for a missing id, so that such documents come last.
-_LAST = (1 << 63) - 1
+# Rows without an id are numbered from here, so that they come last.
+_UNNAMED = 1 << 62
 
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
@@ -107,7 +107,7 @@ def _listed(column: pa.Array) -> np.ndarray:
 
 
 def _blocks(docs: DataFrame, min_words: int) -> DataFrame:
-    """``owner, anchor, name`` of every block."""
+    """``owner, anchor, name`` of every block in the ``text`` of each ``owner``."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, max_bytes=_PIECE_BYTES):
@@ -117,12 +117,17 @@ def _blocks(docs: DataFrame, min_words: int) -> DataFrame:
                  pa.array(found.anchor.view(np.int64)), pa.array(found.name.view(np.int64))],
                 names=["owner", "anchor", "name"])
 
-    return docs.select(_owner().alias("owner"), F.col("text").cast("string").alias("text")).mapInArrow(
-        extract, "owner long, anchor long, name long")
+    return docs.mapInArrow(extract, "owner long, anchor long, name long")
 
 
-def _owner() -> F.Column:
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST))
+def _with_owner(docs: DataFrame, owner: str) -> DataFrame:
+    """The documents with their id as ``owner``, or a number of its own for each row without one."""
+    # The numbers depend on how the rows are read, so they are written once.
+    unnamed = materialize(docs.filter("doc_id is null").withColumn(owner, F.monotonically_increasing_id() + _UNNAMED),
+                          "unnamed-documents")
+    named = docs.filter("doc_id is not null").withColumn(owner, F.col("doc_id").cast("long"))
+    # Never null, which spares the joins a filter and lets them share one shuffle of the texts.
+    return named.unionAll(unnamed).withColumn(owner, F.coalesce(owner, F.lit(_UNNAMED)))
 
 
 def _later(runs: DataFrame) -> DataFrame:
@@ -170,10 +175,13 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     stays, and within one document the first. All rows and columns stay; a document that is
     wholly a copy keeps an empty text. ``n_chars``, if there is one, follows the text.
     Shorter repeated passages stay, as do null and empty texts. Rows that share an id count
-    as one document and lose nothing to each other; rows without an id come last and count
-    as one document too.
+    as one document and lose nothing to each other; rows without an id come last, each as a
+    document of its own.
     """
-    blocks = _blocks(docs, min_words)
+    names, schema = docs.columns, docs.schema
+    extra = "copied_" + "_".join(names)
+    docs = _with_owner(docs, extra + "_by")
+    blocks = _blocks(docs.select(F.col(extra + "_by").alias("owner"), F.col("text").cast("string").alias("text")), min_words)
     shared = materialize(blocks.groupBy("anchor").agg(F.min("owner").alias("low"), F.max("owner").alias("high"))
                          .filter("low < high").select("anchor"), "shared-anchors")
     blocks = materialize(blocks.join(shared, "anchor"), "shared-blocks")
@@ -181,11 +189,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
              .filter("low < high").select("anchor"))
     differing = (blocks.groupBy("anchor", "name").agg(F.min("owner").alias("owner")).join(forks, "anchor")
                  .groupBy("owner").agg(F.collect_list("name").alias("names")))
-    names, schema = docs.columns, docs.schema
-    extra = "copied_" + "_".join(names)
 
     def with_names(found: DataFrame, how: str) -> DataFrame:
-        rows = docs.withColumn(extra + "_by", _owner()).join(
+        rows = docs.join(
             found.select(F.col("owner").alias(extra + "_by"), F.col("names").alias(extra)), extra + "_by", how)
         return rows.select(*[F.col(f"`{c}`") for c in names], extra + "_by", extra)
 
