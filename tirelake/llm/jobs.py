@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tirelake.llm import (chat_format, decontamination, likelihood, line_dedup, mixing, near_duplicates, quality,
-                          top_products, toxicity, url_filter)
+                          resampling, token_files, top_products, toxicity, turn_trie, url_filter)
 from tirelake.llm.text import fold
+from tirelake.session import scratch_path
 
 # Hosts and folders that a page's URL may lie below; the longest one that fits decides.
 URL_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
              ("net", "/es/", "block"), ("net", "/fr/", "block"))
 COPY_SHINGLE_WORDS = 4
 VECTOR_SCALE = 256
+# A tokenizer that drops white space, in the folder named by TOKENIZER_DIR.
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -99,3 +106,29 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely a byte model finds every document, learnt from nine tenths of them."""
     return likelihood.text_likelihood(_table(spark, data_dir, "documents"), _held_out(10, 0))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document reads like the benchmark, and the tenth drawn by that weight."""
+    ranked = resampling.rank_by_importance(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), longest=1)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write all documents as token ids and tell what the files hold of each.
+
+    The files go to ``out_dir``, or else to a new folder below the shared checkpoint folder.
+    """
+    definition = Path(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)).read_text(encoding="utf-8")
+    path = out_dir or scratch_path(spark, "token-ids")
+    token_files.write_token_ids(_table(spark, data_dir, "documents"), path, definition, END_ID, by_word=True)
+    return token_files.read_token_ids(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every beginning that conversations share, with a digest of the ids that end there."""
+    nodes, ends = turn_trie.turn_trie(turns, conversations)
+    return (nodes.join(turn_trie.end_digests(ends), ["conv_id", "depth"], "left")
+            .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"),
+                    F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")))
