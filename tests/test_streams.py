@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tirelake.sources.requests import distinct_requests, request_log
 from tirelake.sources.tables import ShopTables
 from tirelake.streaming import cart_expiry, stock, status
+from tirelake.streaming.keyed_table import KeyedTable
 from tirelake.operators import stock as stock_ops
 
 
@@ -134,3 +137,32 @@ def test_streams_count_requests_whose_files_arrive_newest_first(spark, small_dir
     touches = distinct_requests(log, ["cart_add"]).where("customer_id is not null and product_id is not null")
     assert (sorted(map(tuple, cart_expiry.runs_from_sink(spark, f"{scratch}/runs").collect()))
             == sorted(map(tuple, cart_expiry.cart_runs(touches).collect())))
+
+
+def test_stored_table_survives_repeated_and_failed_batches(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/table", ["k"], "k bigint, n bigint", buckets=3)
+    frame = lambda *rows: spark.createDataFrame(rows, "k bigint, n bigint")
+    add = lambda stored, new, _: stored.unionByName(new).groupBy("k").agg(F.sum("n").alias("n"))
+    now = lambda: {r.k: r.n for r in table.read().collect()}
+    assert table.is_new() and now() == {}
+    table.merge(frame((1, 1), (2, 1), (3, 1)), 0, add)
+    table.merge(frame((2, 5), (4, 1)), 1, add)
+    before = now()
+    table.merge(frame((2, 5), (4, 1)), 1, add)
+    assert now() == before == {1: 1, 2: 6, 3: 1, 4: 1}
+    broken = F.when(F.col("n") < 9, F.col("n")).otherwise(F.raise_error(F.lit("stopped for the test")).cast("bigint"))
+    with pytest.raises(Exception, match="stopped for the test"):
+        table.merge(frame((1, 9)), 2, lambda stored, new, _: add(stored, new, _).withColumn("n", broken))
+    assert now() == before
+    table.merge(frame((1, 0)), 2, lambda stored, new, _: stored.where("k <> 1"))
+    assert now() == {2: 6, 3: 1, 4: 1}
+
+
+def test_late_touch_joins_two_runs(spark):
+    at = lambda minutes: dt.datetime(2025, 12, 1) + dt.timedelta(minutes=minutes)
+    runs = [(1, 1, at(0), at(10), 2), (1, 1, at(65), at(90), 3), (2, 1, at(40), at(40), 1), (1, 1, at(121), at(121), 1)]
+    schema = "customer_id long, product_id long, run_start timestamp, last_touch timestamp, touches long"
+    joined = lambda more: sorted((r.customer_id, r.touches) for r in cart_expiry.joined_runs(spark.createDataFrame(runs + more, schema)).collect())
+    assert joined([]) == [(1, 1), (1, 2), (1, 3), (2, 1)]
+    assert joined([(1, 1, at(20), at(20), 1)]) == [(1, 1), (1, 3), (1, 3), (2, 1)]
+    assert joined([(1, 1, at(40), at(40), 1)]) == [(1, 1), (1, 6), (2, 1)]

@@ -181,8 +181,8 @@ def import_customers(customers: DataFrame, changes: DataFrame):
 def _holders_at(probe: DataFrame, events: DataFrame, emails: DataFrame,
                 who_open: DataFrame) -> DataFrame:
     """Per probe (seq, who, email): is the email held by another customer at that
-    moment (``held``), and does such a holder have an earlier undecided update
-    that might free it (``holder_open``)?
+    moment (``held``), does such a holder have an earlier undecided update
+    that might free it (``holder_open``), and is there one that has none (``firm``)?
 
     Instead of pairing a probe with every holder of its email, holding
     intervals are turned into +1/-1 marks and summed in arrival order per email
@@ -235,11 +235,10 @@ def _holders_at(probe: DataFrame, events: DataFrame, emails: DataFrame,
               .withColumn("_own", F.coalesce(F.col("own_email") == F.col("email"),
                                              F.lit(False))))
     own_blocks = F.col("_own") & F.coalesce(F.col("who_open") < F.col("seq"), F.lit(False))
-    return joined.select(
-        "seq",
-        (F.coalesce(F.col("n_all"), F.lit(0)) - F.col("_own").cast("bigint") > 0).alias("held"),
-        (F.coalesce(F.col("n_blk"), F.lit(0)) - own_blocks.cast("bigint") > 0)
-        .alias("holder_open"))
+    holders = F.coalesce(F.col("n_all"), F.lit(0)) - F.col("_own").cast("bigint")
+    may_leave = F.coalesce(F.col("n_blk"), F.lit(0)) - own_blocks.cast("bigint")
+    return joined.select("seq", (holders > 0).alias("held"), (may_leave > 0).alias("holder_open"),
+                         (holders > may_leave).alias("firm"))
 
 
 def settle_customer_identities(customers: DataFrame, requests: DataFrame) -> DataFrame:
@@ -254,7 +253,9 @@ def settle_customer_identities(customers: DataFrame, requests: DataFrame) -> Dat
     change the answer: no earlier undecided request wants the same email (or,
     for a sign-up, the same CPF), and no current holder of the email has an
     earlier undecided update that might free it.  The earliest undecided
-    request always qualifies, so the loop ends.  Returns seq, accepted.
+    request always qualifies, so the loop ends.  However many requests want the
+    email of a holder with no earlier undecided update, all are refused at once,
+    as are all sign-ups with a taken CPF.  Returns seq, accepted.
     """
     spark = customers.sparkSession
     checkpoint_root(spark)
@@ -310,10 +311,10 @@ def settle_customer_identities(customers: DataFrame, requests: DataFrame) -> Dat
                    | F.coalesce(F.col("holder_open"), F.lit(False))
                    | (F.col("is_insert") & F.coalesce(F.col("cpf_open") < F.col("seq"),
                                                        F.lit(False))))
-        taken = (F.coalesce(F.col("held"), F.lit(False))
-                 | (F.col("is_insert") & F.coalesce(F.col("cpf_since") < F.col("seq"),
-                                                     F.lit(False))))
-        decided = verdict.select("seq", F.when(blocked, F.lit("U")).when(taken, F.lit("R"))
+        cpf_taken = F.col("is_insert") & F.coalesce(F.col("cpf_since") < F.col("seq"), F.lit(False))
+        hopeless = F.coalesce(F.col("firm"), F.lit(False)) | cpf_taken
+        decided = verdict.select("seq", F.when(hopeless, F.lit("R")).when(blocked, F.lit("U"))
+                                 .when(F.coalesce(F.col("held"), F.lit(False)), F.lit("R"))
                                  .otherwise(F.lit("A")).alias("_new"))
         state = materialize(state.join(decided, "seq", "left")
                             .select("seq", F.coalesce("_new", "state").alias("state")),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tirelake.session import scratch_path
 from tirelake.sources.tables import ShopTables, write_tables
-from tirelake.streaming import cart_expiry, cart_state, stock, status
+from tirelake.streaming import cart_expiry, cart_state, request_tables, stock, status
 
 
 def _log_source(data_dir: str) -> str:
@@ -21,6 +21,15 @@ def _log_source(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/api_requests*.parquet"
 
 
+def request_tables_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Split the log into one typed table per kind below ``<work_dir>/sink`` and count their requests."""
+    work = work_dir or scratch_path(spark, "request-tables-stream")
+    request_tables.start_request_tables_stream(spark, _log_source(data_dir), f"{work}/sink", f"{work}/checkpoint",
+                                               max_files_per_trigger, data_dir)
+    return request_tables.table_summary(spark, f"{work}/sink")
+
+
 def stock_level_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Current stock per product after streaming every stock movement."""

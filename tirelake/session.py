@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Folders that ``materialize`` has written in this process.
+# Folders that ``write_new`` has written in this process.
 _written: set[str] = set()
 
 # Settings every job relies on: UTC instants, adaptive execution (runtime
@@ -58,7 +60,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     This cuts the lineage like ``checkpoint()`` but computes the frame only
@@ -66,11 +68,30 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     recomputation of everything before it.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    _written.add(path)
+    write_new(df, path, partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_new(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as Parquet to a folder that does not exist yet; ``remove_written`` may delete it."""
+    df.write.parquet(path, partitionBy=list(partition_by))
+    _written.add(path)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """A path of Hadoop's and the file system that holds it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``write_new`` made in this run; others are left alone."""
+    if path in _written:
+        _written.remove(path)
+        folder, files = hadoop_path(spark, path)
+        files.delete(folder, True)
+
+
 def discard(df: DataFrame) -> None:
     """Delete the files behind a frame that ``materialize`` returned in this run.
 
@@ -79,7 +100,4 @@ def discard(df: DataFrame) -> None:
     files = df.inputFiles()
     path = next((p for p in _written if files and all(f"/{os.path.basename(p)}/" in f for f in files)), None)
     if path:
-        _written.remove(path)
-        jvm = df.sparkSession._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        remove_written(df.sparkSession, path)

@@ -10,13 +10,15 @@ failing the request.  A body that is not one JSON object is *malformed*.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tirelake.functions.money import int_from_text, money_from_text
+from tirelake.session import discard, materialize
 from tirelake.sources.tables import read_table
 
 CORRUPT = "_corrupt"
@@ -50,6 +52,8 @@ LIST_FIELDS = {
 }
 
 BODY_KINDS = tuple(BODY_FIELDS)
+COLUMN_KINDS = ("product_view", "cart_view", "cart_clear", "cart_add", "cart_set", "cart_remove",
+                "stock_move", "order_status")
 
 BASE_COLUMNS = ["seq", "ts", "kind", "customer_id", "guest_id", "product_id", "order_id",
                 "cart_item_id", "quantity", "status", "body"]
@@ -73,16 +77,8 @@ def distinct_requests(log: DataFrame, kinds: Iterable[str] | None = None) -> Dat
     return log.distinct()
 
 
-def _body_schema(kind: str) -> StructType:
-    fields = []
-    for name in BODY_FIELDS[kind]:
-        if name in LIST_FIELDS:
-            item = StructType([StructField(k, StringType()) for k in LIST_FIELDS[name]])
-            fields.append(StructField(name, ArrayType(item)))
-        else:
-            fields.append(StructField(name, StringType()))
-    fields.append(StructField(CORRUPT, StringType()))
-    return StructType(fields)
+def _texts(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def body_is_object(body: Column, parsed: Column) -> Column:
@@ -96,13 +92,22 @@ def body_is_object(body: Column, parsed: Column) -> Column:
             & F.regexp_like(body, F.lit(r"(?s)^\s*\{.*\}\s*$")))
 
 
+def _read_body(fields: Iterable[str]) -> Column:
+    return F.from_json(F.col("body"), _texts([*fields, CORRUPT]),
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
+
+
 def parse_body(df: DataFrame, kind: str) -> DataFrame:
-    """Add ``j`` (the body as a struct of texts) and ``parsed`` for one kind."""
-    j = F.from_json(F.col("body"), _body_schema(kind),
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
-                     "allowSingleQuotes": "false"})
-    return (df.withColumn("j", j)
-            .withColumn("parsed", body_is_object(F.col("body"), F.col("j"))))
+    """Add ``j`` (the body as a struct of texts and lists) and ``parsed`` for one kind.
+
+    Every field is read as text first, so that no field of another type than expected makes
+    a body malformed. A list that is none reads as NULL.
+    """
+    df = df.withColumn("j", _read_body(BODY_FIELDS[kind])).withColumn("parsed", body_is_object(F.col("body"), F.col("j")))
+    for name in [f for f in BODY_FIELDS[kind] if f in LIST_FIELDS]:
+        items = F.from_json(F.col("j")[name], ArrayType(_texts(LIST_FIELDS[name])))
+        df = df.withColumn("j", F.col("j").withField(name, items))
+    return df
 
 
 def _blank_to_null(c: Column) -> Column:
@@ -213,10 +218,17 @@ def op_from_raw_body(body: Column) -> Column:
     """The ``op`` of a change request read from raw text, for bodies that do not parse.
 
     A truncated or mistyped body still says what it meant to do; a request is
-    classified by that op and then reported as malformed.
+    classified by that op and then reported as malformed. One that holds the word
+    ``"insert"`` in double quotes anywhere counts as an insert.
     """
     found = F.regexp_extract(body, r'"op"\s*[:=]\s*"([A-Za-z_]+)"', 1)
-    return F.when(found != "", found)
+    return F.when(F.contains(body, F.lit('"insert"')), F.lit("insert")).when(found != "", found)
+
+
+def _parses() -> Column:
+    """Whether a request of any kind can be read: those without a body always can."""
+    needs_body = F.col("kind").isin(list(BODY_KINDS))
+    return F.when(needs_body, body_is_object(F.col("body"), _read_body([]))).otherwise(F.lit(True))
 
 
 def parse_api_requests(log: DataFrame) -> DataFrame:
@@ -225,28 +237,22 @@ def parse_api_requests(log: DataFrame) -> DataFrame:
     Kinds that carry their data in a body are malformed when the body is NULL
     or not one JSON object; other kinds read their columns and always parse.
     """
-    df = distinct_requests(log)
-    probe = F.from_json(F.col("body"), StructType([StructField(CORRUPT, StringType())]),
-                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
-                         "allowSingleQuotes": "false"})
-    needs_body = F.col("kind").isin(list(BODY_KINDS))
-    parsed = F.when(needs_body, body_is_object(F.col("body"), probe)).otherwise(F.lit(True))
-    return df.select("seq", "ts", "kind", "customer_id", parsed.alias("parsed"))
+    return distinct_requests(log).select("seq", "ts", "kind", "customer_id", _parses().alias("parsed"))
 
 
-def request_tables(log: DataFrame) -> dict[str, DataFrame]:
-    """One typed table per kind (lists kept as arrays of structs), plus ``malformed``.
+@contextmanager
+def request_tables(log: DataFrame, dedupe: bool = True) -> Iterator[dict[str, DataFrame]]:
+    """One typed table per kind (lists kept as arrays of structs), plus ``malformed`` and ``other``.
 
-    ``malformed`` keeps the raw body of every request set aside.
+    ``malformed`` keeps the raw body of every request set aside, ``other`` requests of unknown
+    kinds; each ``seq`` is in one table. The log is read and freed of copies once and stored by
+    table, so the tables can be read while the context lasts.
     """
-    kinds = ["product_view", "cart_view", "cart_clear", "cart_add", "cart_set", "cart_remove",
-             "stock_move", "order_status", *BODY_KINDS]
-    tables = {}
-    for kind in kinds:
-        typed = typed_requests(log, kind)
-        tables[kind] = typed.where(F.col("parsed")).drop("body", "parsed")
-    parsed = parse_api_requests(log)
-    tables["malformed"] = (parsed.where(~F.col("parsed")).select("seq")
-                           .join(distinct_requests(log), "seq")
-                           .select("seq", "ts", "kind", "customer_id", "body"))
-    return tables
+    kinds = [*COLUMN_KINDS, *BODY_KINDS]
+    table = (F.when(~_parses(), F.lit("malformed")).when(F.col("kind").isin(kinds), F.col("kind")).otherwise(F.lit("other")))
+    requests = distinct_requests(log) if dedupe else log
+    stored = materialize(requests.select(*BASE_COLUMNS, table.alias("table")), "requests", ["table"])
+    rows_of = lambda name: stored.where(F.col("table") == name).drop("table")
+    yield {**{kind: typed_requests(rows_of(kind), kind, dedupe=False).drop("body", "parsed") for kind in kinds},
+           "malformed": rows_of("malformed").select("seq", "ts", "kind", "customer_id", "body"), "other": rows_of("other")}
+    discard(stored)

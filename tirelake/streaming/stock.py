@@ -5,42 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tirelake.streaming.common import (drop_redeliveries,
-                                       folder_sink, read_sink, request_stream, run_available)
+from tirelake.operators.stock import stock_changes
+from tirelake.streaming.common import drop_redeliveries, request_stream, run_available
+from tirelake.streaming.keyed_table import KeyedTable
 
 
-def stock_change_stream(stream: DataFrame, products: DataFrame) -> DataFrame:
-    """Running summed change per known product (update-mode aggregation).
+def stock_table(spark: SparkSession, sink_dir: str) -> KeyedTable:
+    """The stored stock of every product: ``product_id, stock``."""
+    return KeyedTable(spark, sink_dir, ["product_id"], "product_id bigint, stock bigint", buckets=8)
 
-    Movements are joined to the static catalog, so unknown products drop
-    out; the partial sums are combined map-side before the shuffle.
-    """
-    moves = drop_redeliveries(stream.where(F.col("kind") == "stock_move"))
-    known = products.select(F.col("id").alias("product_id"))
-    return (moves.join(known, "product_id", "inner")
-            .groupBy("product_id")
-            .agg(F.sum(F.coalesce(F.col("quantity"), F.lit(0)).cast("bigint")).alias("change"),
-                 F.count(F.lit(1)).alias("moves")))
+
+def _opening(products: DataFrame) -> DataFrame:
+    return products.select(F.col("id").alias("product_id"), F.coalesce("stock", F.lit(0)).cast("bigint").alias("opening"))
 
 
 def start_stock_level_stream(spark: SparkSession, source: str, products: DataFrame,
                              sink_dir: str, checkpoint: str,
                              max_files_per_trigger: int | None = None,
                              base_path: str | None = None) -> None:
-    """Process all available movements into ``sink_dir`` (resumable from ``checkpoint``)."""
-    changes = stock_change_stream(request_stream(spark, source, max_files_per_trigger, base_path), products)
-    run_available(changes.writeStream.outputMode("update").foreachBatch(folder_sink(sink_dir)),
-                  checkpoint)
+    """Apply all available movements to the stock stored at ``sink_dir`` (resumable from ``checkpoint``).
+
+    The first run stores every product's opening stock. Movements of unknown products drop
+    out; a product that is new in ``products`` joins with its first movement.
+    """
+    table = stock_table(spark, sink_dir)
+
+    def apply(moves: DataFrame, batch_id: int) -> None:
+        table.merge(stock_changes(moves), batch_id, lambda stored, changes, of_batch: (
+            of_batch(_opening(products)).join(stored, "product_id", "left").join(changes, "product_id", "left")
+            .select("product_id", (F.coalesce("stock", "opening") + F.coalesce("change", F.lit(0))).alias("stock"))))
+
+    if table.is_new():
+        table.merge(_opening(products), -1, lambda _, opening, __: opening.withColumnRenamed("opening", "stock"))
+    moves = drop_redeliveries(request_stream(spark, source, max_files_per_trigger, base_path).where(F.col("kind") == "stock_move"))
+    run_available(moves.select("product_id", "quantity").writeStream.foreachBatch(apply), checkpoint)
 
 
 def current_stock(spark: SparkSession, products: DataFrame, sink_dir: str) -> DataFrame:
-    """Every product's stock: opening stock plus the latest summed change in the sink."""
-    sink = read_sink(spark, sink_dir)
-    opening = products.select(F.col("id").alias("product_id"),
-                              F.coalesce(F.col("stock"), F.lit(0)).cast("bigint").alias("opening"))
-    if sink is None:
-        return opening.select("product_id", F.col("opening").alias("stock"))
-    latest = sink.groupBy("product_id").agg(F.max_by("change", "batch_id").alias("change"))
-    return (opening.join(latest, "product_id", "left")
-            .select("product_id",
-                    (F.col("opening") + F.coalesce(F.col("change"), F.lit(0))).alias("stock")))
+    """Every product's stock as stored; products without a stored one have their opening stock."""
+    return (_opening(products).join(stock_table(spark, sink_dir).read(), "product_id", "left")
+            .select("product_id", F.coalesce("stock", "opening").alias("stock")))
