@@ -90,12 +90,14 @@ def test_cart_runs_stream_equals_batch_sessions(spark, small_dir, scratch):
     assert got == want
 
 
-def test_cart_state_stream_equals_batch_replay(spark, small_dir, scratch):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_cart_state_stream_equals_batch_replay(spark, small_dir, scratch, newest_first):
     from tirelake.operators.cart_replay import replay_cart_requests
     from tirelake.plans.batch_jobs import CART_KINDS
     from tirelake.sources.requests import typed_requests
     from tirelake.streaming import cart_state
-    paths = _split_log(spark, small_dir, scratch)
+    paths = _split_log(spark, small_dir, scratch)[::-1 if newest_first else 1]
+    delay = dt.timedelta(days=60 if newest_first else 2)
     live = os.path.join(scratch, "live")
     os.makedirs(live)
     t = ShopTables(spark, small_dir)
@@ -103,10 +105,10 @@ def test_cart_state_stream_equals_batch_replay(spark, small_dir, scratch):
     source = os.path.join(live, "*", "*.parquet")
     _stage(paths, live, 2)
     cart_state.start_cart_state_stream(spark, source, t.cart_items, t.products, sink, ckpt, 1,
-                                       live)
+                                       live, delay)
     _stage(paths, live, 4)
     cart_state.start_cart_state_stream(spark, source, t.cart_items, t.products, sink, ckpt, 1,
-                                       live)
+                                       live, delay)
     got = sorted((r.customer_id, r.product_id, r.quantity, r.unit_price, r.expires_at)
                  for r in cart_state.live_carts(spark, t.cart_items, sink).collect())
     log = request_log(spark, small_dir)

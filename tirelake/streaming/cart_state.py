@@ -7,12 +7,19 @@ A customer's state is their cart lines; it is seeded from the stored
 ``cart_items`` through a stream-static join the first time the customer shows
 up; an emptied cart keeps an empty state so it is not seeded again.  Each micro-batch emits the whole
 current cart of every customer it touched (or an empty-cart marker) plus the
-outcome of every request, into an exactly-once folder sink.
+outcomes of their requests, into an exactly-once folder sink.
+
+Files may bring requests in any order.  The state therefore holds the cart as it was
+``MAX_DELAY`` before the customer's newest request and all requests since; every batch
+replays those in ``seq`` order together with the new ones.  Only a request that comes later
+than that is applied on top of what followed it.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from datetime import timedelta
 from decimal import Decimal
 from types import SimpleNamespace
 
@@ -28,7 +35,10 @@ from tirelake.streaming.common import (drop_redeliveries,
                                        folder_sink, read_sink, request_stream, run_available)
 
 CART_KINDS = ("cart_add", "cart_set", "cart_remove", "cart_clear", "cart_view", "guest_merge")
-STATE_SCHEMA = "lines string"
+STATE_SCHEMA = "lines string, recent string"
+MAX_DELAY = timedelta(days=7)
+_EVENT_FIELDS = ["seq", "pos", "ts", "kind", "product_id", "qty", "price", "line_id", "active", "stock", "current_price",
+                 "known", "parsed"]
 LINE_STRUCT = ("array<struct<id:bigint,product_id:bigint,quantity:int,"
                "unit_price:decimal(12,2),expires_at:timestamp>>")
 
@@ -66,66 +76,79 @@ def cart_events(stream: DataFrame, cart_items: DataFrame, products: DataFrame) -
             .withColumn("expires_at", F.lit(None).cast("timestamp")))
 
 
+def _plain(value):
+    """A value as JSON can hold it."""
+    if isinstance(value, Decimal):
+        return {"d": str(value)}
+    if isinstance(value, pd.Timestamp):
+        return {"t": value.isoformat()}
+    return None if value is pd.NaT else value
+
+
+def _typed(value):
+    """A value as it was before ``_plain``."""
+    if isinstance(value, dict):
+        return Decimal(value["d"]) if "d" in value else pd.Timestamp(value["t"])
+    return value
+
+
 def _dump(folds: dict) -> str:
-    def enc(v):
-        if isinstance(v, Decimal):
-            return {"d": str(v)}
-        if isinstance(v, pd.Timestamp):
-            return {"t": v.isoformat()}
-        return v
-    return json.dumps({str(p): [[list(k), [enc(x) for x in line]] for k, line in f.lines.items()]
-                       for p, f in folds.items()})
+    return json.dumps({str(p): [[list(k), [_plain(x) for x in line]] for k, line in f.lines.items()]
+                       for p, f in folds.items() if f.lines})
 
 
 def _load(text: str, customer: int) -> dict:
-    def dec(v):
-        if isinstance(v, dict) and "d" in v:
-            return Decimal(v["d"])
-        if isinstance(v, dict) and "t" in v:
-            return pd.Timestamp(v["t"])
-        return v
     folds = {}
     for product, lines in json.loads(text).items():
         fold = _PairFold(customer, int(product))
-        fold.lines = {tuple(k): [dec(x) for x in line] for k, line in lines}
+        fold.lines = {tuple(k): [_typed(x) for x in line] for k, line in lines}
         folds[int(product)] = fold
     return folds
 
 
-def fold_customer(key, batches, state):
-    """Apply one customer's new requests to their cart state and emit the cart."""
-    customer = int(key[0])
-    events = pd.concat(list(batches), ignore_index=True)
-    events = events.assign(_p=events["pos"].fillna(0)).sort_values(["seq", "_p"],
-                                                                  kind="stable")
-    cart = CustomerCart(customer)
-    if state.exists:
-        cart.folds = _load(state.get[0], customer)
-    else:
-        seeds = events["stored_lines"].iloc[0]
-        for line in (seeds if seeds is not None else []):
-            line = line.asDict() if hasattr(line, "asDict") else dict(line)
-            cart.fold(int(line["product_id"])).feed(SimpleNamespace(
-                kind="stored", line_id=line["id"], qty=line["quantity"],
-                price=line["unit_price"], expires_at=naive_utc(line["expires_at"])))
-    for e in events.itertuples(index=False):
-        cart.feed(e)
-    rows = cart.finish()
-    rows.append({"row_type": "cart", "customer_id": customer})
-    # An emptied cart keeps a (small) state so the stored lines are never seeded again.
-    state.update((_dump({p: f for p, f in cart.folds.items() if f.lines}),))
-    yield _frame(rows)
+def customer_fold(max_delay: timedelta) -> Callable:
+    """The state function: replay a customer's recent requests with the new ones and emit the cart."""
+    def fold(key, batches, state):
+        customer = int(key[0])
+        events = pd.concat(list(batches), ignore_index=True)
+        cart = CustomerCart(customer)
+        recent = [[_plain(v) for v in e] for e in events[_EVENT_FIELDS].itertuples(index=False)]
+        if state.exists:
+            lines, earlier = state.get
+            cart.folds = _load(lines, customer)
+            recent += json.loads(earlier)
+        else:
+            seeds = events["stored_lines"].iloc[0]
+            for line in (seeds if seeds is not None else []):
+                line = line.asDict() if hasattr(line, "asDict") else dict(line)
+                cart.fold(int(line["product_id"])).feed(SimpleNamespace(
+                    kind="stored", line_id=line["id"], qty=line["quantity"],
+                    price=line["unit_price"], expires_at=naive_utc(line["expires_at"])))
+        requests = [SimpleNamespace(**dict(zip(_EVENT_FIELDS, map(_typed, e)))) for e in recent]
+        order = sorted(range(len(recent)), key=lambda k: (requests[k].seq, 0 if pd.isna(requests[k].pos) else requests[k].pos))
+        settled = max(naive_utc(r.ts) for r in requests) - max_delay
+        done = 0
+        while naive_utc(requests[order[done]].ts) < settled:
+            cart.feed(requests[order[done]])
+            done += 1
+        # An emptied cart keeps a (small) state so the stored lines are never seeded again.
+        state.update((_dump(cart.folds), json.dumps([recent[k] for k in order[done:]])))
+        for k in order[done:]:
+            cart.feed(requests[k])
+        yield _frame([*cart.finish(), {"row_type": "cart", "customer_id": customer}])
+    return fold
 
 
 def start_cart_state_stream(spark: SparkSession, source: str, cart_items: DataFrame,
                             products: DataFrame, sink_dir: str, checkpoint: str,
                             max_files_per_trigger: int | None = None,
-                            base_path: str | None = None) -> None:
+                            base_path: str | None = None,
+                            max_delay: timedelta = MAX_DELAY) -> None:
     """Fold all available cart requests into per-customer cart state."""
     events = cart_events(request_stream(spark, source, max_files_per_trigger, base_path),
                          cart_items, products)
     carts = events.groupBy("customer_id").applyInPandasWithState(
-        fold_customer, FOLD_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        customer_fold(max_delay), FOLD_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     run_available(carts.writeStream.outputMode("update")
                   .foreachBatch(folder_sink(sink_dir)), checkpoint)
 
@@ -153,7 +176,10 @@ def live_carts(spark: SparkSession, cart_items: DataFrame, sink_dir: str) -> Dat
 
 
 def stream_outcomes(spark: SparkSession, sink_dir: str) -> DataFrame | None:
+    """What became of every request, as the latest batch that replayed it has it."""
     sink = read_sink(spark, sink_dir)
     if sink is None:
         return None
-    return sink.where(F.col("row_type") == "outcome").select("seq", "kind", "accepted", "reason")
+    return (sink.where(F.col("row_type") == "outcome").groupBy("seq")
+            .agg(F.max_by(F.struct("kind", "accepted", "reason"), "batch_id").alias("o"))
+            .select("seq", "o.kind", "o.accepted", "o.reason"))
