@@ -60,7 +60,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = (), compression: str = "snappy") -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     This cuts the lineage like ``checkpoint()`` but computes the frame only
@@ -68,13 +68,13 @@ def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = ()) ->
     recomputation of everything before it.
     """
     path = scratch_path(df.sparkSession, label)
-    write_new(df, path, partition_by)
+    write_new(df, path, partition_by, compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_new(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_new(df: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str = "snappy") -> None:
     """Write ``df`` as Parquet to a folder that does not exist yet; ``remove_written`` may delete it."""
-    df.write.parquet(path, partitionBy=list(partition_by))
+    df.write.parquet(path, partitionBy=list(partition_by), compression=compression)
     _written.add(path)
 
 
