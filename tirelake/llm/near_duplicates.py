@@ -9,7 +9,8 @@ Candidates of a band are first compared with the smallest of them, and those sti
 with a random one. That joins a group of copies in a number of comparisons that grows with
 its members, not their pairs. Only what is apart even then is compared with all others of
 its band, so no link between groups is lost. That happens within tasks on blocks of bounded
-size, and only pairs with similar signatures leave them.
+size, which hold the full sets and merge groups as they find links. Only a link that joined
+two groups leaves a task, so there are fewer of them than members.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ MIN_SIMILARITY_PERCENT = 80
 BANDS, BAND_ROWS = 60, 8
 _HASHES = BANDS * BAND_ROWS
 _CHUNK = 1 << 16
-# Members of a band that are compared with each other in one task.
-BLOCK_MEMBERS = 10_000
+# Members of a band that are compared with each other in one task, with their sets.
+BLOCK_MEMBERS = 2_000
 # One byte of each value estimates a similarity of 0.8 with a standard error of 0.018;
 # one estimate in a million lies five times that below.
 _SKETCH_MARGIN = 0.09
@@ -128,25 +129,35 @@ def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return pairs.join(of("u", "a"), "u").join(of("v", "b"), "v").select("u", "v", "a", "b").mapInArrow(compare, "u long, v long")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs ``u, v`` whose full shingle sets are similar enough, written to the shared folder."""
+def _sets_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """The full shingle sets of the documents in ``ids``, written to the shared folder."""
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             starts, shingles = shingle_sets(piece.column("text"), words)
             sets = [shingles[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "set"])
 
+    return materialize(docs.join(ids.distinct(), "doc_id").mapInArrow(extract, "doc_id long, set binary"), "shingle-sets")
+
+
+def similar_sets(one: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the other sets share enough with one; all are sorted and none is empty."""
+    sizes = np.fromiter(map(len, others), np.int64, len(others))
+    found = np.concatenate(others)
+    held = one[np.minimum(np.searchsorted(one, found), len(one) - 1)] == found
+    both = np.add.reduceat(held.astype(np.int64), np.cumsum(sizes) - sizes)
+    return 100 * both >= percent * (len(one) + sizes - both)
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs ``u, v`` whose full shingle sets are similar enough, written to the shared folder."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("a"), batch.column("b")):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
+            sets = (np.frombuffer(x.as_buffer(), np.uint64) for a, b in zip(batch.column("a"), batch.column("b")) for x in (a, b))
+            keep = [bool(similar_sets(a, [b], percent)[0]) for a, b in zip(sets, sets)]
             yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
 
-    ends = pairs.select(F.col("u").alias("doc_id")).unionAll(pairs.select("v")).distinct()
-    sets = materialize(docs.join(ends, "doc_id").mapInArrow(extract, "doc_id long, set binary"), "shingle-sets")
+    sets = _sets_of(docs, pairs.select(F.col("u").alias("doc_id")).unionAll(pairs.select("v")), words)
     of = lambda end, name: sets.select(F.col("doc_id").alias(end), F.col("set").alias(name))
     similar = materialize(pairs.join(of("u", "a"), "u").join(of("v", "b"), "v").select("u", "v", "a", "b")
                           .mapInArrow(compare, "u long, v long"), "similar")
@@ -179,28 +190,34 @@ def _grouped(shared: DataFrame, links: DataFrame) -> DataFrame:
     return open_bands
 
 
-def _alike_in_block(table: pa.Table, percent: int) -> pa.Table:
-    """Pairs of one block, or between two, that lie in different groups and have similar signatures.
+def _joining_links(table: pa.Table, percent: int) -> pa.Table:
+    """Links of one block, or between two, each of which joins two groups that were apart until then.
 
-    Two documents may meet in several bands; the first band that they share reports them.
+    Two documents may meet in several bands; they are compared in the first that they share.
     """
-    doc, group, block = (table.column(c).to_numpy() for c in ("doc_id", "group", "block"))
+    doc, block = (table.column(c).to_numpy() for c in ("doc_id", "block"))
+    _, group = np.unique(table.column("group").to_numpy(), return_inverse=True)
     sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, _HASHES)
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("set")]
     band, within = table.column("place")[0].as_py(), table.column("low")[0] == table.column("high")[0]
-    ends = [np.zeros((0, 2), np.int64)]
+    links = []
     for at in range(len(doc) - 1):
         others = at + 1 + np.flatnonzero((group[at + 1:] != group[at]) & (within | (block[at + 1:] != block[at])))
         same = sketches[others] == sketches[at]
         likely = same.mean(1) >= percent / 100 - _SKETCH_MARGIN
         others, same = others[likely], same[likely]
         others = others[same.reshape(-1, BANDS, BAND_ROWS).all(2).argmax(1) == band]
-        ends.append(np.column_stack((np.maximum(doc[others], doc[at]), np.minimum(doc[others], doc[at]))))
-    u, v = np.concatenate(ends).T
+        if len(others):
+            for other in others[similar_sets(sets[at], [sets[k] for k in others], percent)]:
+                if group[other] != group[at]:
+                    group[group == group[other]] = group[at]
+                    links.append((max(doc[other], doc[at]), min(doc[other], doc[at])))
+    u, v = np.array(links, np.int64).reshape(-1, 2).T
     return pa.table({"u": u, "v": v})
 
 
-def _alike_members(placed: DataFrame, sketches: DataFrame, percent: int, block_members: int) -> DataFrame:
-    """Pairs ``u, v`` of different groups that share a band and have similar signatures.
+def _last_links(placed: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int, block_members: int) -> DataFrame:
+    """Links ``u, v`` that join the groups left in the open bands, written to the shared folder.
 
     Large bands are cut into blocks, and each pair of blocks is a task's work of its own.
     """
@@ -208,8 +225,11 @@ def _alike_members(placed: DataFrame, sketches: DataFrame, percent: int, block_m
     dealt = (placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
              .select("doc_id", "group", "band", "place", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    return (dealt.join(sketches, "doc_id").groupBy("band", "low", "high")
-            .applyInArrow(lambda table: _alike_in_block(table, percent), "u long, v long").distinct())
+    sets = _sets_of(docs, placed.select("doc_id"), words)
+    links = materialize(dealt.join(sketches.join(sets, "doc_id"), "doc_id").groupBy("band", "low", "high")
+                        .applyInArrow(lambda table: _joining_links(table, percent), "u long, v long"), "links")
+    discard(sets)
+    return links
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS,
@@ -243,9 +263,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS,
     links = links.unionAll(_confirmed(pairs, texts, words, min_similarity_percent))
     # Merged groups only close bands, so the open ones hold all that is left to compare.
     left = _grouped(grouped.select("doc_id", "place", "band"), links)
-    alike = _alike_members(left, sketches, min_similarity_percent, block_members)
-    pairs = materialize(alike.join(tested.unionAll(pairs), ["u", "v"], "left_anti"), "pairs")
-    links = links.unionAll(_confirmed(pairs, texts, words, min_similarity_percent))
+    links = links.unionAll(_last_links(left, sketches, texts, words, min_similarity_percent, block_members))
     for spent in (heads, shared, members, texts, sketches, grouped, left):
         discard(spent)
 
@@ -259,4 +277,4 @@ def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS,
                      min_similarity_percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """The documents without near duplicates of a document with a smaller id, with all columns."""
     groups = near_duplicate_groups(docs, words, min_similarity_percent)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select([F.col(f"`{c}`") for c in docs.columns])
