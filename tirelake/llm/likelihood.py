@@ -206,8 +206,8 @@ def text_likelihood(docs: DataFrame, held_out: F.Column, block_bytes: int = BLOC
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // block_bytes + 1)).cast("int"))
-    wanted = materialize(blocks.groupBy("block").applyInArrow(_wanted, "block int, key long, n long"), "wanted")
-    totals = materialize(wanted.groupBy("key").agg(F.sum("n").alias("n")), "totals")
+    wanted = materialize(blocks.groupBy("block").applyInArrow(_wanted, "block int, key long, n long"), "wanted", compression="zstd")
+    totals = materialize(wanted.groupBy("key").agg(F.sum("n").alias("n")), "totals", compression="zstd")
     known = totals.filter("key < 0 and n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_train, smooth = known[0], log10(known[0] + _SMOOTHING * (known[1] + 1))
     values = _string_values(totals).unionAll(totals.filter("key < 0").select("key", F.col("n").cast("double").alias("value")))
