@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tirelake.llm.text import mixed, pieces, raw_texts
+from tirelake.llm.text import map_batches, mixed, pieces, raw_texts, unused_name
 from tirelake.session import materialize
 
 MIN_WORDS = 30
@@ -179,7 +179,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     document of its own.
     """
     names, schema = docs.columns, docs.schema
-    extra = "copied_" + "_".join(names)
+    extra = unused_name(docs)
     docs = _with_owner(docs, extra + "_by")
     blocks = _blocks(docs.select(F.col(extra + "_by").alias("owner"), F.col("text").cast("string").alias("text")), min_words)
     shared = materialize(blocks.groupBy("anchor").agg(F.min("owner").alias("low"), F.max("owner").alias("high"))
@@ -204,7 +204,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
                 [piece.column(extra + "_by").take(pa.array(found.text[first])),
                  pa.array(found.names(first, first + min_words).view(np.int64))], names=["owner", "name"])
 
-    windows = with_names(differing, "inner").mapInArrow(list_windows, "owner long, name long")
+    windows = (with_names(differing, "inner").select("text", extra + "_by", extra)
+               .mapInArrow(list_windows, "owner long, name long"))
     copies = _later(blocks.select("owner", "name")).unionAll(_later(windows))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,4 +219,5 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
                 columns["n_chars"] = pc.if_else(changed, pc.utf8_length(new).cast(columns["n_chars"].type), columns["n_chars"])
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
-    return with_names(copies.groupBy("owner").agg(F.collect_set("name").alias("names")), "left").mapInArrow(clean, schema)
+    listed = copies.groupBy("owner").agg(F.collect_set("name").alias("names"))
+    return map_batches(with_names(listed, "left"), clean, schema)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tirelake.llm.text import pieces, raw_texts, word_codes, word_hashes
+from tirelake.llm.text import map_batches, pieces, raw_texts, unused_name, word_codes, word_hashes
 
 WORD_BUCKETS = 1 << 15
 FACTORS = 8
@@ -125,7 +125,7 @@ def fit(starts: np.ndarray, ids: np.ndarray, values: np.ndarray, labels: np.ndar
 
 
 def _inputs(docs: DataFrame) -> DataFrame:
-    n_chars = F.col("n_chars").cast("long") if "n_chars" in docs.columns else F.lit(None).cast("long")
+    n_chars = F.col("n_chars").try_cast("long") if "n_chars" in docs.columns else F.lit(None).cast("long")
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), n_chars.alias("n_chars"))
 
 
@@ -172,12 +172,13 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
 def keep_good(docs: DataFrame, model: FactorisationMachine, min_score: float = GOOD_SCORE) -> DataFrame:
     """The documents that score at least ``min_score``, with all their columns."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    names, size = docs.columns, unused_name(docs)
+    n_chars = F.col("n_chars").try_cast("long") if "n_chars" in docs.columns else F.lit(None).cast("long")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             inputs = pa.RecordBatch.from_arrays(
-                [piece.column("text"), piece.column("n_chars") if "n_chars" in piece.schema.names
-                 else pa.nulls(piece.num_rows, pa.int64())], names=["text", "n_chars"])
-            yield piece.filter(pa.array(shared.value.scores(*features(inputs)) >= min_score))
+                [piece.column("text"), piece.column(size)], names=["text", "n_chars"])
+            yield piece.select(names).filter(pa.array(shared.value.scores(*features(inputs)) >= min_score))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_batches(docs.withColumn(size, n_chars), keep, docs.schema)

@@ -6,14 +6,15 @@ is a run of bytes without ASCII white space. A null text has no words.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 PIECE_BYTES = 8 << 20
 
@@ -22,6 +23,22 @@ _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 48 <= b <= 57 or 9
                  else 32 for b in range(256))
 
 
+def unused_name(df: DataFrame) -> str:
+    """A name for a helper column that no column's name begins with."""
+    name = "helper"
+    while any(c.lower().startswith(name) for c in df.columns):
+        name += "_"
+    return name
+
+
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: StructType) -> DataFrame:
+    """``mapInArrow`` for columns of any name, also one with a dot in it."""
+    names = df.columns
+    return df.toDF(*[f"c{k}" for k in range(len(names))]).mapInArrow(
+        lambda batches: function(batch.rename_columns(names) for batch in batches), schema)
+
+
 def plain(text: bytes) -> bytes:
     """Lower-case letters, digits and non-ASCII characters; spaces for all else."""
     return text.translate(_LETTERS)

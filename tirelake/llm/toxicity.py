@@ -99,7 +99,7 @@ def fit(starts: np.ndarray, codes: np.ndarray, words: list[bytes], labels: np.nd
     random = np.random.default_rng(11)
     model = SubwordClassifier(random.normal(0, 0.1, (BUCKETS, DIMENSIONS)),
                               random.normal(0, 0.1, (DIMENSIONS, 2)), np.zeros(2))
-    if not len(labels):
+    if not len(codes):
         return model
     begin, grams = subwords(words)
     size = np.diff(begin)
@@ -141,7 +141,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = TRAI
     """Fit on at most ``max_documents`` labelled documents of each class, chosen by a hash of their ids.
 
     ``labels`` holds ``doc_id, label``; null ids and labels are ignored, and a document
-    with several labels counts as toxic if any of them is.
+    with several labels counts as toxic if any of them is. Without any word to learn from,
+    the model scores everything 0.5.
     """
     clear = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     some = lambda label: clear.filter(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
@@ -171,9 +172,9 @@ def score_toxicity(docs: DataFrame, model: SubwordClassifier, window: int = WIND
         for piece in pieces(batches):
             starts, codes, words = _words(piece)
             best = np.zeros(piece.num_rows)
-            if words:
+            if len(codes):
                 begin, grams = subwords(words)
-                sums = np.add.reduceat(leanings[grams], begin[:-1])
+                sums = np.add.reduceat(np.append(leanings[grams], 0), begin[:-1])
                 best, _ = strongest(starts, sums[codes], np.diff(begin)[codes], window)
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(best + bias, -30, 30))))],

@@ -48,11 +48,16 @@ def bloom_filter(keys: DataFrame) -> DataFrame:
     return keys.groupBy(_block(F.col("key")).alias("block")).agg(F.bit_or(_bits(F.col("key"))).alias("held"))
 
 
-def candidate_keys(host: Column, path: Column) -> Column:
-    """Every key that could be listed for a URL: parent domains times folders and the whole path."""
+def candidate_keys(host: Column, path: Column, most_labels: int, most_folders: int) -> Column:
+    """Every key that could be listed for a URL: parent domains times folders and the whole path.
+
+    No listed host has more than ``most_labels`` labels, and no listed path more than
+    ``most_folders`` slashes, so a long URL has few keys.
+    """
     labels = F.split(host, r"\.")
+    labels = F.slice(labels, F.greatest(F.size(labels) - most_labels, F.lit(0)) + 1, F.lit(most_labels))
     hosts = F.transform(labels, lambda _, at: F.array_join(F.slice(labels, at + 1, F.size(labels)), "."))
-    parts = F.split(path, "/")
+    parts = F.split(path, "/", most_folders + 1)
     folders = F.transform(parts, lambda _, at: F.concat(F.array_join(F.slice(parts, 1, at + 1), "/"), F.lit("/")))
     paths = F.array_distinct(F.concat(F.slice(folders, 1, F.size(parts) - 1), F.array(F.lit(""), path)))
     return F.flatten(F.transform(hosts, lambda h: F.transform(paths, lambda p: F.concat(h, p))))
@@ -67,10 +72,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = "allow") -> D
     fits, a null one or one without a scheme has no rule and gets the verdict ``unlisted``.
     """
     judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    listed = (rules.dropna().select(F.concat("host", "path").alias("key"), F.length("host").alias("host_length"), "verdict")
+    rules = rules.dropna()
+    labels, folders = rules.agg(F.max(F.size(F.split("host", r"\."))), F.max(F.size(F.split("path", "/")) - 1)).first()
+    listed = (rules.select(F.concat("host", "path").alias("key"), F.length("host").alias("host_length"), "verdict")
               .groupBy("key").agg(F.max("verdict").alias("verdict"), F.max("host_length").alias("host_length")))
     keys = (judged.select("host", "path").distinct()
-            .select("host", "path", F.explode(candidate_keys(F.col("host"), F.col("path"))).alias("key")))
+            .select("host", "path", F.explode(candidate_keys(F.col("host"), F.col("path"), labels or 1, folders or 0)).alias("key")))
     possible = (keys.withColumn("block", _block(F.col("key"))).join(F.broadcast(bloom_filter(listed)), "block")
                 .filter(F.col("held").bitwiseAND(_bits(F.col("key"))) == _bits(F.col("key"))).drop("block", "held"))
     found = (possible.join(listed, "key").groupBy("host", "path")
