@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from decimal import Decimal
 
@@ -77,86 +78,77 @@ def _standalone_total(lines, coupons, c, ts, body) -> Decimal:
     return max(D("0"), subtotal + _freight(body) - discount).quantize(CENT)
 
 
+def _money(v):
+    try:
+        return D(str(v).strip()).quantize(CENT)
+    except Exception:
+        return None
+
+
+def serve_checkout(r, stock, used, cart, coupons):
+    """Serve one request: the reason why it is refused, or None after its changes to stock, coupons and cart."""
+    try:
+        b = json.loads(r["body"])
+    except ValueError:
+        return "malformed"
+    c, ts = r["customer_id"], r["ts"]
+    cards = b.get("cartoes") or []
+    if c is None:
+        return "not_authenticated"
+    if b.get("endereco_id") is None:
+        return "address_missing"
+    if not cards:
+        return "no_cards"
+    live = [ln for ln in cart.values() if ln["customer_id"] == c and ln["expires_at"] > ts]
+    sold = [ln for ln in live if ln["product_id"] in stock]
+    if not sold:
+        return "cart_empty"
+    if any(ln["quantity"] is not None and ln["quantity"] > stock[ln["product_id"]]
+           for ln in sold):
+        return "insufficient_stock"
+    codes = [b.get("cupom_codigo"), b.get("cupom_troca_codigo")]
+    codes = [x for x in codes if x]
+    ok, discount, spent = True, D("0"), []
+    if len(codes) == 2 and codes[0] == codes[1]:
+        ok = False
+    for code in codes:
+        hits = [k for k in coupons if k["code"] == code and not used[k["id"]]
+                and (k.get("valid_until") is None or k["valid_until"] > ts)
+                and (k.get("customer_id") is None or k["customer_id"] == c)]
+        if not hits:
+            ok = False
+        else:
+            best = min(hits, key=lambda k: k["id"])
+            discount += best["amount"]
+            spent.append(best["id"])
+    if not ok:
+        return "coupon_invalid"
+    if len(cards) > 2:
+        return "too_many_cards"
+    subtotal = sum(((ln["quantity"] or 0) * (ln["unit_price"] or 0)
+                    if ln["quantity"] is not None and ln["unit_price"] is not None
+                    else D("0")) for ln in live)
+    freight = _freight(b)
+    total = max(D("0"), subtotal + freight - discount).quantize(CENT)
+    amounts = [_money(x.get("valor")) for x in cards]
+    if any(a is None for a in amounts) or abs(sum(amounts) - total) > CENT:
+        return "payment_mismatch"
+    if any(a < D("10.00") for a in amounts):
+        return "card_below_minimum"
+    for ln in sold:
+        stock[ln["product_id"]] -= ln["quantity"] or 0
+    for k in spent:
+        used[k] = True
+    for key in [k for k, v in cart.items() if v["customer_id"] == c]:
+        del cart[key]
+    return None
+
+
 def _serial(products, lines, coupons, reqs):
-    import json
     stock = {p["id"]: (p["stock"] or 0) for p in products}
     used = {c["id"]: c["used"] for c in coupons}
     cart = {ln["id"]: dict(ln) for ln in lines}
-    out = {}
-
-    def money(v):
-        try:
-            return D(str(v).strip()).quantize(CENT)
-        except Exception:
-            return None
-
-    for r in reqs:
-        try:
-            b = json.loads(r["body"])
-        except ValueError:
-            out[r["seq"]] = "malformed"
-            continue
-        c, ts = r["customer_id"], r["ts"]
-        cards = b.get("cartoes") or []
-        if c is None:
-            out[r["seq"]] = "not_authenticated"
-            continue
-        if b.get("endereco_id") is None:
-            out[r["seq"]] = "address_missing"
-            continue
-        if not cards:
-            out[r["seq"]] = "no_cards"
-            continue
-        live = [ln for ln in cart.values() if ln["customer_id"] == c and ln["expires_at"] > ts]
-        sold = [ln for ln in live if ln["product_id"] in stock]
-        if not sold:
-            out[r["seq"]] = "cart_empty"
-            continue
-        if any(ln["quantity"] is not None and ln["quantity"] > stock[ln["product_id"]]
-               for ln in sold):
-            out[r["seq"]] = "insufficient_stock"
-            continue
-        codes = [b.get("cupom_codigo"), b.get("cupom_troca_codigo")]
-        codes = [x for x in codes if x]
-        ok, discount, spent = True, D("0"), []
-        if len(codes) == 2 and codes[0] == codes[1]:
-            ok = False
-        for code in codes:
-            hits = [k for k in coupons if k["code"] == code and not used[k["id"]]
-                    and (k.get("valid_until") is None or k["valid_until"] > ts)
-                    and (k.get("customer_id") is None or k["customer_id"] == c)]
-            if not hits:
-                ok = False
-            else:
-                best = min(hits, key=lambda k: k["id"])
-                discount += best["amount"]
-                spent.append(best["id"])
-        if not ok:
-            out[r["seq"]] = "coupon_invalid"
-            continue
-        if len(cards) > 2:
-            out[r["seq"]] = "too_many_cards"
-            continue
-        subtotal = sum(((ln["quantity"] or 0) * (ln["unit_price"] or 0)
-                        if ln["quantity"] is not None and ln["unit_price"] is not None
-                        else D("0")) for ln in live)
-        freight = _freight(b)
-        total = max(D("0"), subtotal + freight - discount).quantize(CENT)
-        amounts = [money(x.get("valor")) for x in cards]
-        if any(a is None for a in amounts) or abs(sum(amounts) - total) > CENT:
-            out[r["seq"]] = "payment_mismatch"
-            continue
-        if any(a < D("10.00") for a in amounts):
-            out[r["seq"]] = "card_below_minimum"
-            continue
-        out[r["seq"]] = None
-        for ln in sold:
-            stock[ln["product_id"]] -= ln["quantity"] or 0
-        for k in spent:
-            used[k] = True
-        for key in [k for k, v in cart.items() if v["customer_id"] == c]:
-            del cart[key]
-    return out
+    return {r["seq"]: serve_checkout(r, stock, used, cart, coupons) for r in reqs}
 
 
 def test_random_worlds_accept_and_compete():

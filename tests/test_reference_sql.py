@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.reference import duck_rows, normalized, spark_rows
-from tirelake.operators import carts, catalog, customers, exchanges, orders, reports, stock, visits
+from tirelake.operators import carts, catalog, customers, exchanges, orders, reports, stock, trends, visits
 from tirelake.plans import (cart_jobs, catalog_jobs, customer_jobs, order_jobs, report_jobs)
 
 CASES = {
@@ -47,6 +47,8 @@ CASES = {
     "bought_together": (report_jobs.bought_together, reports.BOUGHT_TOGETHER_SQL),
     "visit_funnel": (report_jobs.visit_funnel, visits.VISIT_FUNNEL_SQL),
     "best_sellers": (report_jobs.best_sellers, reports.BEST_SELLERS_SQL),
+    "customer_retention": (report_jobs.customer_retention, trends.CUSTOMER_RETENTION_SQL),
+    "vehicle_tire_sizes": (report_jobs.vehicle_tire_sizes, trends.VEHICLE_TIRE_SIZES_SQL),
     "stock_ledger": (catalog_jobs.stock_ledger, stock.STOCK_LEDGER_SQL),
     "adjust_stock": (catalog_jobs.adjust_stock, stock.ADJUST_STOCK_SQL),
 }

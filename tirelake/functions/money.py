@@ -21,6 +21,12 @@ def int_from_text(text: Column, target: str = "bigint") -> Column:
     return F.when(wide == F.floor(wide), wide.try_cast(target))
 
 
+def ratio(part: Column, whole: Column) -> Column:
+    """Two counts divided, rounded half-up to four decimals; NULL for a whole of 0."""
+    tens = F.call_function("div", part * 20_000 + whole, F.nullif(whole, F.lit(0)) * 2)
+    return (tens.cast("decimal(20,0)") / 10_000).cast("decimal(18,4)")
+
+
 def brl(amount: Column) -> Column:
     """Brazilian currency text: ``R$ 1.234,56`` (rounded half-up before formatting)."""
     formatted = F.format_number(F.round(amount.cast("decimal(20,2)"), 2), 2)

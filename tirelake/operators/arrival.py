@@ -19,19 +19,22 @@ a running sum per resource ordered by ``seq``:
 
 The earliest undecided request is always settled, so the loop ends; in
 practice a few rounds settle millions of requests because conflicts are
-local.  Each round's decisions are checkpointed to the shared checkpoint
-folder to keep the plan short and to survive lost executors.
+local.  A claim carries what accepted requests before it have taken, so a round
+reads only the claims that the round before left open.  Each round is written to
+the shared checkpoint folder, to keep the plan short and to survive lost
+executors, and deleted at the end.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tirelake.functions.scan import DEFAULT_BUCKET_WIDTH, prefix_sums
-from tirelake.session import checkpoint_root, materialize
+from tirelake.session import discard, materialize
 
 UNDECIDED, ACCEPTED, REFUSED = "U", "A", "R"
 log = logging.getLogger(__name__)
@@ -53,42 +56,37 @@ def settle_in_arrival_order(claims: DataFrame, requests: DataFrame | None = None
     ``requests`` (seq) lists every candidate, including any without claims
     (those are accepted).  Returns ``seq, accepted``.
     """
-    spark = claims.sparkSession
-    checkpoint_root(spark)
-    claims = materialize(_combine(claims), "claims")
-    seqs = claims.select("seq").distinct()
-    if requests is not None:
-        seqs = seqs.unionByName(requests.select("seq")).distinct()
-    status = materialize(seqs.withColumn("state", F.lit(UNDECIDED)), "decisions")
-    rounds = 0
-    remaining = status.where(F.col("state") == UNDECIDED).count()
+    state = F.col("state")
+    rows = materialize(_combine(claims).withColumns({"taken": F.lit(0).cast("bigint"), "state": F.lit(UNDECIDED)}), "claims")
+    undecided = lambda: rows.where(state == UNDECIDED).select("seq").distinct().count()
+    rounds, remaining = [rows], undecided()
     while remaining:
-        rounds += 1
-        open_claims = claims.join(status.where(F.col("state") != REFUSED), "seq", "inner")
-        state = F.col("state")
-        running = prefix_sums(open_claims, ["resource"], "seq", {
-            "taken": F.when(state == ACCEPTED, F.col("amount")),
+        running = prefix_sums(rows.where(state != REFUSED), ["resource"], "seq", {
+            "newly": F.when(state == ACCEPTED, F.col("amount")),
             "maybe_more": F.when((state == UNDECIDED) & (F.col("amount") > 0), F.col("amount")),
             "maybe_less": F.when((state == UNDECIDED) & (F.col("amount") < 0), F.col("amount")),
         }, inclusive=False, bucket_width=bucket_width)
-        verdicts = (running.where(state == UNDECIDED).groupBy("seq").agg(
-            F.bool_or(F.col("taken") + F.col("maybe_less") + F.col("need") > F.col("capacity"))
-            .alias("surely_fails"),
-            F.bool_and(F.col("taken") + F.col("maybe_more") + F.col("need") <= F.col("capacity"))
-            .alias("surely_fits")))
-        new_state = (F.when(F.col("state") != UNDECIDED, F.col("state"))
-                     .when(F.coalesce(F.col("surely_fails"), F.lit(False)), F.lit(REFUSED))
-                     .when(F.coalesce(F.col("surely_fits"), F.lit(True)), F.lit(ACCEPTED))
-                     .otherwise(F.lit(UNDECIDED)))
-        status = materialize(status.join(verdicts, "seq", "left")
-                             .select("seq", new_state.alias("state")), "decisions")
-        left = status.where(F.col("state") == UNDECIDED).count()
+        waiting = running.where(state == UNDECIDED).withColumn("taken", F.col("taken") + F.col("newly")).drop("newly", "state")
+        used = F.col("taken") + F.col("need")
+        verdicts = waiting.groupBy("seq").agg(
+            F.when(F.bool_or(used + F.col("maybe_less") > F.col("capacity")), REFUSED)
+            .when(F.bool_or(used + F.col("maybe_more") > F.col("capacity")), UNDECIDED)
+            .otherwise(ACCEPTED).alias("state"))
+        rows = materialize(waiting.drop("maybe_more", "maybe_less").join(verdicts, "seq"), "claims")
+        rounds.append(rows)
+        left = undecided()
         if left >= remaining:
             raise RuntimeError("arrival-order settlement made no progress; the earliest "
                                "undecided request should always be decidable")
         remaining = left
-    log.info("settled competing requests in %d rounds", rounds)
-    return status.select("seq", (F.col("state") == ACCEPTED).alias("accepted"))
+    log.info("settled competing requests in %d rounds", len(rounds) - 1)
+    decided = reduce(DataFrame.unionByName, [r.where(state != UNDECIDED).select("seq", "state").distinct() for r in rounds])
+    if requests is not None:
+        decided = requests.select("seq").distinct().join(decided, "seq", "full")
+    decided = materialize(decided.select("seq", F.coalesce(state == ACCEPTED, F.lit(True)).alias("accepted")), "decisions")
+    for done in rounds:
+        discard(done)
+    return decided
 
 
 def consumed_before(claims: DataFrame, decisions: DataFrame,

@@ -57,9 +57,10 @@ def _int(value):
 class _PairFold:
     """The cart line state of one (customer, product) while its events stream past."""
 
-    def __init__(self, customer, product):
+    def __init__(self, customer, product, named_by_seq=False):
         self.customer = customer
         self.product = product
+        self.named_by_seq = named_by_seq
         self.lines: dict = {}   # key -> [line_id, quantity, unit_price, expires_at, created_seq]
         self.out: list = []
 
@@ -92,8 +93,10 @@ class _PairFold:
                 self.note(e, False, "insufficient_stock")
             else:
                 if key is None:
-                    lines[("n", _int(e.seq))] = [None, q, e.current_price, naive_utc(e.ts) + _TTL,
-                                                 _int(e.seq)]
+                    seq = _int(e.seq)
+                    name = ("s", seq) if self.named_by_seq else ("n", seq)
+                    lines[name] = [seq if self.named_by_seq else None, q, e.current_price,
+                                   naive_utc(e.ts) + _TTL, seq]
                 else:
                     lines[key][1] = held + q
                     lines[key][3] = naive_utc(e.ts) + _TTL
@@ -146,17 +149,21 @@ class _PairFold:
 
 
 class CustomerCart:
-    """One customer's cart: a line state per product, fed events in seq order."""
+    """One customer's cart: a line state per product, fed events in seq order.
 
-    def __init__(self, customer):
+    With ``named_by_seq``, a line that an add makes has the add's ``seq`` as its id.
+    """
+
+    def __init__(self, customer, named_by_seq=False):
         self.customer = customer
+        self.named_by_seq = named_by_seq
         self.folds: dict = {}
         self.out: list = []
         self.noted: set = set()
 
     def fold(self, product) -> _PairFold:
         if product not in self.folds:
-            self.folds[product] = _PairFold(self.customer, product)
+            self.folds[product] = _PairFold(self.customer, product, self.named_by_seq)
         return self.folds[product]
 
     def _once(self, e, accepted: bool, reason=None) -> None:

@@ -26,12 +26,15 @@ _NEVER_SHORT = -(1 << 62)
 PAYMENT_STATUS = "APROVADO"
 
 
-def _line_claims(lines: DataFrame) -> DataFrame:
+def _line_claims(lines: DataFrame, carts_shared: bool) -> DataFrame:
+    """Claims on stock, and on the cart itself where several requests see the same stored one."""
     stock = lines.select(
         "seq", F.concat(F.lit("p:"), F.col("product_id").cast("string")).alias("resource"),
         F.coalesce(F.col("quantity").cast("bigint"), F.lit(_NEVER_SHORT)).alias("need"),
         F.coalesce(F.col("quantity").cast("bigint"), F.lit(0)).alias("amount"),
         F.coalesce(F.col("stock").cast("bigint"), F.lit(0)).alias("capacity"))
+    if not carts_shared:
+        return stock
     cart = lines.select(
         "seq", F.concat(F.lit("c:"), F.col("customer_id").cast("string")).alias("resource"),
         F.lit(1).cast("bigint").alias("need"), F.lit(1).cast("bigint").alias("amount"),
@@ -73,7 +76,7 @@ def checkout_facts(checkouts: DataFrame, cart_items: DataFrame, products: DataFr
                  "pay_reason": payment_reason(F.col("cards"), F.col("total")),
              }))
     competing = facts.where(F.col("pre_reason").isNull()).select("seq")
-    claims = (_line_claims(lines.join(competing, "seq", "left_semi"))
+    claims = (_line_claims(lines.join(competing, "seq", "left_semi"), "seq" not in cart_items.columns)
               .unionByName(_coupon_claims(facts.join(competing, "seq", "left_semi"))))
     return facts, lines, claims
 
@@ -82,6 +85,8 @@ def checkout_decisions(checkouts: DataFrame, cart_items: DataFrame, products: Da
                        coupons: DataFrame) -> DataFrame:
     """Accept or refuse every checkout with its first failing reason.
 
+    ``cart_items`` are the stored carts, which an accepted checkout empties, or
+    else the lines that each request saw (with its ``seq``).
     Returns seq, accepted, reason, total (NULL unless accepted) and, for
     :func:`checkout_apply`, the facts each accepted request was decided on.
     """

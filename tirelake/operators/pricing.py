@@ -19,12 +19,14 @@ def sellable_lines(checkouts: DataFrame, cart_items: DataFrame,
     """Per checkout, the buyer's stored lines with ``expires_at`` after the request.
 
     With ``products`` given, lines of missing products drop out and the
-    product's current stock is attached.
+    product's current stock is attached.  ``cart_items`` may instead hold the
+    lines that each request saw, named by the request's ``seq``.
     """
-    lines = cart_items.select(F.col("id").alias("line_id"), "customer_id", "product_id",
+    owner = "seq" if "seq" in cart_items.columns else "customer_id"
+    lines = cart_items.select(F.col("id").alias("line_id"), owner, "product_id",
                               "quantity", "unit_price", "expires_at")
     out = (checkouts.select("seq", "ts", "customer_id")
-           .join(lines, "customer_id", "inner")
+           .join(lines, owner, "inner")
            .where(F.col("expires_at") > F.col("ts")))
     if products is not None:
         out = out.join(products.select(F.col("id").alias("product_id"), "stock"),

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tirelake.operators import exchanges as exch
 from tirelake.operators import references
 from tirelake.operators import reports as ops
-from tirelake.operators import visits
-from tirelake.sources.requests import request_log, typed_requests
+from tirelake.operators import trends, visits
+from tirelake.sources.requests import distinct_requests, request_log, typed_requests
 from tirelake.sources.tables import ShopTables, write_tables
 
 
@@ -79,3 +79,28 @@ def reference_audit(spark: SparkSession, data_dir: str, out_dir: str | None = No
     if out_dir is not None:
         write_tables(spark, {"reference_problems": references.reference_problems(tables)}, out_dir)
     return references.reference_audit(tables)
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first month come back later, and what they spend."""
+    return trends.customer_retention(ShopTables(spark, data_dir).shop_orders)
+
+
+def vehicle_tire_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tire sizes that the owners of each car model buy, for the search by car."""
+    t = ShopTables(spark, data_dir)
+    return trends.vehicle_tire_sizes(t.vehicles, t.shop_orders, t.order_items, t.products)
+
+
+def price_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each tire was viewed and put into carts under each of its prices."""
+    log = request_log(spark, data_dir)
+    requests = distinct_requests(log.select("seq", "kind", "product_id", "quantity"), ["product_view", "cart_add"])
+    return trends.price_change_effects(ShopTables(spark, data_dir).products, typed_requests(log, "product_change"), requests)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 11, 3, tzinfo=timezone.utc),
+                    days: int = 28) -> DataFrame:
+    """Units of each tire expected in the days from ``start`` on, beside those ordered then."""
+    t = ShopTables(spark, data_dir)
+    return trends.demand_forecast(t.products, t.shop_orders, t.order_items, start, days)

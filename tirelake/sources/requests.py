@@ -59,9 +59,9 @@ BASE_COLUMNS = ["seq", "ts", "kind", "customer_id", "guest_id", "product_id", "o
                 "cart_item_id", "quantity", "status", "body"]
 
 
-def request_log(spark: SparkSession, root: str) -> DataFrame:
-    """The raw log, typed, copies included."""
-    return read_table(spark, root, "api_requests")
+def request_log(spark: SparkSession, root: str, log: str = "api_requests") -> DataFrame:
+    """A raw log, typed, copies included."""
+    return read_table(spark, root, log)
 
 
 def distinct_requests(log: DataFrame, kinds: Iterable[str] | None = None) -> DataFrame:

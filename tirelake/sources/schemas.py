@@ -47,6 +47,10 @@ TABLE_DDL = {
         "seq BIGINT, ts TIMESTAMP, kind STRING, customer_id BIGINT, guest_id STRING, "
         "product_id BIGINT, order_id BIGINT, cart_item_id BIGINT, quantity INT, "
         "status STRING, body STRING"),
+    # One sale day's cart and checkout requests; a line that an add makes has the add's ``seq`` as its id.
+    "sale_requests": (
+        "seq BIGINT, ts TIMESTAMP, kind STRING, customer_id BIGINT, product_id BIGINT, "
+        "cart_item_id BIGINT, quantity INT, body STRING"),
 }
 
 # The eleven business tables, in load order.
