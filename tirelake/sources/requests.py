@@ -225,10 +225,15 @@ def op_from_raw_body(body: Column) -> Column:
     return F.when(F.contains(body, F.lit('"insert"')), F.lit("insert")).when(found != "", found)
 
 
+def holds_object() -> Column:
+    """Whether ``body`` is one JSON object."""
+    return body_is_object(F.col("body"), _read_body([]))
+
+
 def _parses() -> Column:
     """Whether a request of any kind can be read: those without a body always can."""
     needs_body = F.col("kind").isin(list(BODY_KINDS))
-    return F.when(needs_body, body_is_object(F.col("body"), _read_body([]))).otherwise(F.lit(True))
+    return F.when(needs_body, holds_object()).otherwise(F.lit(True))
 
 
 def parse_api_requests(log: DataFrame) -> DataFrame:
