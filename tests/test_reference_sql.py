@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.reference import duck_rows, normalized, spark_rows
-from tirelake.operators import carts, catalog, customers, exchanges, orders, reports, stock, trends, visits
+from tirelake.operators import carts, catalog, customers, exchanges, orders, reports, stock, text_search, trends, visits
 from tirelake.plans import (cart_jobs, catalog_jobs, customer_jobs, order_jobs, report_jobs)
 
 CASES = {
@@ -30,6 +30,7 @@ CASES = {
     "cpf_standardize": (customer_jobs.cpf_standardize, customers.CPF_STANDARDIZE_SQL),
     "account_status_check": (customer_jobs.account_status_check,
                              customers.ACCOUNT_STATUS_CHECK_SQL),
+    "known_signups": (customer_jobs.known_signups, text_search.KNOWN_SIGNUPS_SQL),
     "cart_contents": (cart_jobs.cart_contents, carts.CART_CONTENTS_SQL),
     "cart_totals": (cart_jobs.cart_totals, carts.CART_TOTALS_SQL),
     "purge_expired_carts": (cart_jobs.purge_expired_carts, carts.PURGE_EXPIRED_CARTS_SQL),

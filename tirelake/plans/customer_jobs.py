@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tirelake.operators import accounts
+from tirelake.operators import accounts, text_search
 from tirelake.operators import customers as ops
 from tirelake.session import materialize
 from tirelake.sources.requests import request_log, typed_requests
@@ -71,3 +71,8 @@ def merge_duplicate_customers(spark: SparkSession, data_dir: str, out_dir: str |
     if out_dir is not None:
         write_tables(spark, accounts.merged_tables(tables, merged), out_dir)
     return merged
+
+
+def known_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored customers already bear each sign-up's name, and the first of them."""
+    return text_search.known_signups(ShopTables(spark, data_dir).customers, signup_requests(spark, data_dir))
