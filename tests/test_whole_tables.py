@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tests import serial_model as model
-from tirelake.plans import cart_jobs, catalog_jobs, change_jobs, report_jobs
+from tirelake.plans import cart_jobs, catalog_jobs, change_jobs, customer_jobs, report_jobs
 
 # Body keys of profile requests in the order of the tables' columns.
 PROFILE_KEYS = {
@@ -136,3 +136,79 @@ def test_product_feed(spark, medium_dir):
     assert {r.product_id: (r.title, r.in_stock, r.fuel_grade, r.grip_grade, r.noise, r.tread, r.dot, r.ean) for r in rows} == want
     stored = {p["id"]: p["image_url"] for p in model.load(medium_dir, "products") if p["image_url"]}
     assert all(r.image_url == stored.get(r.product_id, r.image_url) and r.image_url for r in rows)
+
+
+@pytest.mark.parametrize("kind, table, job", [("product_change", "products", change_jobs.set_products_active),
+                                              ("customer_change", "customers", change_jobs.set_customers_active)])
+def test_activations(spark, medium_dir, kind, table, job):
+    stored, want = {row["id"]: row["active"] for row in model.load(medium_dir, table)}, {}
+    for _, body in bodies(medium_dir, kind):
+        target = model.as_int(body.get("id"))
+        if body.get("op") in ("activate", "deactivate") and target in stored:
+            times = want[target][2] if target in want else 0
+            want[target] = (stored[target], body["op"] == "activate", times + 1)
+    got = job(spark, medium_dir).collect()
+    assert sorted(map(tuple, got)) == sorted((target, *row) for target, row in want.items()) and want
+
+
+def test_import_products(spark, medium_dir):
+    stored = model.load(medium_dir, "products")
+    skus, eans, want = {p["sku"] for p in stored} - {None}, {p["ean"] for p in stored} - {None}, {}
+    for r in model.requests(medium_dir, "product_change"):
+        body = model.body(r)
+        if body is None:
+            if '"insert"' in (r["body"] or ""):
+                want[r["seq"]] = (False, "malformed")
+        elif body.get("op") == "insert":
+            sku, ean = body.get("sku"), body.get("ean")
+            taken = sku in skus or ean in eans
+            if not taken:
+                skus |= {sku} - {None}
+                eans |= {ean} - {None}
+            want[r["seq"]] = (not taken, "duplicate" if taken else None, sku, ean, model.as_int(body.get("estoque")) or 0, body.get("imagem_url") or None)
+    got = {r.seq: tuple(r)[1:] for r in change_jobs.import_products(spark, medium_dir).collect()}
+    assert set(got) == set(want) and {n: row[:len(want[n])] for n, row in got.items()} == want
+
+
+def test_cart_discount_preview(spark, medium_dir):
+    now = dt.datetime(2025, 12, 1)
+    products = {p["id"] for p in model.load(medium_dir, "products")}
+    carts = {}
+    for line in model.load(medium_dir, "cart_items"):
+        if line["expires_at"].replace(tzinfo=None) >= now and line["product_id"] in products:
+            carts.setdefault(line["customer_id"], []).append((line["quantity"], line["unit_price"]))
+    guests = {r["customer_id"]: body.get("itens") or [] for r, body in bodies(medium_dir, "guest_merge") if r["customer_id"] is not None}
+    for customer, items in guests.items():
+        if items and customer not in carts:
+            carts[customer] = [(model.as_int(i.get("quantidade")), model.as_money(i.get("preco_unitario"))) for i in items]
+    who = {r["seq"]: r["customer_id"] for r in model.requests(medium_dir, "coupon_claim")}
+    claims = sorted((r for r in cart_jobs.coupon_eligibility(spark, medium_dir).collect() if r.valid), key=lambda r: r.seq)
+    amounts = {who[r.seq]: r.amount or 0 for r in claims}
+    want = []
+    for customer, items in carts.items():
+        subtotal = sum((quantity or 0) * (price or 0) for quantity, price in items)
+        discount = amounts.get(customer, 0)
+        want.append((customer, subtotal, discount, max(0, subtotal - discount)))
+    assert sorted(map(tuple, cart_jobs.cart_discount_preview(spark, medium_dir).collect())) == sorted(want)
+
+
+def test_signup_screening(spark, medium_dir):
+    def check(digits, count):
+        return sum(int(d) * (count + 1 - at) for at, d in enumerate(digits[:count])) * 10 % 11 % 10
+
+    want = {}
+    for r in model.requests(medium_dir, "customer_change"):
+        body = model.body(r)
+        if body is None or body.get("op") != "insert":
+            if body is None and '"insert"' in (r["body"] or ""):
+                want[r["seq"]] = "malformed"
+            continue
+        cpf = "".join(c for c in body.get("cpf") or "" if c in "0123456789")
+        if not all((body.get(k) or "").strip() for k in ("nome", "sobrenome", "cpf", "email")):
+            want[r["seq"]] = "missing_field"
+        elif len(cpf) != 11 or len(set(cpf)) == 1 or [check(cpf, 9), check(cpf, 10)] != [int(cpf[9]), int(cpf[10])]:
+            want[r["seq"]] = "invalid_cpf"
+        else:
+            want[r["seq"]] = None
+    rows = customer_jobs.signup_screening(spark, medium_dir).collect()
+    assert {r.seq: r.reason for r in rows} == want and all(r.accepted == (r.reason is None) for r in rows)
