@@ -1,7 +1,8 @@
 """Turn raw documents into training data: filter, remove copies and leaks, and mix.
 
 ``STAGES`` lists the steps in order. Each takes the documents that its predecessor kept;
-``run`` writes every stage's result to the shared checkpoint folder and reads it again.
+``run`` writes every stage's result to the shared checkpoint folder, reads it again, and
+deletes it once the next stage is written.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tirelake.llm import decontamination, line_dedup, mixing, near_duplicates, quality
-from tirelake.session import materialize
+from tirelake.session import discard, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,5 +52,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        kept = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        discard(docs)
+        docs = kept
     return docs
