@@ -167,10 +167,11 @@ def order_invoices(documents: DataFrame) -> DataFrame:
     pay_text = F.transform(F.col("payments"), lambda p: F.concat_ws(
         "", p["network"], F.lit(" **** "), p["last4"], F.lit(" - "),
         F.coalesce(brl(p["amount"]), F.lit("-"))))
-    address = F.concat_ws(", ", F.concat_ws(" ", F.col("street"), F.col("number")),
-                          F.col("complement"), F.col("district"),
-                          F.concat_ws(" - ", F.col("city"), F.col("state")),
-                          F.col("postal_code"))
+    street = F.concat_ws(" ", F.col("street"), F.col("number"))
+    city = F.concat_ws(" - ", F.col("city"), F.col("state"))
+    # Parts of which nothing is known leave no comma behind.
+    address = F.concat_ws(", ", F.nullif(street, F.lit("")), F.col("complement"), F.col("district"),
+                          F.nullif(city, F.lit("")), F.col("postal_code"))
     text = F.concat_ws(
         "\n",
         F.concat(F.lit("NOTA FISCAL - Pedido #"), F.col("order_id").cast("string")),

@@ -1,7 +1,8 @@
 """Batch jobs that apply a period's requests of several kinds and write the new tables.
 
 Each returns the per-request outcomes and, given ``out_dir``, writes every
-changed table into that new folder together, or none of them.
+changed table into that new folder together, or none of them. Both folders may
+be a :class:`TableStore` instead; then only changed parts are written.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ from tirelake.operators import changes, checkout, profiles
 from tirelake.operators.cart_replay import replay_cart_requests
 from tirelake.session import materialize
 from tirelake.sources.requests import request_log, typed_requests
+from tirelake.sources.table_store import TableStore
 from tirelake.sources.tables import ShopTables, write_tables
 
 CART_KINDS = ("cart_add", "cart_set", "cart_remove", "cart_clear", "cart_view", "guest_merge")
 
 
-def catalog_change_batch(spark: SparkSession, data_dir: str,
-                         out_dir: str | None = None) -> DataFrame:
+def catalog_change_batch(spark: SparkSession, data_dir: str | TableStore,
+                         out_dir: str | TableStore | None = None) -> DataFrame:
     """The catalog after product inserts, updates and activations in arrival order.
 
     With ``out_dir``, writes the new products table and the per-request
@@ -36,8 +38,8 @@ def catalog_change_batch(spark: SparkSession, data_dir: str,
     return new_products
 
 
-def customer_account_batch(spark: SparkSession, data_dir: str,
-                           out_dir: str | None = None) -> DataFrame:
+def customer_account_batch(spark: SparkSession, data_dir: str | TableStore,
+                           out_dir: str | TableStore | None = None) -> DataFrame:
     """The customers table after sign-ups, profile updates and activations in arrival order.
 
     With ``out_dir``, writes the new customers table and the per-request
@@ -52,8 +54,8 @@ def customer_account_batch(spark: SparkSession, data_dir: str,
     return new_customers
 
 
-def customer_profile_batch(spark: SparkSession, data_dir: str,
-                           out_dir: str | None = None) -> DataFrame:
+def customer_profile_batch(spark: SparkSession, data_dir: str | TableStore,
+                           out_dir: str | TableStore | None = None) -> DataFrame:
     """Address, card, vehicle and primary-choice requests; writes the new profile tables.
 
     Returns one outcome row per request: seq, kind, outcome.
@@ -86,8 +88,8 @@ def customer_profile_batch(spark: SparkSession, data_dir: str,
     return outcomes
 
 
-def cart_request_batch(spark: SparkSession, data_dir: str,
-                       out_dir: str | None = None) -> DataFrame:
+def cart_request_batch(spark: SparkSession, data_dir: str | TableStore,
+                       out_dir: str | TableStore | None = None) -> DataFrame:
     """Replay every cart request in arrival order; writes the new cart_items.
 
     Returns one outcome row per request: seq, kind, accepted, reason.
@@ -101,8 +103,8 @@ def cart_request_batch(spark: SparkSession, data_dir: str,
     return outcomes
 
 
-def checkout_batch(spark: SparkSession, data_dir: str, day: date | None = None,
-                   out_dir: str | None = None) -> DataFrame:
+def checkout_batch(spark: SparkSession, data_dir: str | TableStore, day: date | None = None,
+                   out_dir: str | TableStore | None = None) -> DataFrame:
     """Decide and apply one day's checkouts (all of them when ``day`` is None).
 
     Decisions see the stored carts, stock and coupons; accepted requests

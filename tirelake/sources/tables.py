@@ -10,19 +10,22 @@ from pyspark.sql import functions as F
 
 from tirelake.sources.schemas import (BUSINESS_TABLES, REQUIRED_REFERENCES,
                                       schema_of)
+from tirelake.sources.table_store import TableStore
 
 COMMIT_MARKER = "_TABLES_COMMITTED"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan ``<root>/<name>.parquet`` with the table's declared schema."""
+def read_table(spark: SparkSession, root: str | TableStore, name: str) -> DataFrame:
+    """Scan ``<root>/<name>.parquet`` with the table's declared schema, or read it from a store."""
+    if isinstance(root, TableStore):
+        return root.read(name)
     return spark.read.schema(schema_of(name)).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 class ShopTables:
     """Lazy, cached-by-name access to the tables of one data folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | TableStore):
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = {}
@@ -86,13 +89,16 @@ def load_shop_tables(spark: SparkSession, root: str):
     return kept, quarantine, summary
 
 
-def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str) -> str:
-    """Write several tables into a new folder, all or none.
+def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str | TableStore) -> str | TableStore:
+    """Write several tables into a new folder, all or none, or their changed parts into a store.
 
     Each table goes to ``<out_dir>/<name>`` (the folder must not exist yet);
     a commit marker listing the tables is written last, so a reader that
     honours :func:`read_committed` never sees a half-written set.
     """
+    if isinstance(out_dir, TableStore):
+        out_dir.write(tables)
+        return out_dir
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}")
     manifest = json.dumps({"tables": sorted(tables)})
