@@ -75,9 +75,9 @@ def test_search_equals_all_products(spark):
     df = spark.createDataFrame(vectors, "vec_id long, vector array<long>")
     full = {i: v + [0] * (6 - len(v)) for i, v in vectors if v and None not in v}
     got = {}
-    for r in top_products(df, df.filter("vec_id % 9 = 0"), k=5, query_block=30).orderBy("query_id", "rank").collect():
+    for r in top_products(df, df.filter("vec_id % 9 = 0"), k=5, group_rows=90, query_block=30).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((r.vec_id, r.score))
     for query in (q for q in full if q % 9 == 0):
         products = [(i, sum(a * b for a, b in zip(full[query], v))) for i, v in full.items() if i != query]
         assert got[query] == sorted(products, key=lambda x: (-x[1], x[0]))[:5]
-    assert top_products(df, df.limit(0), k=5).count() == 0
+    assert top_products(df, df.limit(0), k=5).count() == 0 == top_products(df.limit(0), df, k=5).count()
