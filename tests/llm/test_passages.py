@@ -44,6 +44,22 @@ def test_leaks_over_several_automata_and_odd_rows(spark, documents):
     assert cut[1] == "zero  four" and cut[4] == ""
 
 
+def test_leaks_over_several_passes(spark, documents):
+    rng = random.Random(4)
+    some = lambda n: [rng.choice("abcd") for _ in range(n)]
+    items = [(str(i), some(rng.randint(1, 6))) for i in range(10)]
+    texts = {i: some(rng.randint(0, 40)) for i in range(30)}
+    stored = spark.createDataFrame([(i, " ".join(words)) for i, words in items], "item_id string, text string")
+    docs = documents(*((i, " ".join(words)) for i, words in texts.items())).withColumnRenamed("lang", "a.b")
+    want = {i: _hits(words, items, 4) for i, words in texts.items()}
+    for r in find_contamination(docs, stored, window=4, block_words=1).collect():
+        assert ({at for start, end in r.spans for at in range(start, end)}, set(r["items"])) == want[r.doc_id]
+        assert r.n_hit == len(want[r.doc_id][0])
+    kept = decontaminate(docs, stored, window=4, max_coverage_percent=60, block_words=1)
+    assert {r.doc_id for r in kept.collect()} == {i for i, (hit, _) in want.items() if not hit or 100 * len(hit) < 60 * len(texts[i])}
+    assert kept.schema == docs.schema
+
+
 def test_later_copies_of_passages_go(spark, documents):
     rng = random.Random(2)
     words = lambda n: " ".join("w%d" % rng.randrange(10 ** 6) for _ in range(n))

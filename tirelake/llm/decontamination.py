@@ -13,14 +13,19 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from tirelake.llm.text import pieces, plain, raw_texts
+from tirelake.llm.text import map_batches, pieces, plain, raw_texts, unused_name
+from tirelake.session import materialize
 
 WINDOW_WORDS = 13
 # A document is contaminated when items cover this many percent of its words.
 MAX_COVERAGE_PERCENT = 5
 # Words in one automaton, a few hundred bytes each; more items make more automata.
 BLOCK_WORDS = 100_000
+# Automata that a worker holds at a time; more of them take more passes over the documents.
+PASS_BLOCKS = 4
+_FOUND = pa.struct([("spans", pa.list_(pa.list_(pa.int64()))), ("items", pa.list_(pa.string()))])
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
@@ -149,14 +154,49 @@ def _merged(spans: list[list[int]]) -> list[list[int]]:
     return out
 
 
-def _scan(words: list[bytes], automata: list) -> tuple[list[list[int]], set[str]]:
-    """Spans and items of one document over all automata."""
-    spans, found = [], set()
-    for automaton in automata:
-        more, items = automaton.value.spans(words)
-        spans += more
-        found |= items
-    return (_merged(spans) if len(automata) > 1 else spans), found
+def _scan(piece: pa.RecordBatch, automata: list, earlier: str) -> Iterator[tuple[bytes, int, list[list[int]], set[str]]]:
+    """Text, word count, spans and items of each document, with what an ``earlier`` pass found."""
+    known = piece.column(earlier).to_pylist() if earlier in piece.schema.names else [None] * piece.num_rows
+    for text, before in zip(raw_texts(piece.column("text")), known):
+        words = normalised_words(text)
+        spans, found = (before["spans"], set(before["items"])) if before else ([], set())
+        for automaton in automata:
+            more, items = automaton.value.spans(words)
+            spans = _merged(spans + more) if spans else more
+            found |= items
+        yield text, len(words), spans, found
+
+
+def _all_but_last_pass(docs: DataFrame, items: DataFrame, window: int, block_words: int,
+                       earlier: str) -> tuple[DataFrame, list]:
+    """The automata for a last pass over the returned documents.
+
+    If there are more than one pass can hold, the documents come with a column ``earlier`` of
+    what the others found.
+    """
+    automata: list = []
+    for block in item_blocks(items, window, block_words):
+        if len(automata) == PASS_BLOCKS:
+            docs = materialize(_with_found(docs, automata, earlier), "contamination")
+            for automaton in automata:
+                automaton.unpersist()
+            automata = []
+        automata.append(docs.sparkSession.sparkContext.broadcast(block))
+    return docs, automata
+
+
+def _with_found(docs: DataFrame, automata: list, earlier: str) -> DataFrame:
+    """The documents with the spans and items that one pass and those before it found."""
+    names = [c for c in docs.columns if c != earlier]
+    schema = StructType([docs.schema[c] for c in names]).add(
+        earlier, DataType.fromDDL("struct<spans: array<array<long>>, items: array<string>>"))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            found = [{"spans": spans, "items": sorted(items)} for _, _, spans, items in _scan(piece, automata, earlier)]
+            yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in names), pa.array(found, _FOUND)], names=[*names, earlier])
+
+    return map_batches(docs, scan, schema)
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
@@ -169,18 +209,16 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_W
     item without an id is reported as an empty string, repeated rows are reported
     each, and other columns are ignored.
     """
-    automata = [docs.sparkSession.sparkContext.broadcast(a)
-                for a in item_blocks(items, window, block_words)]
+    docs, automata = _all_but_last_pass(
+        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), items, window, block_words, "earlier")
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_hit", pa.int64()),
                         ("spans", pa.list_(pa.list_(pa.int64()))), ("items", pa.list_(pa.string()))])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             sizes, hits, ranges, sources = [], [], [], []
-            for text in raw_texts(piece.column("text")):
-                words = normalised_words(text)
-                spans, found = _scan(words, automata)
-                sizes.append(len(words))
+            for _, size, spans, found in _scan(piece, automata, "earlier"):
+                sizes.append(size)
                 hits.append(sum(end - start for start, end in spans))
                 ranges.append(spans)
                 sources.append(sorted(found))
@@ -189,7 +227,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_W
                                            in zip((sizes, hits, ranges, sources), list(schema)[1:]))],
                 schema=schema)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return docs.mapInArrow(
         scan, "doc_id long, n_words long, n_hit long, spans array<array<long>>, items array<string>")
 
 
@@ -219,16 +257,14 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     With ``cut`` such documents stay and lose the covered passages instead. All
     other documents pass unchanged, with every column; null and empty texts pass.
     """
-    automata = [docs.sparkSession.sparkContext.broadcast(a)
-                for a in item_blocks(items, window, block_words)]
+    schema, earlier = docs.schema, unused_name(docs)
+    docs, automata = _all_but_last_pass(docs, items, window, block_words, earlier)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             keep, texts = [], []
-            for text in raw_texts(piece.column("text")):
-                words = normalised_words(text)
-                spans, _ = _scan(words, automata)
-                bad = is_contaminated(sum(e - s for s, e in spans), len(words), max_coverage_percent)
+            for text, size, spans, _ in _scan(piece, automata, earlier):
+                bad = is_contaminated(sum(e - s for s, e in spans), size, max_coverage_percent)
                 keep.append(cut or not bad)
                 texts.append(cut_spans(text, spans) if bad and cut else None)
             if cut and any(t is not None for t in texts):
@@ -237,6 +273,6 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
                 new = pa.array([o if t is None else t.decode() for o, t in zip(old.to_pylist(), texts)],
                                old.type)
                 piece = piece.set_column(at, piece.schema.field(at), new)
-            yield piece.filter(pa.array(keep, pa.bool_()))
+            yield piece.select(schema.names).filter(pa.array(keep, pa.bool_()))
 
-    return docs.mapInArrow(clean, docs.schema)
+    return map_batches(docs, clean, schema)
