@@ -122,6 +122,42 @@ def test_cart_state_stream_equals_batch_replay(spark, small_dir, scratch, newest
     assert streamed == {k: v for k, v in replayed.items() if k in streamed}
 
 
+def test_live_carts_fold_many_customers_in_one_pass():
+    import pandas as pd
+    from tirelake.operators.cart_replay import EVENT_COLUMNS
+    from tirelake.streaming.cart_state import _replay
+    now = pd.Timestamp("2025-12-01 10:00")
+    add = {"kind": "cart_add", "ts": now, "product_id": 7, "active": True, "stock": 5, "known": True, "recent": True}
+    line = {"kind": "made", "seq": 1, "product_id": 7, "qty": 2, "expires_at": now, "recent": False}
+    rows = [{"customer_id": c, **e} for c in range(1000) for e in (line, {**add, "seq": 10 + c, "qty": 1 + c % 4})]
+    frames = list(_replay(iter([pd.DataFrame(rows, columns=[*EVENT_COLUMNS, "recent"])])))
+    assert len(frames) == 1
+    carts = frames[0][frames[0]["row_type"] == "line"]
+    assert list(zip(carts["customer_id"], carts["quantity"])) == [(c, 2 if c % 4 == 3 else 3 + c % 4) for c in range(1000)]
+    settled = frames[0][frames[0]["row_type"] == "settled"]
+    assert list(settled["quantity"]) == [2] * 1000 and list(settled["created_seq"]) == [1] * 1000
+
+
+def test_live_cart_state_outlasts_batches_that_do_not_touch_it(spark, scratch):
+    from tirelake.operators.cart_replay import EVENT_TYPES
+    from tirelake.streaming import cart_state
+    at = lambda day: dt.datetime(2025, 12, day)
+    items = spark.createDataFrame([(1, 1, 7, 1, None, at(30)), (2, 2, 7, 1, None, at(30))],
+                                  "id long, customer_id long, product_id long, quantity int, unit_price decimal(12,2), expires_at timestamp")
+    table = KeyedTable(spark, f"{scratch}/sink/_state", ["customer_id"], cart_state.STATE_SCHEMA, buckets=1)
+    merge = cart_state.cart_merger(table, items, f"{scratch}/sink", dt.timedelta(days=2))
+    event = lambda customer, seq, day, kind, qty=None: tuple({
+        "customer_id": customer, "seq": seq, "ts": at(day), "kind": kind, "qty": qty, "product_id": 7 if qty else None,
+        "active": True, "stock": 9, "known": True}.get(c) for c in EVENT_TYPES)
+    batch = lambda *events: spark.createDataFrame(list(events), cart_state.STATE_SCHEMA)
+    merge(batch(event(1, 10, 1, "cart_clear"), event(2, 11, 1, "cart_add", 2)), 0)
+    merge(batch(event(2, 14, 9, "cart_add", 1)), 1)
+    merge(batch(event(1, 15, 9, "cart_add", 4), event(2, 13, 8, "cart_clear")), 2)
+    merge(batch(event(1, 15, 9, "cart_add", 4), event(2, 13, 8, "cart_clear")), 2)
+    got = cart_state.live_carts(spark, items, f"{scratch}/sink").collect()
+    assert sorted((r.customer_id, r.quantity) for r in got) == [(1, 4), (2, 1)]
+
+
 def test_streams_count_requests_whose_files_arrive_newest_first(spark, small_dir, scratch):
     paths = _split_log(spark, small_dir, scratch)[::-1]
     live = os.path.join(scratch, "live")

@@ -140,12 +140,13 @@ class _PairFold:
                 lines[key][3] = naive_utc(e.ts) + _TTL
 
     def finish(self) -> list:
-        rows = self.out
-        for line_id, qty, price, expires, created in self.lines.values():
-            rows.append({"row_type": "line", "line_id": line_id, "customer_id": self.customer,
-                         "product_id": self.product, "quantity": qty, "unit_price": price,
-                         "expires_at": expires, "created_seq": created})
-        return rows
+        return self.out + self.line_rows()
+
+    def line_rows(self) -> list:
+        return [{"row_type": "line", "line_id": line_id, "customer_id": self.customer,
+                 "product_id": self.product, "quantity": qty, "unit_price": price,
+                 "expires_at": expires, "created_seq": created}
+                for line_id, qty, price, expires, created in self.lines.values()]
 
 
 class CustomerCart:
@@ -192,6 +193,10 @@ class CustomerCart:
         else:
             self.fold(product).feed(e)
 
+    def lines(self) -> list:
+        """The lines as they are now."""
+        return [row for fold in self.folds.values() for row in fold.line_rows()]
+
     def finish(self) -> list:
         rows = self.out
         for fold in self.folds.values():
@@ -205,13 +210,15 @@ _FOLD_COLUMNS = [f.split()[0] for f in FOLD_SCHEMA.split(", ")]
 
 
 def _frame(rows: list) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=_FOLD_COLUMNS)
+    frame = {}
     for col in _FOLD_COLUMNS:
-        if col != "expires_at":
-            frame[col] = pd.Series([None if pd.isna(v) else v for v in frame[col]],
-                                   index=frame.index, dtype=object)
-    frame["expires_at"] = pd.to_datetime(frame["expires_at"])
-    return frame
+        values = [row.get(col) for row in rows]
+        if col == "expires_at":
+            frame[col] = pd.to_datetime(pd.Series(values))
+        else:
+            frame[col] = pd.Series(values, dtype=object)
+            frame[col][frame[col].isna()] = None
+    return pd.DataFrame(frame)
 
 
 def fold_sorted_events(batches):

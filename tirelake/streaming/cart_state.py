@@ -1,13 +1,13 @@
 """Live carts maintained from the stream of cart requests.
 
-Cart adds, quantity sets, removals, clears, views and guest-cart merges are
-grouped by customer and folded in ``seq`` order by ``applyInPandasWithState``
-under the same rules as the batch replay (``tirelake.operators.cart_replay``).
-A customer's state is their cart lines; it is seeded from the stored
-``cart_items`` through a stream-static join the first time the customer shows
-up; an emptied cart keeps an empty state so it is not seeded again.  Each micro-batch emits the whole
-current cart of every customer it touched (or an empty-cart marker) plus the
-outcomes of their requests, into an exactly-once folder sink.
+Cart adds, quantity sets, removals, clears, views and guest-cart merges are folded in ``seq``
+order per customer under the same rules as the batch replay (``tirelake.operators.cart_replay``).
+A keyed table (``tirelake.streaming.keyed_table``) holds the state of every customer seen so far.
+It is seeded from the stored ``cart_items`` the first time a customer shows up; an emptied cart
+keeps its latest requests there, so it is not seeded again.  Each micro-batch sorts the requests of
+the customers it touches by customer and folds each partition in one pass.  It emits the whole
+current cart of these customers (or an empty-cart marker) plus the outcomes of their requests,
+into an exactly-once folder sink.
 
 Files may bring requests in any order.  The state therefore holds the cart as it was
 ``MAX_DELAY`` before the customer's newest request and all requests since; every batch
@@ -17,34 +17,35 @@ than that is applied on top of what followed it.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import timedelta
-from decimal import Decimal
-from types import SimpleNamespace
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tirelake.operators.cart_replay import (FOLD_SCHEMA, CustomerCart, _frame, _PairFold,
-                                             naive_utc)
+from tirelake.operators.cart_replay import EVENT_TYPES, FOLD_SCHEMA, CustomerCart, _frame, _int, naive_utc
+from tirelake.session import discard, materialize
 from tirelake.sources.requests import parse_body
 from tirelake.streaming.common import (drop_redeliveries,
                                        folder_sink, read_sink, request_stream, run_available)
+from tirelake.streaming.keyed_table import KeyedTable
 
 CART_KINDS = ("cart_add", "cart_set", "cart_remove", "cart_clear", "cart_view", "guest_merge")
-STATE_SCHEMA = "lines string, recent string"
 MAX_DELAY = timedelta(days=7)
-_EVENT_FIELDS = ["seq", "pos", "ts", "kind", "product_id", "qty", "price", "line_id", "active", "stock", "current_price",
-                 "known", "parsed"]
-LINE_STRUCT = ("array<struct<id:bigint,product_id:bigint,quantity:int,"
-               "unit_price:decimal(12,2),expires_at:timestamp>>")
+# Cart lines come before requests: ``stored`` ones have an id, ``made`` ones the ``seq`` that made them.
+LINE_KINDS = ("stored", "made")
+STATE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in EVENT_TYPES.items())
+_FLUSH_ROWS = 10_000
+
+
+def _shaped(df: DataFrame) -> DataFrame:
+    """The state's columns of ``df``; those it lacks are NULL."""
+    return df.select([(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in EVENT_TYPES.items()])
 
 
 def cart_events(stream: DataFrame, cart_items: DataFrame, products: DataFrame) -> DataFrame:
-    """Distinct logged-in cart requests as events, with product facts and stored lines."""
+    """Distinct logged-in cart requests as events, with product facts."""
     reqs = drop_redeliveries(stream.where(F.col("kind").isin(list(CART_KINDS))
                                           & F.col("customer_id").isNotNull()))
     reqs = parse_body(reqs, "guest_merge")
@@ -65,78 +66,77 @@ def cart_events(stream: DataFrame, cart_items: DataFrame, products: DataFrame) -
         .otherwise(F.col("quantity").cast("bigint")).alias("qty"),
         F.round(F.col("item.preco_unitario").try_cast("decimal(38,12)"), 2)
         .try_cast("decimal(12,2)").alias("price"),
-        F.col("cart_item_id").alias("line_id"),
-        (F.col("kind") == "guest_merge").alias("is_merge"), "parsed"))
+        F.col("cart_item_id").alias("line_id"), "parsed"))
     prod = products.select(F.col("id").alias("product_id"), "active", "stock",
                            F.col("price").alias("current_price"), F.lit(True).alias("known"))
-    stored = cart_items.groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct(
-        "id", "product_id", "quantity", "unit_price", "expires_at"))).cast(LINE_STRUCT)
-        .alias("stored_lines"))
-    return (events.join(prod, "product_id", "left").join(stored, "customer_id", "left")
-            .withColumn("expires_at", F.lit(None).cast("timestamp")))
-
-
-def _plain(value):
-    """A value as JSON can hold it."""
-    if isinstance(value, Decimal):
-        return {"d": str(value)}
-    if isinstance(value, pd.Timestamp):
-        return {"t": value.isoformat()}
-    return None if value is pd.NaT else value
-
-
-def _typed(value):
-    """A value as it was before ``_plain``."""
-    if isinstance(value, dict):
-        return Decimal(value["d"]) if "d" in value else pd.Timestamp(value["t"])
-    return value
-
-
-def _dump(folds: dict) -> str:
-    return json.dumps({str(p): [[list(k), [_plain(x) for x in line]] for k, line in f.lines.items()]
-                       for p, f in folds.items() if f.lines})
-
-
-def _load(text: str, customer: int) -> dict:
-    folds = {}
-    for product, lines in json.loads(text).items():
-        fold = _PairFold(customer, int(product))
-        fold.lines = {tuple(k): [_typed(x) for x in line] for k, line in lines}
-        folds[int(product)] = fold
-    return folds
-
-
-def customer_fold(max_delay: timedelta) -> Callable:
-    """The state function: replay a customer's recent requests with the new ones and emit the cart."""
-    def fold(key, batches, state):
-        customer = int(key[0])
-        events = pd.concat(list(batches), ignore_index=True)
-        cart = CustomerCart(customer)
-        recent = [[_plain(v) for v in e] for e in events[_EVENT_FIELDS].itertuples(index=False)]
-        if state.exists:
-            lines, earlier = state.get
-            cart.folds = _load(lines, customer)
-            recent += json.loads(earlier)
-        else:
-            seeds = events["stored_lines"].iloc[0]
-            for line in (seeds if seeds is not None else []):
-                line = line.asDict() if hasattr(line, "asDict") else dict(line)
-                cart.fold(int(line["product_id"])).feed(SimpleNamespace(
-                    kind="stored", line_id=line["id"], qty=line["quantity"],
-                    price=line["unit_price"], expires_at=naive_utc(line["expires_at"])))
-        requests = [SimpleNamespace(**dict(zip(_EVENT_FIELDS, map(_typed, e)))) for e in recent]
-        order = sorted(range(len(recent)), key=lambda k: (requests[k].seq, 0 if pd.isna(requests[k].pos) else requests[k].pos))
-        settled = max(naive_utc(r.ts) for r in requests) - max_delay
-        done = 0
-        while naive_utc(requests[order[done]].ts) < settled:
-            cart.feed(requests[order[done]])
-            done += 1
-        # An emptied cart keeps a (small) state so the stored lines are never seeded again.
-        state.update((_dump(cart.folds), json.dumps([recent[k] for k in order[done:]])))
-        for k in order[done:]:
-            cart.feed(requests[k])
-        yield _frame([*cart.finish(), {"row_type": "cart", "customer_id": customer}])
-    return fold
+    return _shaped(events.join(prod, "product_id", "left"))
+
+
+def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold lines and requests sorted by customer, and give each cart as it was before the recent requests and as it is now."""
+    cart, settled, rows = None, False, []
+    rest = lambda: [*cart.finish(), {"row_type": "cart", "customer_id": cart.customer}] if cart else []
+    for batch in batches:
+        for e in batch.itertuples(index=False):
+            if cart is None or cart.customer != e.customer_id:
+                rows += rest()
+                cart, settled = CustomerCart(_int(e.customer_id)), False
+            if e.recent and not settled:
+                settled = True
+                rows += [{**row, "row_type": "settled"} for row in cart.lines()]
+            if e.kind == "made":
+                cart.fold(_int(e.product_id)).lines[("n", _int(e.seq))] = [None, _int(e.qty), e.price, naive_utc(e.expires_at), _int(e.seq)]
+            else:
+                cart.feed(e)
+            if len(rows) >= _FLUSH_ROWS:
+                yield _frame(rows)
+                rows = []
+    rows += rest()
+    if rows:
+        yield _frame(rows)
+
+
+def _with_recent(rows: DataFrame, max_delay: timedelta) -> DataFrame:
+    """Mark the requests that a late one may still precede."""
+    customer = Window.partitionBy("customer_id")
+    so_far = customer.orderBy(*_turn()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    recent = F.max("ts").over(so_far) >= F.max("ts").over(customer) - F.lit(max_delay)
+    return rows.withColumn("recent", F.coalesce(recent, F.lit(False)))
+
+
+def _turn() -> list:
+    return [(~F.col("kind").isin(*LINE_KINDS)).cast("int"), F.col("seq"), F.coalesce("pos", F.lit(0))]
+
+
+def cart_merger(table: KeyedTable, cart_items: DataFrame, sink_dir: str, max_delay: timedelta) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that replays the recent requests of a batch's customers with the new ones."""
+    emit = folder_sink(sink_dir)
+
+    def merge(events: DataFrame, batch_id: int) -> None:
+        made = []
+
+        def combine(state: DataFrame, new: DataFrame, _) -> DataFrame:
+            customers = new.select("customer_id").distinct()
+            seeds = cart_items.join(customers.join(state, "customer_id", "left_anti"), "customer_id", "left_semi").select(
+                "customer_id", "product_id", F.lit("stored").alias("kind"), F.col("quantity").alias("qty"),
+                F.col("unit_price").alias("price"), F.col("id").alias("line_id"), "expires_at")
+            rows = state.join(customers, "customer_id", "left_semi").unionByName(new).unionByName(_shaped(seeds))
+            turns = materialize(_with_recent(rows, max_delay), "cart-turns")
+            made.append(turns)
+            carts = materialize(turns.repartition("customer_id").sortWithinPartitions("customer_id", *_turn())
+                                .mapInPandas(_replay, FOLD_SCHEMA), "carts")
+            made.append(carts)
+            emit(carts.where("row_type <> 'settled'"), batch_id)
+            lines = carts.where("row_type = 'settled'").select(
+                "customer_id", "product_id", F.when(F.col("line_id").isNull(), "made").otherwise("stored").alias("kind"),
+                F.col("created_seq").alias("seq"), F.col("quantity").alias("qty"), F.col("unit_price").alias("price"), "line_id", "expires_at")
+            return (state.join(customers, "customer_id", "left_anti").unionByName(turns.where("recent").drop("recent"))
+                    .unionByName(_shaped(lines)))
+
+        table.merge(events, batch_id, combine)
+        for frame in made:
+            discard(frame)
+    return merge
 
 
 def start_cart_state_stream(spark: SparkSession, source: str, cart_items: DataFrame,
@@ -147,10 +147,9 @@ def start_cart_state_stream(spark: SparkSession, source: str, cart_items: DataFr
     """Fold all available cart requests into per-customer cart state."""
     events = cart_events(request_stream(spark, source, max_files_per_trigger, base_path),
                          cart_items, products)
-    carts = events.groupBy("customer_id").applyInPandasWithState(
-        customer_fold(max_delay), FOLD_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    run_available(carts.writeStream.outputMode("update")
-                  .foreachBatch(folder_sink(sink_dir)), checkpoint)
+    # Readers of the sink pass over names that begin with an underscore.
+    table = KeyedTable(spark, f"{sink_dir.rstrip('/')}/_state", ["customer_id"], STATE_SCHEMA)
+    run_available(events.writeStream.foreachBatch(cart_merger(table, cart_items, sink_dir, max_delay)), checkpoint)
 
 
 def live_carts(spark: SparkSession, cart_items: DataFrame, sink_dir: str) -> DataFrame:
