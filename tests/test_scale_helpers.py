@@ -55,3 +55,25 @@ def test_global_position_keeps_every_row_over_many_partitions(spark):
     finally:
         for key, value in held.items():
             spark.conf.set(key, value)
+
+
+def test_long_chain_of_conflicts_is_settled_in_few_rounds(spark, caplog):
+    import logging
+    import random
+    from tirelake.operators.arrival import settle_in_arrival_order
+    draw = random.Random(5)
+    # Neighbours compete for a single unit, so each request waits for the one before it.
+    claims = [(seq, f"u:{seq + side}", 1, 1, 1) for seq in range(40) for side in (0, 1)]
+    claims += [(100 + k, f"p:{draw.randrange(4)}", n, n if k % 7 else -n, 12) for k in range(120) for n in [draw.randint(1, 5)]]
+    used, want = {}, {}
+    for seq in sorted({c[0] for c in claims}):
+        own = [c for c in claims if c[0] == seq]
+        want[seq] = all(used.get(r, 0) + need <= capacity for _, r, need, _, capacity in own)
+        for _, r, _, amount, _ in own if want[seq] else []:
+            used[r] = used.get(r, 0) + amount
+    frame = spark.createDataFrame(claims, "seq long, resource string, need long, amount long, capacity long")
+    with caplog.at_level(logging.INFO, "tirelake.operators.arrival"):
+        for last in ({}, {"last_claims": 60}, {"last_claims": 0}):
+            assert {r.seq: r.accepted for r in settle_in_arrival_order(frame, **last).collect()} == want
+    few, some, many = [r.args[0] for r in caplog.records if "rounds" in r.msg]
+    assert few == 0 < some < many and many >= 20

@@ -75,6 +75,8 @@ def checkout_facts(checkouts: DataFrame, cart_items: DataFrame, products: DataFr
                  "cart_empty": F.col("has_lines").isNull(),
                  "pay_reason": payment_reason(F.col("cards"), F.col("total")),
              }))
+    # The claims read prices and coupons too: compute them once.
+    facts = materialize(facts, "checkout-facts")
     competing = facts.where(F.col("pre_reason").isNull()).select("seq")
     claims = (_line_claims(lines.join(competing, "seq", "left_semi"), "seq" not in cart_items.columns)
               .unionByName(_coupon_claims(facts.join(competing, "seq", "left_semi"))))
@@ -91,8 +93,7 @@ def checkout_decisions(checkouts: DataFrame, cart_items: DataFrame, products: Da
     :func:`checkout_apply`, the facts each accepted request was decided on.
     """
     facts, lines, claims = checkout_facts(checkouts, cart_items, products, coupons)
-    # Both are read several times below: materialize them once in the checkpoint folder.
-    facts = materialize(facts, "checkout-facts")
+    # Read several times below: materialize them once in the checkpoint folder.
     claims = materialize(claims, "checkout-claims")
     fixed_ok = (F.col("pre_reason").isNull() & ~F.col("cart_empty")
                 & F.coalesce(F.col("coupons_ok"), F.lit(False))

@@ -114,7 +114,9 @@ def checkout_lines(seen: DataFrame) -> DataFrame:
 
 
 def _differ(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.exceptAll(b).unionAll(b.exceptAll(a))
+    """The rows that one of the frames has more often than the other."""
+    both = a.withColumn("side", F.lit(1)).unionByName(b.withColumn("side", F.lit(-1)))
+    return both.groupBy(*a.columns).agg(F.sum("side").alias("side")).where("side <> 0").drop("side")
 
 
 def replay_sale_day(requests: Mapping[str, DataFrame], cart_items: DataFrame, products: DataFrame, coupons: DataFrame) -> SaleDay:
@@ -133,7 +135,7 @@ def replay_sale_day(requests: Mapping[str, DataFrame], cart_items: DataFrame, pr
         bought = sales.select("seq").distinct().withColumn("bought", F.lit(True))
         turns = _sold_before(events.where("kind in ('cart_add', 'cart_set')").select("seq", "product_id"), sales)
         before, facing = facing, materialize(
-            events.where("kind != 'stored'").select("seq", "customer_id").join(turns.select("seq", "gone"), "seq", "left")
+            events.where("kind in ('cart_add', 'cart_set', 'checkout')").select("seq", "customer_id").join(turns.select("seq", "gone"), "seq", "left")
             .join(bought, "seq", "left").select("seq", "customer_id", F.coalesce("gone", F.lit(0)).alias("gone"), F.coalesce("bought", F.lit(False)).alias("bought")),
             "sale-turns")
         known = events.join(facing.drop("customer_id"), "seq", "left")
