@@ -80,3 +80,16 @@ def test_batch_jobs_read_and_write_a_store(spark, small_dir, scratch):
         assert rows(store.read(name)) == rows(after)
         assert [(r.part, r.n_rows, r.rewritten) for r in report if r.table_name == name] == [(0, after.count(), True)]
         assert rows(store.read(name, 1)) == rows(read_table(spark, small_dir, name))
+
+
+def test_profile_batch_parses_the_log_once(spark, scratch):
+    from tirelake.plans.batch_jobs import customer_profile_batch
+    from tirelake.sources.schemas import schema_of
+    for name in ("addresses", "cards", "vehicles", "api_requests"):
+        schema = schema_of(name)
+        request = {"seq": 1, "kind": "card_change", "customer_id": 1, "body": "{"}
+        rows = [tuple(request.get(c) for c in schema.fieldNames())] if name == "api_requests" else []
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
+    outcomes = customer_profile_batch(spark, scratch)
+    assert [tuple(r) for r in outcomes.collect()] == [(1, "card_change", "malformed")]
+    assert not any("api_requests" in path for path in outcomes.inputFiles())

@@ -62,14 +62,17 @@ def customer_profile_batch(spark: SparkSession, data_dir: str | TableStore,
     """
     t = ShopTables(spark, data_dir)
     log = request_log(spark, data_dir)
-    choices = typed_requests(log, "primary_choice")
+    # Each new table and the outcomes read these several times, so the log is parsed once per kind.
+    requests = {kind: materialize(typed_requests(log, kind), kind.replace("_", "-"))
+                for kind in ("primary_choice", "address_change", "card_change", "vehicle_change")}
+    choices = requests["primary_choice"]
     addr_out, addresses = profiles.apply_profile_changes(
-        t.addresses, typed_requests(log, "address_change"), profiles.ADDRESSES)
+        t.addresses, requests["address_change"], profiles.ADDRESSES)
     card_out, cards = profiles.apply_profile_changes(
-        t.cards, typed_requests(log, "card_change"), profiles.CARDS,
+        t.cards, requests["card_change"], profiles.CARDS,
         profiles.primary_choices(choices, "cartao"))
     veh_out, vehicles = profiles.apply_profile_changes(
-        t.vehicles, typed_requests(log, "vehicle_change"), profiles.VEHICLES,
+        t.vehicles, requests["vehicle_change"], profiles.VEHICLES,
         profiles.primary_choices(choices, "veiculo"))
     choice_out = choices.select(
         "seq", F.lit("primary_choice").alias("kind"),
