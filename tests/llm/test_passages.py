@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from tirelake.llm.decontamination import ItemAutomaton, decontaminate, find_contamination
 from tirelake.llm.line_dedup import drop_repeated_lines
 from tirelake.llm.near_duplicates import keep_one_of_each, near_duplicate_groups
@@ -142,3 +144,19 @@ def test_groups_of_copies_match_comparing_all_pairs(documents):
     assert got == _groups(rows, 4, 80)
     want = {doc for doc, (_, group) in _groups(rows, 5, 80).items() if doc == group}
     assert {r.doc_id for r in keep_one_of_each(docs).collect()} == want
+
+
+def test_texts_are_shuffled_once(spark, documents, capsys):
+    docs = documents((1, "one text"), (2, "one text"))
+    # Without adaptive execution and broadcasts, the plan tells which shuffles are shared.
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in plain}
+    try:
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+        drop_repeated_lines(docs.withColumn("source", F.lit("web"))).explain()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    shared = [line for line in capsys.readouterr().out.splitlines() if "ReusedExchange" in line and "text#" in line]
+    assert len(shared) == 2

@@ -204,8 +204,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
                 [piece.column(extra + "_by").take(pa.array(found.text[first])),
                  pa.array(found.names(first, first + min_words).view(np.int64))], names=["owner", "name"])
 
-    windows = (with_names(differing, "inner").select("text", extra + "_by", extra)
-               .mapInArrow(list_windows, "owner long, name long"))
+    # With all columns, as the last join reads them, so that both joins share one shuffle of the texts.
+    windows = map_batches(with_names(differing, "inner"), list_windows, "owner long, name long")
     copies = _later(blocks.select("owner", "name")).unionAll(_later(windows))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,7 +32,7 @@ def unused_name(df: DataFrame) -> str:
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                schema: StructType) -> DataFrame:
+                schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for columns of any name, also one with a dot in it."""
     names = df.columns
     return df.toDF(*[f"c{k}" for k in range(len(names))]).mapInArrow(
