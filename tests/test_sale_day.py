@@ -104,3 +104,19 @@ def test_replayed_day_equals_serving_one_by_one(spark):
     assert views == {s: returned[s] for s in views}
     assert {(r.id, r.quantity, r.unit_price) for r in day.cart_items.collect()} == {
         (ln["id"], ln["quantity"], ln["unit_price"]) for ln in shop.cart.values()}
+
+
+def test_customers_are_not_replayed_for_sales_that_leave_enough(spark, monkeypatch):
+    written, write = [], sale_day.materialize
+    monkeypatch.setattr(sale_day, "materialize", lambda df, label: written.append(label) or write(df, label))
+    # Made-up requests: the second customer asks for a tyre after the first one bought one of twenty.
+    paid = {"endereco_id": 1, "cartoes": [{"cartao_id": 1, "valor": "65.00"}]}
+    log = table(spark, "sale_requests", [
+        request(1000, "cart_add", ts=at(0), customer_id=1, product_id=1, quantity=1), request(1001, "checkout", ts=at(1), customer_id=1, body=paid),
+        request(1002, "cart_add", ts=at(2), customer_id=2, product_id=1, quantity=3)])
+    stored = table(spark, "products", [{"id": 1, "price": D("50.00"), "stock": 20, "active": True}])
+    day = sale_day.replay_sale_day({kind: typed_requests(log, kind) for kind in sale_day.CART_KINDS},
+                                   table(spark, "cart_items", []), stored, table(spark, "coupons", []))
+    assert [(r.seq, r.accepted) for r in day.decisions.collect()] == [(1001, True)]
+    assert [(r.customer_id, r.quantity) for r in day.cart_items.collect()] == [(2, 3)]
+    assert written.count("sale-carts") == 1

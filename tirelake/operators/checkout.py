@@ -92,14 +92,23 @@ def checkout_decisions(checkouts: DataFrame, cart_items: DataFrame, products: Da
     Returns seq, accepted, reason, total (NULL unless accepted) and, for
     :func:`checkout_apply`, the facts each accepted request was decided on.
     """
-    facts, lines, claims = checkout_facts(checkouts, cart_items, products, coupons)
+    facts, _, claims = checkout_facts(checkouts, cart_items, products, coupons)
     # Read several times below: materialize them once in the checkpoint folder.
     claims = materialize(claims, "checkout-claims")
+    return explain_checkouts(facts, claims, settle_checkouts(facts, claims))
+
+
+def settle_checkouts(facts: DataFrame, claims: DataFrame) -> DataFrame:
+    """``seq, accepted`` of the checkouts that pass all fixed checks and so compete for their claims."""
     fixed_ok = (F.col("pre_reason").isNull() & ~F.col("cart_empty")
                 & F.coalesce(F.col("coupons_ok"), F.lit(False))
                 & (F.coalesce(F.size("cards"), F.lit(0)) <= 2) & F.col("pay_reason").isNull())
     candidates = facts.where(fixed_ok).select("seq")
-    decided = settle_in_arrival_order(claims.join(candidates, "seq", "left_semi"), candidates)
+    return settle_in_arrival_order(claims.join(candidates, "seq", "left_semi"), candidates)
+
+
+def explain_checkouts(facts: DataFrame, claims: DataFrame, decided: DataFrame) -> DataFrame:
+    """The settled checkouts and all others, in the form of :func:`checkout_decisions`."""
     explained = fits(consumed_before(claims, decided)).groupBy("seq").agg(
         F.bool_or(F.col("resource").startswith("c:") & ~F.col("fits")).alias("cart_taken"),
         F.bool_or(F.col("resource").startswith("p:") & ~F.col("fits")).alias("short"),

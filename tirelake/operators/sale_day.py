@@ -11,13 +11,15 @@ they sell, and then
 
 The outcome is what the next round supposes. A request's result depends on earlier requests
 only, so each round makes at least one more of them final, and an outcome equal to what was
-supposed is that of serving them one by one. Only customers whose requests see another stock
-or another outcome than before are replayed again.
+supposed is that of serving them one by one. Only customers for whom another stock or outcome
+can matter are replayed again, and only their checkouts are priced again: a request cannot tell
+stocks apart that all exceed whatever its customer asks for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import reduce
 from typing import NamedTuple
 
 import pandas as pd
@@ -28,7 +30,7 @@ from tirelake.functions.money import MONEY_SUM
 from tirelake.functions.scan import prefix_sums
 from tirelake.operators.cart_changes import CART_COLUMNS
 from tirelake.operators.cart_replay import FOLD_SCHEMA, CustomerCart, _frame, _int, naive_utc
-from tirelake.operators.checkout import checkout_decisions
+from tirelake.operators.checkout import checkout_facts, explain_checkouts, settle_checkouts
 from tirelake.session import discard, materialize
 
 CART_KINDS = ("cart_add", "cart_set", "cart_remove", "cart_clear", "cart_view", "checkout")
@@ -70,7 +72,11 @@ def _events(requests: Mapping[str, DataFrame], cart_items: DataFrame, products:
         events = events.unionByName(shape(part))
     facts = products.select(F.col("id").alias("product_id"), "active", F.coalesce("stock", F.lit(0)).cast("bigint").alias("opening"),
                             F.col("price").alias("current_price"), F.lit(True).alias("known"))
-    return events.join(facts, "product_id", "left")
+    # ``most`` is no less than the customer can ever ask of the product. A request with several rows is fed once per pair of them.
+    copies = F.when(F.col("kind") == "stored", 1).otherwise(F.count(F.lit(1)).over(Window.partitionBy("customer_id", "seq")))
+    asked = F.greatest(F.coalesce("qty", F.lit(1)), F.lit(0)) * F.col("copies") * F.col("copies")
+    return (events.join(facts, "product_id", "left").repartition("customer_id").withColumn("copies", copies)
+            .withColumn("most", F.sum(asked).over(Window.partitionBy("customer_id", "product_id"))).drop("copies"))
 
 
 def _sold_before(rows: DataFrame, sales: DataFrame) -> DataFrame:
@@ -119,6 +125,23 @@ def _differ(a: DataFrame, b: DataFrame) -> DataFrame:
     return both.groupBy(*a.columns).agg(F.sum("side").alias("side")).where("side <> 0").drop("side")
 
 
+def _renewed(old: DataFrame | None, new: DataFrame, priced: DataFrame, label: str) -> DataFrame:
+    """The rows by ``seq`` with those of the checkouts ``priced`` again replaced."""
+    rows = materialize(new if old is None else old.join(priced.select("seq"), "seq", "left_anti").unionByName(new), label)
+    if old is not None:
+        discard(old)
+    return rows
+
+
+def _last_replays(replays: list[DataFrame], replayed: list[DataFrame]) -> DataFrame:
+    """Each customer's rows of the last replay; the first has all customers, the others those in ``replayed``."""
+    numbered = lambda frames, first: reduce(DataFrame.unionByName, [df.withColumn("turn", F.lit(k)) for k, df in enumerate(frames, first)])
+    if not replayed:
+        return replays[0]
+    last = numbered(replayed, 1).groupBy("customer_id").agg(F.max("turn").alias("last"))
+    return numbered(replays, 0).join(last, "customer_id", "left").where(F.col("turn") == F.coalesce("last", F.lit(0))).drop("turn", "last")
+
+
 def replay_sale_day(requests: Mapping[str, DataFrame], cart_items: DataFrame, products: DataFrame, coupons: DataFrame) -> SaleDay:
     """Serve all requests as if one by one in ``seq`` order.
 
@@ -130,37 +153,48 @@ def replay_sale_day(requests: Mapping[str, DataFrame], cart_items: DataFrame, pr
     plausible = "parsed and customer_id is not null and address_id is not null and size(cards) between 1 and 2"
     sales = materialize(checkouts.where(plausible).select("seq", F.lit(None).cast("bigint").alias("product_id"), F.lit(0).cast("bigint").alias("sold")),
                         "sales")
-    facing = folded = None
+    facing = facts = claims = units = decided = None
+    replays, replayed = [], []
+    asks = F.col("kind").isin("cart_add", "cart_set")
     while True:
         bought = sales.select("seq").distinct().withColumn("bought", F.lit(True))
-        turns = _sold_before(events.where("kind in ('cart_add', 'cart_set')").select("seq", "product_id"), sales)
+        turns = _sold_before(events.where(asks).select("seq", "product_id"), sales)
+        shown = F.greatest(F.lit(0), F.least(F.col("opening") - F.col("gone"), "most"))
         before, facing = facing, materialize(
-            events.where("kind in ('cart_add', 'cart_set', 'checkout')").select("seq", "customer_id").join(turns.select("seq", "gone"), "seq", "left")
-            .join(bought, "seq", "left").select("seq", "customer_id", F.coalesce("gone", F.lit(0)).alias("gone"), F.coalesce("bought", F.lit(False)).alias("bought")),
-            "sale-turns")
-        known = events.join(facing.drop("customer_id"), "seq", "left")
+            events.where(asks | (F.col("kind") == "checkout")).select("seq", "customer_id", "opening", "most")
+            .join(turns.select("seq", "gone"), "seq", "left").join(bought, "seq", "left")
+            .withColumns({"gone": F.coalesce("gone", F.lit(0)), "bought": F.coalesce("bought", F.lit(False))})
+            .select("seq", "customer_id", "gone", "bought", shown.alias("shown")), "sale-turns")
+        again, turns, priced = events, facing, checkouts
         if before is not None:
-            changed = materialize(_differ(facing, before).select("customer_id").distinct(), "changed-customers")
-            known = known.join(changed, "customer_id", "left_semi")
-        again = (known.withColumns({"stock": F.col("opening") - F.coalesce("gone", F.lit(0)), "bought": F.coalesce("bought", F.lit(False)),
-                                    "pos": F.lit(0), "parsed": F.lit(True)})
-                 .repartition("customer_id").sortWithinPartitions("customer_id", "seq", "line_id").mapInPandas(_replay, FOLD_SCHEMA))
-        kept = again if before is None else again.unionByName(folded.join(changed, "customer_id", "left_anti"))
-        old_folded, folded = folded, materialize(kept, "sale-carts")
-        lines = checkout_lines(folded)
-        decisions = materialize(checkout_decisions(checkouts, lines, products, coupons), "checkout-decisions")
-        sold = materialize(lines.join(decisions.where("accepted").select("seq"), "seq", "left_semi")
-                           .join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
-                           .groupBy("seq", "product_id").agg(F.sum(F.coalesce("quantity", F.lit(0))).cast("bigint").alias("sold")), "sales")
-        settled = _differ(sold, sales).isEmpty()
-        for old in (sales, *((before, old_folded, changed) if before is not None else ())):
+            changed = materialize(_differ(facing.drop("gone"), before.drop("gone")).select("customer_id").distinct(), "changed-customers")
+            discard(before)
+            if changed.isEmpty():
+                discard(changed)
+                break
+            replayed.append(changed)
+            again, turns, priced = (df.join(changed, "customer_id", "left_semi") for df in (events, facing, checkouts))
+        replay = materialize(
+            again.join(turns.select("seq", "gone", "bought"), "seq", "left")
+            .withColumns({"stock": F.col("opening") - F.coalesce("gone", F.lit(0)), "bought": F.coalesce("bought", F.lit(False)),
+                          "pos": F.lit(0), "parsed": F.lit(True)})
+            .repartition("customer_id").sortWithinPartitions("customer_id", "seq", "line_id").mapInPandas(_replay, FOLD_SCHEMA), "sale-carts")
+        replays.append(replay)
+        lines = checkout_lines(replay)
+        new_facts, _, new_claims = checkout_facts(priced, lines, products, coupons)
+        new_units = (lines.join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
+                     .groupBy("seq", "product_id").agg(F.sum(F.coalesce("quantity", F.lit(0))).cast("bigint").alias("sold")))
+        facts = _renewed(facts, new_facts, priced, "checkout-facts")
+        claims = _renewed(claims, new_claims, priced, "checkout-claims")
+        units = _renewed(units, new_units, priced, "checkout-units")
+        for old in (sales, new_facts, *([decided] if decided else [])):
             discard(old)
-        sales = sold
-        if settled:
-            break
-        discard(decisions)
-    discard(events)
-    discard(facing)
+        decided = settle_checkouts(facts, claims)
+        sales = materialize(units.join(decided.where("accepted"), "seq", "left_semi"), "sales")
+    decisions = materialize(explain_checkouts(facts, claims, decided), "checkout-decisions")
+    folded = materialize(_last_replays(replays, replayed), "sale-day")
+    for done in (events, facing, facts, claims, units, decided, *replays, *replayed):
+        discard(done)
     seen = folded.where("row_type = 'seen'").select("seq", "kind", "customer_id", "line_id", "product_id", "quantity", "unit_price", "expires_at")
     carts = folded.where("row_type = 'line'").withColumns({"id": F.col("line_id"), "quantity": F.col("quantity").cast("int")})
     return SaleDay(decisions, seen, sales, folded.where("row_type = 'outcome'").select("seq", "kind", "accepted", "reason"),
