@@ -5,15 +5,18 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 from hashlib import sha256
 from math import floor, log
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from tirelake.llm import token_files
 from tirelake.llm.jobs import shared_beginnings
 from tirelake.llm.resampling import draw_by_importance, rank_by_importance, run_checksums
 from tirelake.llm.token_files import pack, read_token_ids, unpack, write_token_ids
@@ -46,6 +49,20 @@ def test_ids_survive_the_files(spark, documents, scratch, tokenizer_json, name,
     assert [r.start for r in got] == np.cumsum([0, *(len(ids) for _, _, ids in found)])[:-1].tolist()
 
 
+def test_remembered_words_take_little_memory(tokenizer_json, monkeypatch):
+    monkeypatch.setattr(token_files, "_KNOWN_WORDS", 20_000)
+    encoder = token_files.Encoder(tokenizer_json("word_bpe_49k.json"), end_id=1, by_word=True)
+    column = pa.array([" ".join(f"w{n}" for n in range(30_000))])
+    tracemalloc.start()
+    ids, starts = encoder.encode(column)
+    n_ids = len(ids)
+    del ids, starts
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert n_ids == len(encoder.tokenizer.encode(column[0].as_py(), add_special_tokens=False).ids) + 1
+    assert len(encoder.known) == 20_000 and held < 200 * 20_000
+
+
 def test_planes_keep_all_bits(spark, documents, scratch, tokenizer_json):
     ids = np.random.default_rng(1).integers(0, 1 << 32, 1000, np.uint32)
     assert (unpack(pack(ids)) == ids).all() and len(unpack(pack(ids[:0]))) == 0

@@ -14,6 +14,7 @@ documents into parts and writes two Parquet tables to a folder:
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,7 +30,7 @@ from tirelake.llm.text import pieces, raw_texts, word_codes
 
 BLOCK_IDS = 1 << 18
 _PIECE_BYTES = 4 << 20
-# Words whose ids a worker remembers, about 100 MB.
+# Words whose ids a worker remembers, about 80 MB.
 _KNOWN_WORDS = 500_000
 _BLOCKS = "part int, block int, n_ids int, doc_ids array<long>, begins array<int>, planes array<binary>"
 
@@ -40,36 +41,36 @@ class Encoder:
     def __init__(self, definition: str, end_id: int, by_word: bool) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.end_id, self.by_word = end_id, by_word
-        self.known: dict[bytes, np.ndarray] = {}
+        self.known: dict[bytes, bytes] = {}
 
-    def _ids(self, texts: list[bytes]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return [np.array(x.ids, np.uint32) for x in found]
+    def _ids(self, text: bytes) -> bytes:
+        """The ids of one text as 32-bit numbers, in a third of the room that an array of its own takes."""
+        # One text at a time: a batch would hold the tokenizer's working data of all of them.
+        return array("I", self.tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
 
-    def _word_ids(self, words: list[bytes]) -> list[np.ndarray]:
-        new = [w for w in words if w not in self.known]
-        ids = dict(zip(new, self._ids(new)))
-        out = [self.known[w] if w in self.known else ids[w] for w in words]
+    def _new_word(self, word: bytes) -> bytes:
+        ids = self._ids(word)
         if len(self.known) < _KNOWN_WORDS:
-            self.known |= ids
-        return out
+            self.known[word] = ids
+        return ids
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row; text i has ``starts[i]:starts[i + 1]``, its end included."""
         if self.by_word:
             bounds, codes, distinct = word_codes(column, lower=False)
-            units = self._word_ids(distinct)
+            units = [self.known.get(w) or self._new_word(w) for w in distinct]
         else:
-            units = self._ids(raw_texts(column))
+            units = [self._ids(t) for t in raw_texts(column)]
             codes, bounds = np.arange(len(units)), np.arange(len(units) + 1)
-        sizes = np.fromiter(map(len, units), np.int64, len(units))
-        flat = np.concatenate([np.zeros(0, np.uint32), *units])
+        sizes = np.fromiter(map(len, units), np.int64, len(units)) // 4
+        flat = np.frombuffer(b"".join(units), np.uint32)
         taken = sizes[codes]
         ends = np.concatenate(([0], np.cumsum(taken)))
         from_unit = (np.cumsum(sizes) - sizes)[codes] - ends[:-1]
-        ids = flat[np.repeat(from_unit, taken) + np.arange(ends[-1])]
+        places = np.repeat(from_unit, taken)
+        places += np.arange(ends[-1])
         starts = ends[bounds]
-        return np.insert(ids, starts[1:], self.end_id), starts + np.arange(len(starts))
+        return np.insert(flat[places], starts[1:], self.end_id), starts + np.arange(len(starts))
 
 
 @lru_cache(maxsize=2)
