@@ -7,6 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tirelake.functions import components
 from tirelake.functions.ordering import global_position
 from tirelake.functions.scan import prefix_sums
 
@@ -77,3 +78,19 @@ def test_long_chain_of_conflicts_is_settled_in_few_rounds(spark, caplog):
             assert {r.seq: r.accepted for r in settle_in_arrival_order(frame, **last).collect()} == want
     few, some, many = [r.args[0] for r in caplog.records if "rounds" in r.msg]
     assert few == 0 < some < many and many >= 20
+
+
+def test_settled_groups_need_no_steps_again(spark, monkeypatch):
+    steps = []
+    real = components._large_star
+    monkeypatch.setattr(components, "_large_star", lambda edges: steps.append(1) or real(edges))
+    links = [(n, n + 1) for n in range(1, 12)] + [(20, 30), (30, 20), (40, 30), (50, 50), (60, None)]
+    frame = spark.createDataFrame(links, "u long, v long")
+    first = components.connected_components(frame)
+    want = {n: 1 for n in range(2, 13)} | {30: 20, 40: 20}
+    assert {r.node: r.component for r in first.collect()} == want and steps
+    steps.clear()
+    again = components.connected_components(first.toDF("u", "v"))
+    assert {r.node: r.component for r in again.collect()} == want and not steps
+    joined = components.connected_components(first.toDF("u", "v").unionAll(spark.createDataFrame([(5, 40)], "u long, v long")))
+    assert {r.node: r.component for r in joined.collect()} == {n: 1 for n in [*range(2, 13), 20, 30, 40]}

@@ -23,21 +23,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionAll(least.select("u", F.col("m").alias("v")))
 
 
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has only that one, which has no smaller neighbour itself."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")),
+                                          F.struct(F.col("v").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above")))).alias("end"))
+    nodes = ends.groupBy("end.node").agg(F.sum("end.below").alias("below"), F.max("end.above").alias("above"))
+    return nodes.agg(F.count_if((F.col("below") > 1) | ((F.col("below") > 0) & (F.col("above") > 0)))).first()[0] == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (``u, v`` longs) but the smallest of each component.
 
     ``component`` is the smallest node that can be reached. Loops, repeated links and
     null ends are ignored. Every step only groups and joins by node, so a node with very
     many links needs no task of its own; the number of steps grows with the logarithm of
-    the longest path.
+    the longest path. Links that already lead to the smallest node of each component need
+    none, so an earlier result can be passed on with new links beside it.
     """
-    edges = materialize(links.filter("u <> v").distinct(), "links")
-    before = None
-    while True:
-        now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))"), F.sum(F.expr("xxhash64(u, v) >> 24"))).first()
-        if now == before or now[0] == 0:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        before = now
+    edges = materialize(links.filter("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "links")
+    while not _is_settled(edges):
         after = materialize(_small_star(_large_star(edges)).filter("u <> v").distinct(), "links")
         discard(edges)
         edges = after
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -169,15 +169,14 @@ def _pairs(members: DataFrame, partner: str) -> DataFrame:
     return members.select(F.greatest("doc_id", partner).alias("u"), F.least("doc_id", partner).alias("v")).distinct()
 
 
-def _grouped(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of the bands that hold several groups, with their group and a member picked at random.
+def _grouped(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the bands that hold several of the ``groups``, with their group and a member picked at random.
 
     They are written to the shared folder, for few bands are left.
 
     The band's key is itself random, so the smallest id after an exclusive or with it
     belongs to any member.
     """
-    groups = connected_components(links)
     group_of = lambda node, name: groups.select(F.col("node").alias(node), F.col("component").alias(name))
     placed = materialize(shared.join(group_of("doc_id", "group"), "doc_id", "left")
                          .withColumn("group", F.coalesce("group", "doc_id")), "placed")
@@ -256,15 +255,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS,
 
     first = shared.join(shared.groupBy("band").agg(F.min("doc_id").alias("first")), "band").filter("doc_id > first")
     tested = materialize(_likely(_pairs(first, "first"), sketches, min_similarity_percent), "pairs")
-    links = _confirmed(tested, texts, words, min_similarity_percent)
-    grouped = _grouped(shared, links)
+    groups = connected_components(_confirmed(tested, texts, words, min_similarity_percent))
+    grouped = _grouped(shared, groups)
     apart = _pairs(grouped.filter("group <> any_group"), "any")
     pairs = materialize(_likely(apart, sketches, min_similarity_percent).join(tested, ["u", "v"], "left_anti"), "pairs")
-    links = links.unionAll(_confirmed(pairs, texts, words, min_similarity_percent))
+    # Groups stand for the links that made them, so only new links need steps.
+    merged = connected_components(groups.unionAll(_confirmed(pairs, texts, words, min_similarity_percent)).toDF("u", "v"))
     # Merged groups only close bands, so the open ones hold all that is left to compare.
-    left = _grouped(grouped.select("doc_id", "place", "band"), links)
-    links = links.unionAll(_last_links(left, sketches, texts, words, min_similarity_percent, block_members))
-    for spent in (heads, shared, members, texts, sketches, grouped, left):
+    left = _grouped(grouped.select("doc_id", "place", "band"), merged)
+    links = merged.unionAll(_last_links(left, sketches, texts, words, min_similarity_percent, block_members)).toDF("u", "v")
+    for spent in (heads, shared, members, texts, sketches, groups, grouped, left):
         discard(spent)
 
     copies = prints.join(classes.withColumnRenamed("doc_id", "head"), "set_id").filter("doc_id > head")

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -150,7 +151,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_documents: int = TRAIN
 
     rows = (_inputs(docs).join(chosen, "doc_id")
             .mapInArrow(extract, "label int, ids array<int>, values array<float>").limit(2 * max_documents).toArrow())
-    sizes = [len(x) for x in rows.column("ids").to_pylist()] if rows.num_rows else []
+    sizes = pc.list_value_length(rows.column("ids")).to_numpy() if rows.num_rows else []
     flat = lambda name, kind: np.asarray(rows.column(name).combine_chunks().flatten(), kind) if rows.num_rows else np.zeros(0, kind)
     return fit(np.concatenate(([0], np.cumsum(sizes))).astype(np.int64), flat("ids", np.int64),
                flat("values", np.float32), np.asarray(rows.column("label"), np.float32))
